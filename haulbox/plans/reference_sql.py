@@ -1,0 +1,555 @@
+"""Reference SQL: each query's result stated in DuckDB SQL.
+
+Every statement runs over views named after the tables and is used by the
+tests to check the Spark plans.  The mark-read statements use today's date
+and the default cutoff hour, like the Spark jobs.  Shared pieces are common
+table expressions composed below.
+"""
+
+from __future__ import annotations
+
+# Unicode White_Space characters, as a class for RE2.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace(CAST({expr} AS VARCHAR), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _escape(expr: str) -> str:
+    return f"replace(replace(replace({expr}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+
+
+def _list_literal(expr: str) -> str:
+    return f"'[' || array_to_string(list_transform({expr}, lambda x: '''' || x || ''''), ', ') || ']'"
+
+
+def _ascii_lower(expr: str) -> str:
+    return f"translate({expr}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+_TS = "'%Y-%m-%d %H:%M:%S'"
+_CELLS = [
+    "coalesce(load_id, '')",
+    "coalesce(carrier_name, '')",
+    "coalesce(dest_name, '')",
+    "coalesce(status, '')",
+    f"coalesce(strftime(pickup_at, {_TS}), '')",
+    f"coalesce(strftime(delivery_due, {_TS}), '')",
+    "coalesce(notes, '')",
+]
+_HEADERS = ["load_id", "carrier_name", "dest_name", "status", "pickup_at", "delivery_due", "notes"]
+_STYLE = (
+    "<style>table, th, td {border: 1px solid black; border-collapse: collapse; padding: 5px;}</style>"
+)
+_TABLE_HEAD = (
+    _STYLE + '<table border="1" class="dataframe"><thead><tr>'
+    + "".join(f"<th>{h}</th>" for h in _HEADERS) + "</tr></thead><tbody>"
+)
+
+# Sheet routing and the rows of used sheets.
+ROUTING_CTE = """
+sheets AS (
+  SELECT *, CAST(count(*) OVER (PARTITION BY report_id) AS INTEGER) AS n_sheets FROM report_sheets
+),
+routing AS (
+  SELECT report_id, sheet_idx,
+         CAST(CASE WHEN n_sheets = 4 AND sheet_idx = 1 THEN 0 ELSE sheet_idx END AS INTEGER) AS section_idx,
+         CASE WHEN (n_sheets = 3 AND sheet_idx = 0) OR (n_sheets = 4 AND sheet_idx <= 1)
+              THEN 'overnight_update' ELSE 'hot_loads' END AS template_key,
+         n_sheets, mailbox, run_at
+  FROM sheets WHERE sheet_idx < 4
+),
+srows AS (
+  SELECT r.*, g.section_idx, g.template_key, g.mailbox, g.run_at
+  FROM report_rows r JOIN routing g USING (report_id, sheet_idx)
+),
+crows AS (SELECT * FROM srows WHERE carrier_name IS NOT NULL)
+"""
+
+# Both directories, normalized, and their last-row-wins entries.
+DIRECTORY_CTE = f"""
+norm AS (
+  SELECT 'carrier' AS directory, row_idx, {_strip('carrier')} AS key,
+         nullif({_strip('contacts')}, '') AS value
+  FROM carrier_contacts
+  UNION ALL
+  SELECT 'dest' AS directory, row_idx, {_strip('dest_name')} AS key,
+         nullif({_strip('email_group')}, '') AS value
+  FROM dest_groups
+),
+last_rows AS (
+  SELECT directory, key, arg_max_null(value, row_idx) AS value, max(row_idx) AS row_idx
+  FROM norm GROUP BY directory, key
+),
+entries AS (SELECT * FROM last_rows WHERE value IS NOT NULL),
+carriers AS (SELECT key AS carrier_name, value AS to_list FROM entries WHERE directory = 'carrier'),
+dests AS (SELECT key AS dest_name, value AS email_group FROM entries WHERE directory = 'dest')
+"""
+
+GROUPS_CTE = """
+groups AS (
+  SELECT report_id, section_idx, carrier_name, any_value(template_key) AS template_key,
+         count(*) AS n_rows
+  FROM crows GROUP BY report_id, section_idx, carrier_name
+),
+contact_groups AS (SELECT g.*, c.to_list FROM groups g JOIN carriers c USING (carrier_name)),
+nocontact_groups AS (
+  SELECT g.* FROM groups g WHERE NOT EXISTS (SELECT 1 FROM carriers c WHERE c.carrier_name = g.carrier_name)
+)
+"""
+
+TABLES_CTE = f"""
+cell_rows AS (
+  SELECT c.*, [{', '.join(_escape(x) for x in _CELLS)}] AS cells FROM crows c
+),
+group_tables AS (
+  SELECT report_id, section_idx, carrier_name,
+         flatten(list(cells ORDER BY sheet_idx, row_idx)) AS cells,
+         string_agg('<tr>' || array_to_string(list_transform(cells, lambda c: '<td>' || c || '</td>'), '') || '</tr>', ''
+                    ORDER BY sheet_idx, row_idx) AS table_rows
+  FROM cell_rows GROUP BY report_id, section_idx, carrier_name
+)
+"""
+
+SIGNATURE_CTE = r"""
+senders AS (SELECT DISTINCT mailbox FROM report_sheets),
+sigs AS (
+  SELECT mailbox, min(file_path) AS signature_file, arg_min_null(content, file_path) AS signature_html
+  FROM signature_files WHERE NOT contains(file_path, '/') AND suffix(file_path, '.htm')
+  GROUP BY mailbox
+),
+images AS (
+  SELECT mailbox, regexp_extract(file_path, '^([^/]*)_files/', 1) AS signature_name, min(file_path) AS image_path
+  FROM signature_files WHERE regexp_matches(file_path, '^[^/]*_files/[^/]*\.(png|jpg|jpeg)$')
+  GROUP BY 1, 2
+),
+signature AS (
+  SELECT s.mailbox, g.signature_file, g.signature_html, i.image_path
+  FROM senders s LEFT JOIN sigs g USING (mailbox)
+  LEFT JOIN images i ON i.mailbox = g.mailbox
+                    AND i.signature_name = substr(g.signature_file, 1, length(g.signature_file) - 4)
+),
+inline_signature AS (
+  SELECT mailbox,
+         CASE WHEN image_path IS NOT NULL
+              THEN regexp_replace(coalesce(signature_html, ''), '(^|[^\w-])src="[^"]*"', '\1src="cid:signature_image"', 'g')
+              ELSE coalesce(signature_html, '') END AS html,
+         CASE WHEN image_path IS NOT NULL THEN image_path END AS attachment_path,
+         CASE WHEN image_path IS NOT NULL THEN 'signature_image' END AS attachment_cid
+  FROM signature
+)
+"""
+
+DRAFTS_CTE = f"""
+draft_rows AS (
+  SELECT r.*, d.email_group FROM crows r JOIN carriers c USING (carrier_name) LEFT JOIN dests d USING (dest_name)
+),
+draft_groups AS (
+  SELECT report_id, section_idx, carrier_name, any_value(template_key) AS template_key,
+         any_value(mailbox) AS mailbox, any_value(run_at) AS run_at, count(*) AS n_rows,
+         coalesce(array_to_string(list_sort(list_distinct(list(email_group))), ';'), '') AS cc_list,
+         list_sort(list_distinct(list(load_id))) AS load_ids
+  FROM draft_rows GROUP BY report_id, section_idx, carrier_name
+),
+draft_seq AS (
+  SELECT report_id, section_idx, carrier_name,
+         CAST(row_number() OVER (PARTITION BY report_id ORDER BY section_idx DESC, carrier_name ASC) AS INTEGER) AS seq
+  FROM contact_groups
+),
+rendered AS (
+  SELECT g.report_id, g.section_idx, g.carrier_name, g.template_key, g.mailbox, c.to_list, g.cc_list,
+         replace(t.subject, '{{carrier_name}}', g.carrier_name) AS subject, g.n_rows,
+         strftime(g.run_at + INTERVAL 3 HOUR, '%Y-%m-%d %H:%M') AS deferred_until, s.seq,
+         replace(t.body, '{{table}}', '{_TABLE_HEAD}' || gt.table_rows || '</tbody></table>')
+           || coalesce(sig.html, '') AS html_body
+  FROM draft_groups g
+  JOIN carriers c USING (carrier_name)
+  JOIN templates t USING (template_key)
+  JOIN group_tables gt USING (report_id, section_idx, carrier_name)
+  JOIN draft_seq s USING (report_id, section_idx, carrier_name)
+  LEFT JOIN inline_signature sig USING (mailbox)
+)
+"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
+
+
+_OUT = (ROUTING_CTE, DIRECTORY_CTE, GROUPS_CTE)
+
+SHEET_CATALOG_SQL = """
+SELECT report_id, CAST(count(*) AS INTEGER) AS n_sheets, list(sheet_name ORDER BY sheet_idx) AS sheet_names,
+       any_value(file_name) AS file_name, any_value(mailbox) AS mailbox
+FROM report_sheets GROUP BY report_id
+"""
+
+SHEET_LIMIT_SQL = _with(ROUTING_CTE) + "SELECT report_id, sheet_idx, n_sheets FROM sheets WHERE sheet_idx < 4"
+
+SHEET_ROUTING_SQL = _with(ROUTING_CTE) + "SELECT report_id, sheet_idx, section_idx, template_key FROM routing"
+
+SHEET_UNION_SQL = _with(ROUTING_CTE) + """
+SELECT report_id, CAST(0 AS INTEGER) AS section_idx, sheet_idx, row_idx, load_id, carrier_name
+FROM report_rows JOIN sheets USING (report_id, sheet_idx)
+WHERE n_sheets = 4 AND sheet_idx <= 1
+"""
+
+NULL_FILL_SQL = "SELECT row_idx, " + ", ".join(
+    f"{c} AS {h}" for c, h in zip(_CELLS, _HEADERS)
+) + " FROM report_rows"
+
+DIRECTORY_NORMALIZE_SQL = _with(DIRECTORY_CTE) + "SELECT directory, row_idx, key, value FROM norm"
+
+DIRECTORY_LAST_WINS_SQL = _with(DIRECTORY_CTE) + "SELECT directory, key, value, row_idx FROM entries"
+
+CARRIER_CONTACT_JOIN_SQL = _with(*_OUT) + "SELECT report_id, section_idx, carrier_name, to_list FROM contact_groups"
+
+MISSING_CONTACTS_SQL = _with(*_OUT) + "SELECT report_id, section_idx, carrier_name, n_rows FROM nocontact_groups"
+
+OUTBOUND_EXCEPTIONS_SQL = _with(*_OUT) + """
+SELECT 'outbound' AS job, CAST(report_id AS VARCHAR) || '/' || CAST(section_idx AS VARCHAR) || '/' || carrier_name AS item_key,
+       'no_contact' AS reason, report_id, section_idx, carrier_name
+FROM nocontact_groups
+"""
+
+DEST_GROUP_JOIN_SQL = _with(*_OUT) + """
+SELECT row_idx, report_id, dest_name, d.email_group FROM crows LEFT JOIN dests d USING (dest_name)
+"""
+
+CARRIER_GROUPS_SQL = _with(ROUTING_CTE) + """
+SELECT report_id, section_idx, carrier_name, count(*) AS n_rows, list(row_idx ORDER BY sheet_idx, row_idx) AS row_idxs
+FROM crows GROUP BY report_id, section_idx, carrier_name
+"""
+
+DISTINCT_DESTINATIONS_SQL = _with(ROUTING_CTE) + """
+SELECT report_id, section_idx, carrier_name, list_sort(list_distinct(list(dest_name))) AS dest_names
+FROM crows GROUP BY report_id, section_idx, carrier_name
+"""
+
+CC_LIST_SQL = _with(*_OUT) + """
+SELECT report_id, section_idx, carrier_name,
+       coalesce(array_to_string(list_sort(list_distinct(list(d.email_group))), ';'), '') AS cc_list
+FROM crows LEFT JOIN dests d USING (dest_name)
+GROUP BY report_id, section_idx, carrier_name
+"""
+
+HTML_TABLE_SQL = _with(ROUTING_CTE, TABLES_CTE) + f"""
+SELECT report_id, section_idx, carrier_name, {_HEADERS!r} || cells AS cells,
+       '{_TABLE_HEAD}' || table_rows || '</tbody></table>' AS html
+FROM group_tables
+"""
+
+TEMPLATE_JOIN_SQL = _with(*_OUT) + """
+SELECT report_id, section_idx, carrier_name, template_key, t.subject AS subject_template, t.body AS body_template
+FROM contact_groups JOIN templates t USING (template_key)
+"""
+
+_DRAFTS = (*_OUT, TABLES_CTE, SIGNATURE_CTE, DRAFTS_CTE)
+
+RENDER_TEMPLATE_SQL = _with(*_DRAFTS) + "SELECT report_id, section_idx, carrier_name, subject, html_body FROM rendered"
+
+CARRIER_DRAFTS_SQL = _with(*_DRAFTS) + """
+SELECT report_id, section_idx, carrier_name, template_key, mailbox, to_list, cc_list, subject, n_rows,
+       deferred_until, seq, html_body
+FROM rendered
+"""
+
+DEFERRED_SEND_TIME_SQL = """
+SELECT report_id, strftime(any_value(run_at) + INTERVAL 3 HOUR, '%Y-%m-%d %H:%M') AS deferred_until
+FROM report_sheets GROUP BY report_id
+"""
+
+SIGNATURE_JOIN_SQL = _with(SIGNATURE_CTE) + "SELECT mailbox, signature_file, signature_html, image_path FROM signature"
+
+SIGNATURE_INLINE_IMAGE_SQL = _with(SIGNATURE_CTE) + "SELECT mailbox, html, attachment_path, attachment_cid FROM inline_signature"
+
+DRAFT_ORDER_SQL = _with(*_DRAFTS) + "SELECT report_id, section_idx, carrier_name, seq FROM draft_seq"
+
+DRAFT_LOAD_LISTS_SQL = _with(*_DRAFTS) + "SELECT report_id, section_idx, carrier_name, load_ids, n_rows FROM draft_groups"
+
+DRAFT_SUMMARY_SQL = _with(*_OUT) + """
+SELECT g.report_id, g.template_key,
+       count(c.to_list) AS drafts,
+       CAST(coalesce(sum(CASE WHEN c.to_list IS NOT NULL THEN g.n_rows END), 0) AS BIGINT) AS rows_listed,
+       count(*) - count(c.to_list) AS missing_contacts
+FROM groups g LEFT JOIN carriers c USING (carrier_name)
+GROUP BY g.report_id, g.template_key
+"""
+
+COMBINED_REPORT_SINK_SQL = _with(ROUTING_CTE) + """
+SELECT report_id, section_idx, sheet_idx, row_idx, load_id, carrier_name, dest_name, status FROM srows
+"""
+
+# ---- mailbox upkeep -------------------------------------------------------
+
+CUTOFF = "(current_date + INTERVAL 6 HOUR)"
+
+MAILBOX_CTE = f"""
+dm AS (SELECT DISTINCT ON (message_id) * FROM messages),
+inbound_names AS (SELECT DISTINCT rule AS folder_name FROM folder_rules WHERE job = 'inbound'),
+mark_names AS (SELECT DISTINCT rule AS folder_name FROM folder_rules WHERE job = 'mark_read'),
+marked AS (
+  SELECT dm.*, (dm.unread AND n.folder_name IS NOT NULL AND dm.received_at < {CUTOFF}) AS changed
+  FROM dm LEFT JOIN mark_names n ON dm.folder_path = ['Inbox', n.folder_name]
+),
+rules AS (
+  SELECT rule_id, rule,
+         CASE WHEN NOT contains(rule, '*') THEN 'path'
+              WHEN suffix(rule, '/*') AND NOT contains(substr(rule, 1, length(rule) - 2), '*') THEN 'children'
+              ELSE 'invalid' END AS kind
+  FROM folder_rules WHERE job = 'purge'
+),
+purge_rules AS (
+  SELECT rule_id, rule, kind,
+         CASE kind WHEN 'path' THEN string_split(rule, '/')
+                   WHEN 'children' THEN string_split(substr(rule, 1, length(rule) - 2), '/') END AS segments
+  FROM rules
+),
+matches AS (
+  SELECT dm.message_id, r.rule_id, r.kind FROM dm JOIN purge_rules r
+    ON (r.kind = 'path' AND dm.folder_path = r.segments)
+    OR (r.kind = 'children' AND len(dm.folder_path) = len(r.segments) + 1
+        AND dm.folder_path[1:len(r.segments)] = r.segments)
+),
+first_match AS (SELECT message_id, min(rule_id) AS rule_id FROM matches GROUP BY message_id),
+in_scope AS (
+  SELECT dm.* FROM dm JOIN inbound_names n ON dm.folder_path = ['Inbox', n.folder_name] WHERE dm.unread
+)
+"""
+
+MESSAGE_SCAN_SQL = "SELECT DISTINCT ON (message_id) * FROM messages"
+
+UNREAD_FILTER_SQL = "SELECT DISTINCT message_id, mailbox, folder_path FROM messages WHERE unread"
+
+CUTOFF_FILTER_SQL = f"SELECT DISTINCT message_id, received_at FROM messages WHERE received_at < {CUTOFF}"
+
+FOLDER_ALLOWLIST_SQL = _with(MAILBOX_CTE) + """
+SELECT dm.message_id, dm.mailbox, n.folder_name FROM dm JOIN inbound_names n ON dm.folder_path = ['Inbox', n.folder_name]
+"""
+
+UNREAD_UNION_SQL = _with(MAILBOX_CTE) + "SELECT message_id, mailbox, folder_path, received_at FROM in_scope"
+
+MARK_READ_BEFORE_CUTOFF_SQL = _with(MAILBOX_CTE) + """
+SELECT message_id, mailbox, folder_path, unread AND NOT changed AS unread, changed FROM marked
+"""
+
+MARKED_COUNTS_SQL = _with(MAILBOX_CTE) + """
+, existing AS (
+  SELECT DISTINCT f.mailbox, n.folder_name FROM folders f JOIN mark_names n ON f.folder_path = ['Inbox', n.folder_name]
+),
+counts AS (
+  SELECT m.mailbox, n.folder_name, count(*) AS n_marked
+  FROM marked m JOIN mark_names n ON m.folder_path = ['Inbox', n.folder_name]
+  WHERE m.changed GROUP BY 1, 2
+)
+SELECT e.mailbox, e.folder_name, coalesce(c.n_marked, 0) AS n_marked
+FROM existing e LEFT JOIN counts c USING (mailbox, folder_name)
+"""
+
+UNREAD_COUNTS_SQL = _with(MAILBOX_CTE) + """
+, existing AS (
+  SELECT DISTINCT f.mailbox, n.folder_name FROM folders f JOIN inbound_names n ON f.folder_path = ['Inbox', n.folder_name]
+),
+counts AS (
+  SELECT mailbox, n.folder_name, count(*) AS n_unread
+  FROM in_scope JOIN inbound_names n ON in_scope.folder_path = ['Inbox', n.folder_name]
+  GROUP BY 1, 2
+)
+SELECT e.mailbox, e.folder_name, coalesce(c.n_unread, 0) AS n_unread
+FROM existing e LEFT JOIN counts c USING (mailbox, folder_name)
+"""
+
+MISSING_FOLDERS_SQL = _with(MAILBOX_CTE) + """
+, targets AS (
+  SELECT rule_id, job, rule, ['Inbox', rule] AS target FROM folder_rules WHERE job IN ('mark_read', 'inbound')
+  UNION ALL
+  SELECT rule_id, 'purge' AS job, rule, segments AS target FROM purge_rules WHERE kind <> 'invalid'
+),
+mailboxes AS (SELECT DISTINCT mailbox FROM folders)
+SELECT b.mailbox, t.rule_id, t.job, t.rule, 'missing_folder' AS reason
+FROM mailboxes b, targets t
+WHERE NOT EXISTS (SELECT 1 FROM folders f WHERE f.mailbox = b.mailbox AND f.folder_path = t.target)
+"""
+
+PURGE_RULE_VALIDATION_SQL = _with(MAILBOX_CTE) + "SELECT rule_id, rule, kind, segments FROM purge_rules"
+
+FOLDER_PATH_MATCH_SQL = _with(MAILBOX_CTE) + "SELECT message_id, rule_id FROM matches WHERE kind = 'path'"
+
+FOLDER_WILDCARD_MATCH_SQL = _with(MAILBOX_CTE) + "SELECT message_id, rule_id FROM matches WHERE kind = 'children'"
+
+PURGE_AUDIT_SQL = _with(MAILBOX_CTE) + """
+SELECT dm.message_id, dm.mailbox, dm.folder_path, f.rule_id FROM dm JOIN first_match f USING (message_id)
+"""
+
+PURGE_FOLDERS_SQL = _with(MAILBOX_CTE) + """
+SELECT message_id, mailbox, folder_path, unread FROM dm
+WHERE message_id NOT IN (SELECT message_id FROM first_match)
+"""
+
+PURGED_COUNTS_SQL = _with(MAILBOX_CTE) + """
+SELECT dm.mailbox, f.rule_id, count(*) AS n_purged FROM dm JOIN first_match f USING (message_id) GROUP BY 1, 2
+"""
+
+MAILBOX_UPKEEP_SQL = _with(MAILBOX_CTE) + """
+SELECT message_id, mailbox, folder_path, unread AND NOT changed AS unread FROM marked
+WHERE message_id NOT IN (SELECT message_id FROM first_match)
+"""
+
+# ---- inbound ---------------------------------------------------------------
+
+_NOT_WORD = r"[^\p{L}\p{Nd}_]"
+
+
+def _load_ids(text: str) -> str:
+    # Each non-word character is doubled so that the character closing one
+    # match can still open the next; RE2 has no look-around.
+    doubled = f"regexp_replace({text}, '({_NOT_WORD})', '\\1\\1', 'g')"
+    return (
+        f"list_sort(list_distinct(regexp_extract_all({doubled}, "
+        f"'(?:^|{_NOT_WORD})(\\p{{Nd}}{{5,}})(?:{_NOT_WORD}|$)', 1)))"
+    )
+
+
+_EMAIL = r"[\w.%+-]+@[a-zA-Z\d.-]+\.[a-zA-Z]{2,}"
+_PHONE = r"\b(?:\+?1[.-]?)?\s*(?:\([0-9]{3}\)|[0-9]{3})[\s.-]*[0-9]{3}[\s.-]*[0-9]{4}\b"
+
+PANELS_CTE = """
+roled AS (
+  SELECT *, CASE WHEN x >= 0 AND x < page_width // 3 THEN 'shipper'
+                 WHEN x >= page_width // 3 AND x < (2 * page_width) // 3 THEN 'consignee' END AS role
+  FROM panel_words
+),
+panels AS (
+  SELECT load_id, role, string_agg(word, ' ' ORDER BY line_no, x) AS panel_text, count(*) AS n_words
+  FROM roled WHERE role IS NOT NULL GROUP BY load_id, role
+)
+"""
+
+CONTACTS_CTE = f"""
+contacts AS (
+  SELECT l.load_id,
+         regexp_extract_all(coalesce(s.panel_text, ''), '{_EMAIL}') AS shipper_emails,
+         regexp_extract_all(coalesce(s.panel_text, ''), '{_PHONE}') AS shipper_phones,
+         regexp_extract_all(coalesce(c.panel_text, ''), '{_EMAIL}') AS consignee_emails,
+         regexp_extract_all(coalesce(c.panel_text, ''), '{_PHONE}') AS consignee_phones
+  FROM (SELECT DISTINCT load_id FROM panel_words) l
+  LEFT JOIN panels s ON s.load_id = l.load_id AND s.role = 'shipper'
+  LEFT JOIN panels c ON c.load_id = l.load_id AND c.role = 'consignee'
+)
+"""
+
+PAIRS_CTE = f"""
+scoped_ids AS (
+  SELECT message_id, mailbox, {_load_ids("coalesce(subject, '') || coalesce(body, '')")} AS load_ids FROM in_scope
+),
+pairs AS (SELECT message_id, mailbox, unnest(load_ids) AS load_id FROM scoped_ids),
+pair_contacts AS (
+  SELECT p.message_id, p.mailbox, p.load_id, c.load_id IS NOT NULL AS known,
+         coalesce(c.shipper_emails, []) AS shipper_emails, coalesce(c.shipper_phones, []) AS shipper_phones,
+         coalesce(c.consignee_emails, []) AS consignee_emails, coalesce(c.consignee_phones, []) AS consignee_phones
+  FROM pairs p LEFT JOIN contacts c USING (load_id)
+),
+blocks AS (
+  SELECT *,
+         len(shipper_emails) + len(shipper_phones) + len(consignee_emails) + len(consignee_phones) > 0 AS has_details,
+         CASE WHEN len(shipper_emails) + len(shipper_phones) + len(consignee_emails) + len(consignee_phones) > 0
+              THEN '<pre>' || chr(10) || 'Number: ' || load_id || chr(10) || chr(10)
+                   || '    Shipper details:' || chr(10) || '        emails: ' || {_list_literal('shipper_emails')}
+                   || chr(10) || '        phones: ' || {_list_literal('shipper_phones')} || chr(10) || chr(10)
+                   || '    Consignee details:' || chr(10) || '        emails: ' || {_list_literal('consignee_emails')}
+                   || chr(10) || '        phones: ' || {_list_literal('consignee_phones')} || chr(10) || '</pre>' || chr(10)
+              ELSE '<pre> ' || load_id || ': no details found <br></pre>' END AS block
+  FROM pair_contacts
+),
+bodies AS (
+  SELECT message_id, string_agg(block, '' ORDER BY load_id) AS reply_body, CAST(count(*) AS INTEGER) AS n_loads,
+         CAST(count(*) FILTER (WHERE NOT known) AS INTEGER) AS n_unknown
+  FROM blocks GROUP BY message_id
+),
+with_bodies AS (
+  SELECT s.*, coalesce(b.reply_body, '') AS reply_body, coalesce(b.n_loads, 0) AS n_loads,
+         coalesce(b.n_unknown, 0) AS n_unknown
+  FROM in_scope s LEFT JOIN bodies b USING (message_id)
+),
+replies AS (
+  SELECT message_id, mailbox,
+         list_filter(t, lambda x, i: list_position(t, x) = i) AS to_addrs,
+         list_filter(c, lambda x, i: list_position(c, x) = i) AS cc_addrs,
+         subject, html_body, n_loads, n_unknown
+  FROM (
+    SELECT message_id, mailbox,
+           list_filter(CASE WHEN sender IS NULL THEN [] ELSE [sender] END || coalesce(to_addrs, []),
+                       lambda a: NOT ({_ascii_lower('a')} IS NOT DISTINCT FROM {_ascii_lower('mailbox')})) AS t,
+           list_filter(coalesce(cc_addrs, []),
+                       lambda a: NOT ({_ascii_lower('a')} IS NOT DISTINCT FROM {_ascii_lower('mailbox')})) AS c,
+           CASE WHEN {_ascii_lower("substr(coalesce(subject, ''), 1, 3)")} = 're:' THEN coalesce(subject, '')
+                ELSE 'RE: ' || coalesce(subject, '') END AS subject,
+           reply_body || coalesce(html_body, '') AS html_body, n_loads, n_unknown
+    FROM with_bodies
+  )
+)
+"""
+
+_IN = (MAILBOX_CTE, PANELS_CTE, CONTACTS_CTE, PAIRS_CTE)
+
+EXTRACT_LOAD_IDS_SQL = f"""
+SELECT message_id, {_load_ids("coalesce(subject, '') || coalesce(body, '')")} AS load_ids
+FROM (SELECT DISTINCT ON (message_id) * FROM messages)
+"""
+
+MESSAGE_LOAD_PAIRS_SQL = _with(*_IN) + "SELECT message_id, mailbox, load_id, known FROM pair_contacts"
+
+LOAD_CONTACT_JOIN_SQL = _with(*_IN) + """
+SELECT message_id, load_id, shipper_emails, shipper_phones, consignee_emails, consignee_phones FROM pair_contacts
+"""
+
+CONTACT_BLOCK_SQL = _with(*_IN) + "SELECT message_id, load_id, has_details, block FROM blocks"
+
+REPLY_BODY_SQL = _with(*_IN) + "SELECT message_id, n_loads, n_unknown, reply_body FROM with_bodies"
+
+REPLY_ALL_SQL = _with(*_IN) + "SELECT message_id, mailbox, to_addrs, cc_addrs, subject, html_body FROM replies"
+
+INBOUND_REPLIES_SQL = _with(*_IN) + """
+SELECT message_id, mailbox, to_addrs, cc_addrs, subject, html_body, n_loads, n_unknown FROM replies
+"""
+
+INBOUND_SUMMARY_SQL = _with(*_IN) + """
+SELECT s.mailbox, count(*) AS n_messages, count(*) FILTER (WHERE len(s.load_ids) > 0) AS n_with_loads,
+       coalesce(sum(len(s.load_ids)), 0) AS n_pairs,
+       coalesce(sum((SELECT count(*) FROM pair_contacts p WHERE p.message_id = s.message_id AND NOT p.known)), 0) AS n_unknown
+FROM scoped_ids s GROUP BY s.mailbox
+"""
+
+UNMATCHED_LOAD_NUMBERS_SQL = _with(*_IN) + """
+SELECT load_id, count(DISTINCT message_id) AS n_messages FROM pair_contacts WHERE NOT known GROUP BY load_id
+"""
+
+MARK_PROCESSED_READ_SQL = _with(*_IN) + """
+SELECT dm.message_id, dm.unread AND r.message_id IS NULL AS unread
+FROM dm LEFT JOIN replies r USING (message_id)
+"""
+
+PANEL_SPLIT_SQL = _with(PANELS_CTE) + "SELECT load_id, role, panel_text, n_words FROM panels"
+
+RESTRICT_CHARSET_SQL = _with(PANELS_CTE) + r"""
+SELECT load_id, role, regexp_replace(panel_text, '[^A-Za-z0-9@.,_:/() \n-]', '', 'g') AS clean_text FROM panels
+"""
+
+EXTRACT_EMAILS_SQL = _with(PANELS_CTE) + f"""
+SELECT load_id, role, regexp_extract_all(panel_text, '{_EMAIL}') AS emails FROM panels
+"""
+
+EXTRACT_PHONES_SQL = _with(PANELS_CTE) + f"""
+SELECT load_id, role, regexp_extract_all(panel_text, '{_PHONE}') AS phones FROM panels
+"""
+
+CONTACTS_BY_ROLE_SQL = _with(PANELS_CTE, CONTACTS_CTE) + """
+SELECT load_id, shipper_emails, shipper_phones, consignee_emails, consignee_phones FROM contacts
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    name[: -len("_SQL")].lower(): value
+    for name, value in dict(globals()).items()
+    if name.endswith("_SQL") and isinstance(value, str)
+}
