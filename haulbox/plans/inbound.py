@@ -31,10 +31,22 @@ MESSAGE_COLUMNS = [
 class Inbound:
     """Plans of the inbound job over a message table and the load pages."""
 
-    def __init__(self, messages: DataFrame, folder_rules: DataFrame, panel_words: DataFrame):
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder_rules: DataFrame,
+        panel_words: DataFrame | None = None,
+        contacts: DataFrame | None = None,
+    ):
+        """``contacts`` may be given precomputed (one row per known load, as
+        built by :func:`haulbox.operators.panels.contacts_by_role`); otherwise
+        it is derived from ``panel_words``."""
+        if panel_words is None and contacts is None:
+            raise ValueError("give panel_words or precomputed contacts")
         self.messages = messages
         self.folder_rules = folder_rules
         self.panel_words = panel_words
+        self._contacts = contacts
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Inbound":
@@ -49,14 +61,22 @@ class Inbound:
     def pairs(self) -> DataFrame:
         return RP.message_load_pairs(self.in_scope)
 
-    @cached_property
-    def flagged_pairs(self) -> DataFrame:
-        return RP.flag_known(self.pairs, P.known_loads(self.panel_words))
-
     @cached_property
     def contacts(self) -> DataFrame:
+        if self._contacts is not None:
+            return self._contacts
         return P.contacts_by_role(self.panel_words)
 
+    @cached_property
+    def known(self) -> DataFrame:
+        if self.panel_words is not None:
+            return P.known_loads(self.panel_words)
+        return self.contacts.select("load_id")
+
+    @cached_property
+    def flagged_pairs(self) -> DataFrame:
+        return RP.flag_known(self.pairs, self.known)
+
     @cached_property
     def pair_contacts(self) -> DataFrame:
         return RP.load_contact_join(self.pairs, self.contacts)

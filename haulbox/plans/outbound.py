@@ -286,6 +286,14 @@ def carrier_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def carrier_drafts_with_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drafts with the signature image attachment each one carries."""
+    return _outbound(spark, tables_dir).drafts.select(
+        *R.GROUP_KEYS, "template_key", "mailbox", "to_list", "cc_list", "subject", "n_rows",
+        "deferred_until", "seq", "html_body", "attachment_path", "attachment_cid",
+    )
+
+
 def draft_load_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct load numbers each draft asks about."""
     return _outbound(spark, tables_dir).draft_groups.select(*R.GROUP_KEYS, "load_ids", "n_rows")
