@@ -318,15 +318,13 @@ def draft_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 COMBINED_COLUMNS = ["report_id", "section_idx", "sheet_idx", "row_idx", "load_id", "carrier_name", "dest_name", "status"]
 
 
-def write_combined_report(o: Outbound, table_path: str) -> None:
-    """Write the routed sections, one partition per report.
+def write_combined_report(section_rows: DataFrame, table_path: str) -> None:
+    """Write routed report rows (``Outbound.section_rows``), one partition per report.
 
     Dynamic partition overwrite replaces only the partitions of the reports
-    written, so rerunning a subset of reports leaves the others untouched.
+    written, so rewriting a subset of reports leaves the others untouched.
     """
-    rows = o.section_rows.select(
-        *COMBINED_COLUMNS, "pickup_at", "delivery_due", "notes"
-    )
+    rows = section_rows.select(*COMBINED_COLUMNS, "pickup_at", "delivery_due", "notes")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -338,7 +336,7 @@ def write_combined_report(o: Outbound, table_path: str) -> None:
 def combined_report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the routed sections to a report-partitioned table and read it back."""
     path = new_work_dir(spark, "combined_report")
-    write_combined_report(_outbound(spark, tables_dir), path)
+    write_combined_report(_outbound(spark, tables_dir).section_rows, path)
     return read_combined_report(spark, path)
 
 
