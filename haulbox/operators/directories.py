@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbox.functions.joins import broadcast_if_bounded
 from haulbox.functions.text import strip_to_null, strip_ws
 from haulbox.operators.reports import GROUP_KEYS
 
@@ -71,13 +70,17 @@ def destination_directory(dest_groups: DataFrame) -> DataFrame:
 
 
 def attach_contacts(df: DataFrame, carriers: DataFrame, how: str = "inner") -> DataFrame:
-    """Join carrier rows or groups to the carrier directory by exact name."""
-    return df.join(broadcast_if_bounded(carriers), "carrier_name", how)
+    """Join carrier rows or groups to the carrier directory by exact name.
+
+    No broadcast hint: the directory grows with the data, so the planner's
+    size threshold decides between a broadcast and a shuffled join.
+    """
+    return df.join(carriers, "carrier_name", how)
 
 
 def attach_email_groups(rows: DataFrame, destinations: DataFrame) -> DataFrame:
     """Left-join each row's destination group; unknown destinations get NULL."""
-    return rows.join(broadcast_if_bounded(destinations), "dest_name", "left")
+    return rows.join(destinations, "dest_name", "left")
 
 
 def carrier_groups_keys(section_rows: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """The outbound job: one status-request draft per report, section and carrier.
 
-Plan shape: the sheet routing and both directories are small and joined to
-the report rows map-side (broadcast after a size check); rows without a
+Plan shape: the sheet routing and both directories are joined to the report
+rows without hints, so the planner broadcasts them while their measured size
+is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
+again with run-time sizes) and shuffles both sides beyond it.  Rows without a
 usable contact are dropped before the only wide step, the carrier-group
-rollup; templates and signatures are attached to the rolled-up groups.
+rollup.  Templates and signatures, fixed-size configuration, are broadcast
+onto the rolled-up groups.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulbox.functions.joins import broadcast_if_bounded
 from haulbox.operators import directories as D
 from haulbox.operators import reports as R
 from haulbox.operators import signatures as S
@@ -38,7 +40,7 @@ class Outbound:
     @cached_property
     def section_rows(self) -> DataFrame:
         """All rows of used sheets, with section, template, mailbox and run time."""
-        return R.section_rows(self.t.report_rows, broadcast_if_bounded(self.routing))
+        return R.section_rows(self.t.report_rows, self.routing)
 
     @cached_property
     def carrier_rows(self) -> DataFrame:
@@ -101,7 +103,7 @@ class Outbound:
     @cached_property
     def rendered(self) -> DataFrame:
         """Draft groups with template, subject, body and send time."""
-        sig = broadcast_if_bounded(
+        sig = F.broadcast(
             self.signatures.select("mailbox", F.col("html").alias("signature_html"), "attachment_path", "attachment_cid")
         )
         g = self.draft_groups.join(self.templates, "template_key").join(sig, "mailbox", "left")
@@ -303,7 +305,7 @@ def draft_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report and template: drafts, rows they list, groups without contact."""
     o = _outbound(spark, tables_dir)
     flagged = o.groups.join(
-        broadcast_if_bounded(o.carriers.select("carrier_name", F.lit(True).alias("has_contact"))),
+        o.carriers.select("carrier_name", F.lit(True).alias("has_contact")),
         "carrier_name",
         "left",
     )

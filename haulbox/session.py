@@ -8,9 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
-# splits skewed shuffle partitions at run time, and wall-clock timestamps are
-# read in UTC so that no zone shifts them.
+# splits skewed shuffle partitions at run time; tables that grow with the data
+# are broadcast only under the size threshold, checked by the planner and
+# again at run time; wall-clock timestamps are read in UTC so that no zone
+# shifts them.
 SESSION_DEFAULTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
