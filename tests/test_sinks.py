@@ -126,3 +126,26 @@ def test_workbooks_read_back_as_report_rows(spark, tmp_path):
     ]
     errors = workbook_exceptions(scan_workbooks(spark, str(folder))).collect()
     assert [(e.item_key.endswith("report_8.xlsx"), e.reason) for e in errors] == [(True, "unreadable_workbook")]
+
+
+def test_job_runs_write_their_outputs(spark, generated, tmp_path):
+    from haulbox.plans import runs
+
+    box = str(tmp_path / "outbox")
+    out = runs.run_outbound(spark, generated, box, str(tmp_path / "outbound"))
+    reasons = {r.reason for r in spark.read.parquet(out["exceptions"]).collect()}
+    assert reasons <= {"no_contact", "no_template"}
+    inb = runs.run_inbound(spark, generated, box, str(tmp_path / "inbound"))
+    snapshot = spark.read.parquet(inb["snapshot"])
+    replies = inbound.inbound_replies(spark, generated).select("message_id")
+    assert snapshot.join(replies, "message_id").where("unread").count() == 0
+    assert snapshot.count() == read_table(spark, generated, "messages").select("message_id").distinct().count()
+    assert spark.read.parquet(box).where("kind = 'request'").count() == outbound.carrier_drafts(spark, generated).count()
+    import datetime as dt
+    mr = runs.run_mark_read(spark, generated, str(tmp_path / "mark"), dt.date(2026, 9, 20), 6)
+    flagged = spark.read.parquet(mr["flagged"])
+    counted = spark.read.parquet(mr["marked_counts"]).agg(F.sum("n_marked")).first()[0]
+    assert counted == flagged.where("changed").count()
+    pg = runs.run_purge(spark, generated, str(tmp_path / "purge"))
+    assert (spark.read.parquet(pg["snapshot"]).count() + spark.read.parquet(pg["purge_audit"]).count()
+            == snapshot.count())
