@@ -18,6 +18,7 @@ from haulbox.operators import mailbox as M
 from haulbox.operators import reports as R
 from haulbox.plans import inbound, outbound
 from haulbox.sinks import outbox as OB
+from haulbox.sinks.snapshots import write_snapshot
 from haulbox.sources.tables import Tables, distinct_messages
 
 EXCEPTION_COLUMNS = ["job", "item_key", "reason"]
@@ -63,7 +64,7 @@ def run_inbound(spark: SparkSession, tables_dir: str, outbox_path: str, out_dir:
         .select(F.col("in_reply_to").alias("message_id"))
     )
     drafted = job.in_scope.select("message_id").join(stored, "message_id", "left_semi")
-    inbound.mark_drafted_read(t.messages, drafted).write.mode("errorifexists").parquet(paths["snapshot"])
+    write_snapshot(inbound.mark_drafted_read(t.messages, drafted), paths["snapshot"])
     missing_folder_exceptions(t.folder_rules, t.folders, FR.INBOUND).write.mode("errorifexists").parquet(
         paths["exceptions"]
     )
@@ -81,7 +82,7 @@ def run_mark_read(
         paths["flagged"]
     )
     flagged = spark.read.parquet(paths["flagged"])
-    flagged.drop("changed").write.parquet(paths["snapshot"])
+    write_snapshot(flagged.drop("changed"), paths["snapshot"])
     changed = FR.in_named_folders(
         flagged.where("changed").select("message_id", "mailbox", "folder_path"), t.folder_rules, FR.MARK_READ
     )
@@ -100,7 +101,7 @@ def run_purge(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, s
         paths["flagged"]
     )
     flagged = spark.read.parquet(paths["flagged"])
-    flagged.where(F.col("purge_rule_id").isNull()).drop("purge_rule_id").write.parquet(paths["snapshot"])
+    write_snapshot(flagged.where(F.col("purge_rule_id").isNull()).drop("purge_rule_id"), paths["snapshot"])
     flagged.where(F.col("purge_rule_id").isNotNull()).select(
         "message_id", "mailbox", "folder_path", F.col("purge_rule_id").alias("rule_id")
     ).write.parquet(paths["purge_audit"])

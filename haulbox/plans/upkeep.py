@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 
 from haulbox.operators import folders as FR
 from haulbox.operators import mailbox as M
+from haulbox.sinks.snapshots import write_snapshot
 from haulbox.sources.tables import Tables, distinct_messages
 
 DEFAULT_CUTOFF_HOUR = 6
 
 
-def message_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exported messages, one row per message."""
-    return distinct_messages(Tables(spark, tables_dir).messages)
+def message_scan(spark: SparkSession, tables_dir: str, mailboxes: list[str] | None = None) -> DataFrame:
+    """The exported messages, one row per message.
+
+    With ``mailboxes`` only those mailboxes are read; when the export is
+    stored partitioned by mailbox the filter prunes whole folders.
+    """
+    messages = Tables(spark, tables_dir).messages
+    if mailboxes is not None:
+        messages = messages.where(F.col("mailbox").isin(list(mailboxes)))
+    return distinct_messages(messages)
 
 
 def unread_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +163,7 @@ def run_mailbox_upkeep(
     marked = M.mark_read_flags(full, t.folder_rules, cutoff)
     M.with_purge_rule(marked, t.folder_rules).write.mode("errorifexists").parquet(paths["flagged"])
     flagged = spark.read.parquet(paths["flagged"])
-    flagged.where(F.col("purge_rule_id").isNull()).drop("changed", "purge_rule_id").write.parquet(paths["snapshot"])
+    write_snapshot(flagged.where(F.col("purge_rule_id").isNull()).drop("changed", "purge_rule_id"), paths["snapshot"])
     flagged.where(F.col("purge_rule_id").isNotNull()).select(
         "message_id", "mailbox", "folder_path", F.col("purge_rule_id").alias("rule_id")
     ).write.parquet(paths["purge_audit"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulbox.operators import panels as P
 from haulbox.plans import inbound, outbound, outbox
 from haulbox.sinks import outbox as OB
+from haulbox.sinks.snapshots import read_snapshot
 from haulbox.sources.tables import read_table
 from haulbox.sources.workbooks import read_workbooks, scan_workbooks, workbook_exceptions
 from haulbox.streaming.replies import draft_batch, start_reply_stream
@@ -136,7 +137,8 @@ def test_job_runs_write_their_outputs(spark, generated, tmp_path):
     reasons = {r.reason for r in spark.read.parquet(out["exceptions"]).collect()}
     assert reasons <= {"no_contact", "no_template"}
     inb = runs.run_inbound(spark, generated, box, str(tmp_path / "inbound"))
-    snapshot = spark.read.parquet(inb["snapshot"])
+    snapshot = read_snapshot(spark, inb["snapshot"])
+    assert os.path.isdir(os.path.join(inb["snapshot"], "mailbox=dispatch@linehaul.example.com"))
     replies = inbound.inbound_replies(spark, generated).select("message_id")
     assert snapshot.join(replies, "message_id").where("unread").count() == 0
     assert snapshot.count() == read_table(spark, generated, "messages").select("message_id").distinct().count()
@@ -147,5 +149,5 @@ def test_job_runs_write_their_outputs(spark, generated, tmp_path):
     counted = spark.read.parquet(mr["marked_counts"]).agg(F.sum("n_marked")).first()[0]
     assert counted == flagged.where("changed").count()
     pg = runs.run_purge(spark, generated, str(tmp_path / "purge"))
-    assert (spark.read.parquet(pg["snapshot"]).count() + spark.read.parquet(pg["purge_audit"]).count()
+    assert (read_snapshot(spark, pg["snapshot"]).count() + spark.read.parquet(pg["purge_audit"]).count()
             == snapshot.count())
