@@ -320,15 +320,21 @@ def draft_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 COMBINED_COLUMNS = ["report_id", "section_idx", "sheet_idx", "row_idx", "load_id", "carrier_name", "dest_name", "status"]
 
 
-def write_combined_report(section_rows: DataFrame, table_path: str) -> None:
+def write_combined_report(section_rows: DataFrame, table_path: str, buckets: int = 8) -> None:
     """Write routed report rows (``Outbound.section_rows``), one partition per report.
 
+    Rows are spread by report and a hash bucket of ``row_idx`` first, so a
+    report becomes at most ``buckets`` files and a very large report is
+    written by several tasks.
+
     Dynamic partition overwrite replaces only the partitions of the reports
     written, so rewriting a subset of reports leaves the others untouched.
     """
     rows = section_rows.select(*COMBINED_COLUMNS, "pickup_at", "delivery_due", "notes")
+    bucket = F.pmod(F.xxhash64("row_idx"), F.lit(int(buckets)))
     (
-        rows.write.mode("overwrite")
+        rows.repartition(F.col("report_id"), bucket)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_id")
         .parquet(table_path)

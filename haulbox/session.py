@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     # Partition folder names (mailboxes, report ids) are read back as text.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.ui.enabled": "false",
+    # Checkpointed copies (the outbox's staged drafts, parsed workbook cells)
+    # are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbox.session import checkpoint_root
+
 # Columns of a load-report sheet, by their header names.
 REPORT_COLUMNS = ["load_id", "carrier_name", "dest_name", "status", "pickup_at", "delivery_due", "notes"]
 
@@ -133,9 +135,12 @@ def workbook_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file below ``folder`` parsed into cell rows.
 
-    The cells are hash-partitioned by file, so the several uses of this plan
-    below share one exchange and every file is parsed once per query.
+    Each file is parsed once, by one task, and the cell rows are checkpointed
+    to the shared checkpoint folder.  The joins and the aggregation that
+    follow read that copy and spread a large workbook over many tasks by their
+    own keys.
     """
+    checkpoint_root(spark)
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
@@ -143,7 +148,7 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInPandas(workbook_cells, CELL_SCHEMA).repartition("path")
+    return files.mapInPandas(workbook_cells, CELL_SCHEMA).checkpoint(eager=True)
 
 
 def workbook_rows(cells: DataFrame, columns: list[str] = REPORT_COLUMNS,
