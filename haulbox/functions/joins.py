@@ -1,22 +1,22 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Join helper that keeps an explicit broadcast behind a size check."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables that grow with the data (directories, sheet routing,
-# signatures per mailbox) are broadcast only up to this many rows.  Larger
-# sides are left to the planner, which shuffles both sides on the join key
-# and lets adaptive execution split skewed partitions.
+# A side is broadcast only up to this many rows.  Larger sides are left to the
+# planner, which shuffles both sides on the join key and lets adaptive
+# execution split skewed partitions.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    side is large.
+    The check reads at most ``max_rows + 1`` rows.  Use it on materialized
+    data (a checkpoint or a stored table), where counting does not run the
+    producing plan again.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
