@@ -140,6 +140,24 @@ def mailbox_upkeep(
     return flagged.where(F.col("purge_rule_id").isNull()).select(*M.SNAPSHOT_COLUMNS)
 
 
+def export_lag(spark: SparkSession, tables_dir: str, late_after_hours: int = 24) -> DataFrame:
+    """Per mailbox: messages, those exported more than ``late_after_hours`` after receipt, and the largest lag.
+
+    The replies job has no watermark because of this lag: a time window on
+    ``received_at`` would drop the late exports this report counts.
+    """
+    messages = Tables(spark, tables_dir).messages.select("message_id", "mailbox", "received_at", "exported_at")
+    lag = (
+        F.unix_micros(F.col("exported_at").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))
+    )
+    per_message = distinct_messages(messages).select("mailbox", (lag / 1_000_000).cast("bigint").alias("lag_seconds"))
+    return per_message.groupBy("mailbox").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("lag_seconds") > int(late_after_hours) * 3600).alias("n_late"),
+        F.max("lag_seconds").alias("max_lag_seconds"),
+    )
+
+
 def run_mailbox_upkeep(
     spark: SparkSession,
     tables_dir: str,

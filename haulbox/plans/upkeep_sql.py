@@ -120,3 +120,14 @@ MAILBOX_UPKEEP_SQL = with_ctes(MAILBOX_CTE) + """
 SELECT message_id, mailbox, folder_path, unread AND NOT changed AS unread FROM marked
 WHERE message_id NOT IN (SELECT message_id FROM first_match)
 """
+
+EXPORT_LAG_SQL = """
+SELECT mailbox, count(*) AS n_messages,
+       count(*) FILTER (WHERE lag_seconds > 24 * 3600) AS n_late,
+       max(lag_seconds) AS max_lag_seconds
+FROM (
+  SELECT mailbox, CAST(trunc((epoch_us(exported_at) - epoch_us(received_at)) / 1000000) AS BIGINT) AS lag_seconds
+  FROM (SELECT DISTINCT ON (message_id) * FROM messages)
+)
+GROUP BY mailbox
+"""
