@@ -1,12 +1,14 @@
-"""Run one job from the command line, for example with spark-submit.
+"""Run one job from the command line.
 
-    spark-submit -m haulbox outbound  --tables DIR --outbox DIR --out DIR
-    spark-submit -m haulbox inbound   --tables DIR --outbox DIR --out DIR
-    spark-submit -m haulbox mark-read --tables DIR --out DIR --date 2026-09-15 --hour 6
-    spark-submit -m haulbox purge     --tables DIR --out DIR
-    spark-submit -m haulbox upkeep    --tables DIR --out DIR --date 2026-09-15 --hour 6
-    spark-submit -m haulbox replies   --tables DIR --source GLOB --outbox DIR --checkpoint DIR
+    python -m haulbox outbound  --tables DIR --outbox DIR --out DIR
+    python -m haulbox inbound   --tables DIR --outbox DIR --out DIR
+    python -m haulbox mark-read --tables DIR --out DIR --date 2026-09-15 --hour 6
+    python -m haulbox purge     --tables DIR --out DIR
+    python -m haulbox upkeep    --tables DIR --out DIR --date 2026-09-15 --hour 6
+    python -m haulbox replies   --tables DIR --source GLOB --outbox DIR --checkpoint DIR
 
+On a cluster, ship the package with ``--py-files`` and submit this file:
+``spark-submit --py-files haulbox.zip haulbox/__main__.py outbound ...``.
 The session comes from the submitting environment; on a cluster,
 ``spark.checkpoint.dir`` must name a shared folder.  Each job prints the
 paths it wrote as JSON.
