@@ -85,8 +85,10 @@ def attach_email_groups(rows: DataFrame, destinations: DataFrame) -> DataFrame:
 
 def carrier_groups_keys(section_rows: DataFrame) -> DataFrame:
     """Carrier groups with their row counts (rows without a carrier dropped)."""
+    # The template is fixed by the section, so grouping by it as well changes
+    # nothing and keeps the aggregation hash-based.
     return (
         section_rows.where(F.col("carrier_name").isNotNull())
-        .groupBy(*GROUP_KEYS)
-        .agg(F.any_value("template_key").alias("template_key"), F.count(F.lit(1)).alias("n_rows"))
+        .groupBy(*GROUP_KEYS, "template_key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )

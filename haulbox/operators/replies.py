@@ -61,12 +61,12 @@ def contact_block(load_id, shipper_emails, shipper_phones, consignee_emails, con
     return F.when(has_details, details).otherwise(nothing)
 
 
-def has_details(df: DataFrame) -> F.Column:
+def has_details() -> F.Column:
     return (F.size("shipper_emails") + F.size("shipper_phones") + F.size("consignee_emails") + F.size("consignee_phones")) > 0
 
 
 def with_blocks(contacts_per_pair: DataFrame) -> DataFrame:
-    return contacts_per_pair.withColumn("has_details", has_details(contacts_per_pair)).withColumn(
+    return contacts_per_pair.withColumn("has_details", has_details()).withColumn(
         "block", contact_block(*[F.col(c) for c in ["load_id", *CONTACT_LISTS]])
     )
 
