@@ -120,3 +120,27 @@ def test_unknown_numbers_and_summary(spark, folder):
 def test_drafted_mail_is_marked_read(spark, folder):
     snapshot = {r.message_id: r.unread for r in inbound.mark_processed_read(spark, folder).collect()}
     assert snapshot == {1: False, 2: False, 3: False, 4: False, 5: False, 6: True}
+
+
+def test_replies_do_not_depend_on_the_split(spark, data_root, tmp_path):
+    """Replies over two halves of the export (copies of a message may land in both), combined,
+    equal the replies over the whole."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from haulbox.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.001")
+    messages = read_table(spark, tables, "messages")
+    split = str(tmp_path / "split")
+    messages.withColumn("_half", F.pmod(F.monotonically_increasing_id(), F.lit(2))).write.partitionBy(
+        "_half"
+    ).parquet(split)
+    rules = read_table(spark, tables, "folder_rules")
+    words = read_table(spark, tables, "panel_words")
+    halves = [spark.read.parquet(f"{split}/_half={k}") for k in (0, 1)]
+    parts = [inbound.Inbound(h, rules, words).replies for h in halves]
+    combined = sorted(set(map(repr, parts[0].collect())) | set(map(repr, parts[1].collect())))
+    whole = sorted(map(repr, inbound.Inbound(messages, rules, words).replies.collect()))
+    assert combined == whole
