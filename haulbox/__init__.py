@@ -6,4 +6,4 @@ consignee contacts, and applies mark-read and purge rules to mailbox
 snapshots.  Every job is a Spark plan over tables; nothing sends mail.
 """
 
-__all__ = ["functions", "operators", "plans", "sources", "streaming"]
+__all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]
