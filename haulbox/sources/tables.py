@@ -58,7 +58,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one export folder."""
+    """Lazy accessor for the tables of one export folder.
+
+    Each table's files are listed once per accessor; later uses of the same
+    table reuse that DataFrame.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -67,7 +71,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        self.__dict__[name] = df
+        return df
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

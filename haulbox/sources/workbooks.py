@@ -16,16 +16,23 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbox.session import checkpoint_root
 
+# The parsing helpers below run in Python workers.  Shipping them by value
+# means the workers need only the standard library and pandas, not this
+# package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Columns of a load-report sheet, by their header names.
 REPORT_COLUMNS = ["load_id", "carrier_name", "dest_name", "status", "pickup_at", "delivery_due", "notes"]
 
