@@ -39,6 +39,9 @@ REPORT_COLUMNS = ["load_id", "carrier_name", "dest_name", "status", "pickup_at",
 # Report id taken from the file name: the last run of digits before ".xlsx".
 REPORT_ID_PATTERN = r"(\d+)\.xlsx$"
 
+# Day zero of spreadsheet date serial numbers.
+_SERIAL_EPOCH = "1899-12-30 00:00:00"
+
 CELL = "cell"
 STRING = "string"
 ERROR = "error"
@@ -203,6 +206,24 @@ def workbook_exceptions(cells: DataFrame) -> DataFrame:
     )
 
 
-def read_workbooks(spark: SparkSession, folder: str, columns: list[str] = REPORT_COLUMNS) -> DataFrame:
-    """Report rows of every workbook below ``folder``."""
-    return workbook_rows(scan_workbooks(spark, folder), columns)
+def serial_date_text(text: F.Column) -> F.Column:
+    """A spreadsheet date serial number (days since 1899-12-30, fraction = time of day) as
+    ``yyyy-MM-dd HH:mm:ss``; text that is not a number is kept as it is."""
+    serial = text.try_cast("double")
+    seconds = F.round(serial * F.lit(86400)).cast("bigint")
+    stamp = F.timestamp_add("SECOND", seconds, F.lit(_SERIAL_EPOCH).cast("timestamp_ntz"))
+    return F.when(serial.isNotNull(), F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")).otherwise(text)
+
+
+def read_workbooks(
+    spark: SparkSession, folder: str, columns: list[str] = REPORT_COLUMNS, date_columns: list[str] = ()
+) -> DataFrame:
+    """Report rows of every workbook below ``folder``.
+
+    Cells of ``date_columns`` written as date serial numbers are shown as
+    ``yyyy-MM-dd HH:mm:ss`` text; all other cells keep their text.
+    """
+    rows = workbook_rows(scan_workbooks(spark, folder), columns)
+    for c in date_columns:
+        rows = rows.withColumn(c, serial_date_text(F.col(c)))
+    return rows

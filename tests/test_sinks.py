@@ -151,3 +151,22 @@ def test_job_runs_write_their_outputs(spark, generated, tmp_path):
     pg = runs.run_purge(spark, generated, str(tmp_path / "purge"))
     assert (read_snapshot(spark, pg["snapshot"]).count() + spark.read.parquet(pg["purge_audit"]).count()
             == snapshot.count())
+
+
+def test_date_serials_become_text(spark):
+    import datetime as dt
+
+    from haulbox.sources.workbooks import serial_date_text
+
+    values = ["46266.5", "46266", "2026-09-01 08:00:00", None, "0.25"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r[0] for r in df.select(serial_date_text(F.col("t"))).collect()]
+    base = dt.datetime(1899, 12, 30)
+    expected = [
+        (base + dt.timedelta(days=46266.5)).strftime("%Y-%m-%d %H:%M:%S"),
+        (base + dt.timedelta(days=46266)).strftime("%Y-%m-%d %H:%M:%S"),
+        "2026-09-01 08:00:00",
+        None,
+        "1899-12-30 06:00:00",
+    ]
+    assert got == expected
