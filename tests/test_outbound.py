@@ -168,3 +168,16 @@ def test_small_slices_give_the_same_tables(spark, folder):
     a = sorted(map(tuple, o1.rollup(o1.carrier_rows).select(*cols).collect()))
     b = sorted(map(tuple, o2.rollup(o2.carrier_rows).select(*cols).collect()))
     assert a == b
+
+
+def test_unknown_template_fails_only_that_draft(spark, tmp_path):
+    folder = write_tables(
+        spark, tmp_path / "tables", report_sheets=_sheets(), report_rows=ROWS, carrier_contacts=CARRIERS,
+        dest_groups=DESTS, templates=TEMPLATES[:1], signature_files=SIGNATURES,
+    )
+    drafts = _by_key(outbound.carrier_drafts(spark, folder))
+    exceptions = {k: r["reason"] for k, r in _by_key(outbound.outbound_exceptions(spark, folder)).items()}
+    assert set(drafts) == {(2, 3, "Acme"), (3, 3, "Acme"), (4, 0, "Acme")}
+    assert exceptions[(1, 0, "Acme")] == "no_template" and exceptions[(2, 0, "Gamma")] == "no_template"
+    groups = _by_key(outbound.carrier_groups(spark, folder))
+    assert set(drafts) | set(exceptions) == set(groups) and not set(drafts) & set(exceptions)
