@@ -129,12 +129,10 @@ def carrier_group_rollup(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
     if "email_group" not in rows.columns:
         rows = rows.withColumn("email_group", F.lit(None).cast("string"))
     carry = [c for c in ("template_key", "mailbox", "run_at", "to_list") if c in rows.columns]
-    cells = F.array(*_escaped_cells(rows))
-    tr = F.concat(
-        F.lit("<tr>"),
-        F.array_join(F.transform(cells, lambda c: F.concat(F.lit("<td>"), c, F.lit("</td>"))), ""),
-        F.lit("</tr>"),
-    )
+    escaped = _escaped_cells(rows)
+    cells = F.array(*escaped)
+    tds = [part for c in escaped for part in (F.lit("<td>"), c, F.lit("</td>"))]
+    tr = F.concat(F.lit("<tr>"), *tds, F.lit("</tr>"))
     sliced = rows.select(
         *GROUP_KEYS, *carry, "sheet_idx", "row_idx", "dest_name",
         "email_group", "load_id",
