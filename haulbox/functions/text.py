@@ -10,8 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Load numbers: maximal runs of five or more Unicode decimal digits with no
-# letter, digit or underscore directly before or after them.
-LOAD_ID_PATTERN = r"(?<![\p{L}\p{Nd}_])\p{Nd}{5,}(?![\p{L}\p{Nd}_])"
+# letter, digit or underscore directly before or after them.  The run is
+# matched possessively: a run followed by a letter fails at once instead of
+# retrying every shorter run.
+LOAD_ID_PATTERN = r"(?<![\p{L}\p{Nd}_])\p{Nd}{5,}+(?![\p{L}\p{Nd}_])"
 
 # E-mail addresses, with ASCII character classes.
 EMAIL_PATTERN = r"[\w.%+-]+@[a-zA-Z\d.-]+\.[a-zA-Z]{2,}"
