@@ -52,9 +52,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one exported table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+# Tables without array columns may also arrive as CSV exports with a header row.
+CSV_TABLES = {"report_sheets", "report_rows", "carrier_contacts", "dest_groups", "templates", "signature_files",
+              "folder_rules", "panel_words"}
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Scan one exported table with its declared schema.
+
+    ``fmt`` is ``parquet`` (``NAME.parquet``, a file or a folder) or ``csv``
+    (``NAME.csv``: header row, UTF-8, quoted multi-line cells, timestamps as
+    ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``; empty cells are NULL).  No inference
+    pass runs in either case.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "parquet":
+        return reader.parquet(table_path(tables_dir, name))
+    if fmt == "csv":
+        if name not in CSV_TABLES:
+            raise ValueError(f"{name} has array columns and cannot be read from CSV")
+        return (
+            reader.option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .csv(f"{tables_dir.rstrip('/')}/{name}.csv")
+        )
+    raise ValueError(f"unknown table format {fmt!r}")
 
 
 class Tables:
@@ -64,14 +90,15 @@ class Tables:
     table reuse that DataFrame.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, formats: dict[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.formats = formats or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        df = read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name, self.formats.get(name, "parquet"))
         self.__dict__[name] = df
         return df
 

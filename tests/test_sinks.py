@@ -170,3 +170,16 @@ def test_date_serials_become_text(spark):
         "1899-12-30 06:00:00",
     ]
     assert got == expected
+
+
+def test_csv_exports_read_like_parquet(spark, generated, tmp_path):
+    """Report tables exported as CSV (quotes, multi-line notes, NULLs) read back to the same rows."""
+    folder = str(tmp_path / "csv")
+    for name in ("report_sheets", "report_rows"):
+        df = read_table(spark, generated, name)
+        df.coalesce(1).write.option("header", "true").option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        ).csv(f"{folder}/{name}.csv")
+        back = read_table(spark, folder, name, fmt="csv")
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
