@@ -4,9 +4,11 @@ Plan shape: the sheet routing and both directories are joined to the report
 rows without hints, so the planner broadcasts them while their measured size
 is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
 again with run-time sizes) and shuffles both sides beyond it.  Rows without a
-usable contact are dropped before the only wide step, the carrier-group
-rollup.  Templates and signatures, fixed-size configuration, are broadcast
-onto the rolled-up groups.
+usable contact are dropped before the main wide step, the two-level
+carrier-group rollup.  Templates and signatures, fixed-size configuration,
+are broadcast onto the rolled-up groups.  Draft numbers come from the group
+keys alone (a window per report over keys only), so a report's rendered
+drafts never pass through one task.
 """
 
 from __future__ import annotations
@@ -22,9 +24,6 @@ from haulbox.operators import signatures as S
 from haulbox.session import new_work_dir
 from haulbox.sources.tables import Tables
 
-REQUEST = "request"
-
-
 class Outbound:
     """Plans of the outbound job over one export folder."""
 
