@@ -22,7 +22,9 @@ def generated(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_outbox_rerun_adds_nothing(spark, generated, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outbox_rerun_adds_nothing(spark, data_root, folder, tmp_path):
+    generated = os.path.join(data_root, folder)
     path = str(tmp_path / "outbox")
     outbox.store_drafts(spark, generated, path)
     first = spark.read.parquet(path).count()

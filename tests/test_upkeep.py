@@ -130,9 +130,9 @@ def test_run_writes_snapshot_audit_and_exceptions(spark, folder, tmp_path):
     assert reasons == {"missing_folder", "invalid_rule"}
 
 
-@pytest.fixture(scope="module")
-def generated(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def generated(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 def test_mark_read_is_idempotent(spark, generated, tmp_path):
