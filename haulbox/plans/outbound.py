@@ -300,6 +300,29 @@ def draft_load_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outbound(spark, tables_dir).draft_groups.select(*R.GROUP_KEYS, "load_ids", "n_rows")
 
 
+def unrequested_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of used sheets that no status request lists, with the reason.
+
+    ``no_carrier`` (the row names no carrier), ``no_contact`` (the carrier has
+    no usable directory entry) or ``no_template`` (the section's template is
+    missing).  Every row of a used sheet is either listed by a draft or here.
+    Row-level joins only: no aggregation, so a large report is never gathered.
+    """
+    o = _outbound(spark, tables_dir)
+    rows = o.section_rows.select("report_id", "section_idx", "row_idx", "load_id", "carrier_name", "template_key")
+    contacts = o.carriers.select("carrier_name", F.lit(True).alias("_has_contact"))
+    templates = F.broadcast(o.t.templates.select("template_key", F.lit(True).alias("_has_template")))
+    flagged = rows.join(contacts, "carrier_name", "left").join(templates, "template_key", "left")
+    reason = (
+        F.when(F.col("carrier_name").isNull(), F.lit("no_carrier"))
+        .when(F.col("_has_contact").isNull(), F.lit("no_contact"))
+        .when(F.col("_has_template").isNull(), F.lit("no_template"))
+    )
+    return flagged.select(
+        "report_id", "section_idx", "row_idx", "load_id", "carrier_name", reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
+
+
 def draft_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report and template: drafts, rows they list, groups without contact."""
     o = _outbound(spark, tables_dir)

@@ -242,3 +242,15 @@ GROUP BY g.report_id, g.template_key
 COMBINED_REPORT_SINK_SQL = with_ctes(ROUTING_CTE) + """
 SELECT report_id, section_idx, sheet_idx, row_idx, load_id, carrier_name, dest_name, status FROM srows
 """
+
+UNREQUESTED_LOADS_SQL = with_ctes(ROUTING_CTE, DIRECTORY_CTE) + """
+SELECT * FROM (
+  SELECT r.report_id, r.section_idx, r.row_idx, r.load_id, r.carrier_name,
+         CASE WHEN r.carrier_name IS NULL THEN 'no_carrier'
+              WHEN c.to_list IS NULL THEN 'no_contact'
+              WHEN t.template_key IS NULL THEN 'no_template' END AS reason
+  FROM srows r
+  LEFT JOIN carriers c ON c.carrier_name = r.carrier_name
+  LEFT JOIN templates t ON t.template_key = r.template_key
+) WHERE reason IS NOT NULL
+"""

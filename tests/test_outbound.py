@@ -181,3 +181,11 @@ def test_unknown_template_fails_only_that_draft(spark, tmp_path):
     assert exceptions[(1, 0, "Acme")] == "no_template" and exceptions[(2, 0, "Gamma")] == "no_template"
     groups = _by_key(outbound.carrier_groups(spark, folder))
     assert set(drafts) | set(exceptions) == set(groups) and not set(drafts) & set(exceptions)
+
+
+def test_every_used_row_is_requested_or_explained(spark, folder):
+    drafts = outbound.carrier_drafts(spark, folder).collect()
+    missing = {r.row_idx: r.reason for r in outbound.unrequested_loads(spark, folder).collect()}
+    assert missing == {3: "no_contact", 4: "no_carrier", 5: "no_contact", 12: "no_contact"}
+    used_rows = [r for r in ROWS if r[1] < 4]
+    assert sum(d.n_rows for d in drafts) + len(missing) == len(used_rows)
