@@ -8,6 +8,7 @@ from haulbox.plans import inbound
 
 from conftest import TS, write_tables
 
+# All rows below are made up for the test; addresses use reserved example domains.
 BOX = "dispatch@example.com"
 T0 = TS(2026, 9, 10, 8, 0, 0)
 

@@ -8,6 +8,7 @@ from haulbox.plans import outbound
 
 from conftest import TS, write_tables
 
+# All rows below are made up for the test; addresses use reserved example domains.
 RUN = TS(2026, 12, 31, 22, 30, 45)
 DESK = "desk@example.com"
 

@@ -12,6 +12,7 @@ from haulbox.plans import upkeep
 
 from conftest import TS, write_tables
 
+# All rows below are made up for the test; addresses use reserved example domains.
 BOX = "desk@example.com"
 DAY = dt.date(2026, 9, 15)
 
