@@ -147,10 +147,9 @@ def export_lag(spark: SparkSession, tables_dir: str, late_after_hours: int = 24)
     ``received_at`` would drop the late exports this report counts.
     """
     messages = Tables(spark, tables_dir).messages.select("message_id", "mailbox", "received_at", "exported_at")
-    lag = (
-        F.unix_micros(F.col("exported_at").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))
-    )
-    per_message = distinct_messages(messages).select("mailbox", (lag / 1_000_000).cast("bigint").alias("lag_seconds"))
+    # Whole seconds between two wall-clock times, with no zone involved.
+    lag = F.timestamp_diff("SECOND", F.col("received_at"), F.col("exported_at"))
+    per_message = distinct_messages(messages).select("mailbox", lag.cast("bigint").alias("lag_seconds"))
     return per_message.groupBy("mailbox").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(F.col("lag_seconds") > int(late_after_hours) * 3600).alias("n_late"),
