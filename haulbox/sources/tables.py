@@ -67,7 +67,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     """
     reader = spark.read.schema(SCHEMAS[name])
     if fmt == "parquet":
-        return reader.parquet(table_path(tables_dir, name))
+        # A table stored partitioned (snapshots by mailbox) lists its partition
+        # column last; the projection restores the declared order.
+        return reader.parquet(table_path(tables_dir, name)).select(*SCHEMAS[name].fieldNames())
     if fmt == "csv":
         if name not in CSV_TABLES:
             raise ValueError(f"{name} has array columns and cannot be read from CSV")

@@ -141,6 +141,14 @@ def test_job_runs_write_their_outputs(spark, generated, tmp_path):
     inb = runs.run_inbound(spark, generated, box, str(tmp_path / "inbound"))
     snapshot = read_snapshot(spark, inb["snapshot"])
     assert os.path.isdir(os.path.join(inb["snapshot"], "mailbox=dispatch@linehaul.example.com"))
+    # A stored snapshot is a messages table: it reads back with the declared schema.
+    from haulbox.sources.tables import SCHEMAS
+
+    as_input = spark.read.schema(SCHEMAS["messages"]).parquet(inb["snapshot"])
+    assert sorted(as_input.schema.fieldNames()) == sorted(SCHEMAS["messages"].fieldNames())
+    assert sorted(map(tuple, as_input.select("message_id", "mailbox", "unread").collect())) == sorted(
+        map(tuple, snapshot.select("message_id", "mailbox", "unread").collect())
+    )
     replies = inbound.inbound_replies(spark, generated).select("message_id")
     assert snapshot.join(replies, "message_id").where("unread").count() == 0
     assert snapshot.count() == read_table(spark, generated, "messages").select("message_id").distinct().count()
@@ -185,3 +193,15 @@ def test_csv_exports_read_like_parquet(spark, generated, tmp_path):
         ).csv(f"{folder}/{name}.csv")
         back = read_table(spark, folder, name, fmt="csv")
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_snapshot_reads_back_as_messages_table(spark, generated, tmp_path):
+    from haulbox.sinks.snapshots import write_snapshot
+    from haulbox.sources.tables import SCHEMAS
+
+    folder = str(tmp_path / "next_day")
+    snapshot = read_table(spark, generated, "messages").dropDuplicates(["message_id"])
+    write_snapshot(snapshot, f"{folder}/messages.parquet")
+    back = read_table(spark, folder, "messages")
+    assert back.schema == SCHEMAS["messages"]
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, snapshot.collect()))
