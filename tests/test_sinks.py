@@ -205,3 +205,14 @@ def test_snapshot_reads_back_as_messages_table(spark, generated, tmp_path):
     back = read_table(spark, folder, "messages")
     assert back.schema == SCHEMAS["messages"]
     assert sorted(map(repr, back.collect())) == sorted(map(repr, snapshot.collect()))
+
+
+def test_command_line_runs_a_job(spark, generated, tmp_path):
+    from haulbox.__main__ import main
+
+    paths = main(["purge", "--tables", generated, "--out", str(tmp_path / "purge")])
+    assert set(paths) == {"flagged", "snapshot", "purge_audit", "exceptions"}
+    assert all(os.path.isdir(p) for p in paths.values())
+    paths = main(["mark-read", "--tables", generated, "--out", str(tmp_path / "mark"), "--date", "2026-09-20",
+                  "--hour", "6"])
+    assert spark.read.parquet(paths["marked_counts"]).count() > 0
