@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INLINE_CID = "signature_image"
-_SRC_ATTRIBUTE = r'(?<![\w-])src="[^"]*"'
+# A double-quoted src attribute; group 1 keeps the name, the equals sign and
+# any white space around it, so only the value changes.
+_SRC_ATTRIBUTE = r'((?<![\w-])src\s*=\s*")[^"]*"'
 
 
 def signature_join(sending_mailboxes: DataFrame, signature_files: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def signature_inline_image(signatures: DataFrame) -> DataFrame:
     html = F.coalesce(F.col("signature_html"), F.lit(""))
     return signatures.select(
         "mailbox",
-        F.when(has_image, F.regexp_replace(html, _SRC_ATTRIBUTE, f'src="cid:{INLINE_CID}"'))
+        F.when(has_image, F.regexp_replace(html, _SRC_ATTRIBUTE, f'$1cid:{INLINE_CID}"'))
         .otherwise(html)
         .alias("html"),
         F.when(has_image, F.col("image_path")).alias("attachment_path"),

@@ -97,7 +97,7 @@ signature AS (
 inline_signature AS (
   SELECT mailbox,
          CASE WHEN image_path IS NOT NULL
-              THEN regexp_replace(coalesce(signature_html, ''), '(^|[^\w-])src="[^"]*"', '\1src="cid:signature_image"', 'g')
+              THEN regexp_replace(coalesce(signature_html, ''), '(^|[^\w-])(src\s*=\s*")[^"]*"', '\1\2cid:signature_image"', 'g')
               ELSE coalesce(signature_html, '') END AS html,
          CASE WHEN image_path IS NOT NULL THEN image_path END AS attachment_path,
          CASE WHEN image_path IS NOT NULL THEN 'signature_image' END AS attachment_cid

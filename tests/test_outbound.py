@@ -55,7 +55,7 @@ TEMPLATES = [
 ]
 SIGNATURES = [
     (DESK, "b.htm", "<p>B</p>"),
-    (DESK, "a.htm", '<p>A</p><img width="5" src="a_files/logo.png"><img src="old.png">'),
+    (DESK, "a.htm", '<p>A</p><img width="5" src="a_files/logo.png"><img src = "old.png" data-src="x.png">'),
     (DESK, "a_files/logo.png", None),
     (DESK, "a_files/filelist.xml", "<xml/>"),
     (DESK, "a_files/photo.jpg", None),
@@ -142,7 +142,9 @@ def test_signature_choice(spark, folder):
     sig = outbound.signature_join(spark, folder).first()
     assert (sig["signature_file"], sig["image_path"]) == ("a.htm", "a_files/logo.png")
     inline = outbound.signature_inline_image(spark, folder).first()
-    assert inline["html"] == '<p>A</p><img width="5" src="cid:signature_image"><img src="cid:signature_image">'
+    assert inline["html"] == (
+        '<p>A</p><img width="5" src="cid:signature_image"><img src = "cid:signature_image" data-src="x.png">'
+    )
     assert inline["attachment_cid"] == "signature_image"
 
 
