@@ -159,3 +159,17 @@ def test_purge_conserves_messages(spark, generated):
     assert survivors.join(audit, "message_id").count() == 0
     counts = upkeep.purged_counts(spark, generated).agg(F.sum("n_purged")).first()[0]
     assert counts == audit.count()
+
+
+def test_purge_again_removes_nothing(spark, generated, tmp_path):
+    from haulbox.sinks.snapshots import write_snapshot
+    from haulbox.sources.tables import read_table
+
+    survivors = upkeep.purge_folders(spark, generated).select("message_id")
+    full = read_table(spark, generated, "messages").dropDuplicates(["message_id"])
+    next_day = str(tmp_path / "next")
+    write_snapshot(full.join(survivors, "message_id", "left_semi"), f"{next_day}/messages.parquet")
+    read_table(spark, generated, "folder_rules").write.parquet(f"{next_day}/folder_rules.parquet")
+    again = upkeep.purge_folders(spark, next_day)
+    assert upkeep.purge_audit(spark, next_day).count() == 0
+    assert again.count() == survivors.count()
