@@ -20,3 +20,57 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key with more rows than this on the large side of a salted join is spread
+# over SALT_BUCKETS tasks.  At most MAX_HOT_KEYS keys (the hottest) are
+# salted, which bounds the broadcast list; all other keys join unsalted, so
+# every key is joined exactly either way.
+HOT_KEY_ROWS = 50_000
+SALT_BUCKETS = 32
+MAX_HOT_KEYS = 10_000
+
+
+def salted_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    spread_by: str,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    buckets: int = SALT_BUCKETS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Left join ``big`` to ``small`` on ``key``, splitting hot keys over several tasks.
+
+    Rows of ``big`` are counted per key first (a map-side combined count).
+    Keys above ``hot_key_rows`` get a salt from ``spread_by`` on the ``big``
+    side, and their ``small`` rows are repeated once per salt value.  Other
+    keys join as usual.  ``small`` must hold at most a few rows per key.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = F.broadcast(
+        counts.where(F.col("_rows") > int(hot_key_rows))
+        .orderBy(F.col("_rows").desc())
+        .limit(int(max_hot_keys))
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    salted_big = (
+        big.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(int(buckets)))).otherwise(F.lit(0)),
+        )
+        .drop("_hot")
+    )
+    salted_small = (
+        small.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(int(buckets) - 1)).cast("array<bigint>"))
+                .otherwise(F.array(F.lit(0).cast("bigint")))
+            ),
+        )
+        .drop("_hot")
+    )
+    return salted_big.join(salted_small, [key, "_salt"], "left").drop("_salt")

@@ -42,10 +42,14 @@ def cutoff_filter(messages: DataFrame, cutoff: F.Column) -> DataFrame:
     return messages.where(F.col("received_at") < cutoff)
 
 
+def scoped_unread_rows(messages: DataFrame, folder_rules: DataFrame, job: str) -> DataFrame:
+    """Unread rows directly in a configured Inbox child of ``job``; repeated exports not yet removed."""
+    return FR.in_named_folders(unread_filter(messages), folder_rules, job).drop("folder_name")
+
+
 def in_scope_unread(messages: DataFrame, folder_rules: DataFrame, job: str) -> DataFrame:
     """Distinct unread messages directly in a configured Inbox child of ``job``."""
-    named = FR.in_named_folders(unread_filter(messages), folder_rules, job)
-    return distinct_messages(named.drop("folder_name"))
+    return distinct_messages(scoped_unread_rows(messages, folder_rules, job))
 
 
 def mark_read_flags(snapshot: DataFrame, folder_rules: DataFrame, cutoff: F.Column) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbox.functions.joins import salted_left_join
 from haulbox.functions.text import ascii_lower, empty_strings, extract_load_ids, list_literal
 
 CONTACT_LISTS = ["shipper_emails", "shipper_phones", "consignee_emails", "consignee_phones"]
@@ -34,10 +35,10 @@ def flag_known(pairs: DataFrame, known: DataFrame) -> DataFrame:
 def load_contact_join(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Pairs with the four contact lists of their load; unknown loads get empty lists.
 
-    Adds ``known``.  Skewed load numbers (a postal code named in many
-    messages) are split by adaptive skew-join handling.
+    Adds ``known``.  A load number named by very many messages (a postal
+    code) is salted, so its pairs are joined by many tasks.
     """
-    joined = pairs.join(contacts.withColumn("_known", F.lit(True)), "load_id", "left")
+    joined = salted_left_join(pairs, contacts.withColumn("_known", F.lit(True)), "load_id", "message_id")
     return joined.select(
         *[c for c in pairs.columns],
         F.col("_known").isNotNull().alias("known"),
@@ -45,6 +46,11 @@ def load_contact_join(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
+def no_details_block(load_id) -> F.Column:
+    """The one-line block of a load number with no contact details (or no page)."""
+    return F.concat(F.lit("<pre> "), load_id, F.lit(": no details found <br></pre>"))
+
+
 def contact_block(load_id, shipper_emails, shipper_phones, consignee_emails, consignee_phones) -> F.Column:
     """The reply text block of one load number."""
     lists = [shipper_emails, shipper_phones, consignee_emails, consignee_phones]
@@ -57,17 +63,35 @@ def contact_block(load_id, shipper_emails, shipper_phones, consignee_emails, con
         F.lit("\n        phones: "), list_literal(consignee_phones),
         F.lit("\n</pre>\n"),
     )
-    nothing = F.concat(F.lit("<pre> "), load_id, F.lit(": no details found <br></pre>"))
-    return F.when(has_details, details).otherwise(nothing)
+    return F.when(has_details, details).otherwise(no_details_block(load_id))
 
 
 def has_details() -> F.Column:
     return (F.size("shipper_emails") + F.size("shipper_phones") + F.size("consignee_emails") + F.size("consignee_phones")) > 0
 
 
-def with_blocks(contacts_per_pair: DataFrame) -> DataFrame:
-    return contacts_per_pair.withColumn("has_details", has_details()).withColumn(
-        "block", contact_block(*[F.col(c) for c in ["load_id", *CONTACT_LISTS]])
+def load_blocks(contacts: DataFrame) -> DataFrame:
+    """One block per known load, built once however many messages name the load."""
+    return contacts.select(
+        "load_id",
+        has_details().alias("has_details"),
+        contact_block(*[F.col(c) for c in ["load_id", *CONTACT_LISTS]]).alias("block"),
+    )
+
+
+def pair_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pairs with their load's block; a load without a page gets the one-line block.
+
+    Adds ``known``, ``has_details`` and ``block``.  Only the finished block
+    travels through the join.  A load number named by very many messages (a
+    postal code) is salted, so its pairs are joined by many tasks.
+    """
+    joined = salted_left_join(pairs, blocks.withColumn("_known", F.lit(True)), "load_id", "message_id")
+    return joined.select(
+        *pairs.columns,
+        F.col("_known").isNotNull().alias("known"),
+        F.coalesce(F.col("has_details"), F.lit(False)).alias("has_details"),
+        F.coalesce(F.col("block"), no_details_block(F.col("load_id"))).alias("block"),
     )
 
 

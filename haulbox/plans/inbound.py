@@ -20,6 +20,7 @@ from haulbox.operators import folders as FR
 from haulbox.operators import mailbox as M
 from haulbox.operators import panels as P
 from haulbox.operators import replies as RP
+from haulbox.session import checkpoint_root
 from haulbox.sources.tables import Tables, distinct_messages
 
 MESSAGE_COLUMNS = [
@@ -59,7 +60,22 @@ class Inbound:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return RP.message_load_pairs(self.in_scope)
+        """Distinct (message, load number) pairs, checkpointed once.
+
+        Repeated exports of a message are identical, so the pairs are taken
+        from the in-scope rows before deduplication and made distinct
+        themselves: a narrow hash aggregate instead of a sort over subjects
+        and bodies.  The checkpoint (in the shared checkpoint folder) lets
+        the hot-key count and the contact join read them without running the
+        text extraction twice.
+        """
+        rows = M.scoped_unread_rows(
+            self.messages.select("message_id", "mailbox", "folder_path", "unread", "subject", "body"),
+            self.folder_rules,
+            FR.INBOUND,
+        )
+        checkpoint_root(self.messages.sparkSession)
+        return RP.message_load_pairs(rows).distinct().checkpoint(eager=True)
 
     @cached_property
     def contacts(self) -> DataFrame:
@@ -83,7 +99,7 @@ class Inbound:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return RP.with_blocks(self.pair_contacts)
+        return RP.pair_blocks(self.pairs, RP.load_blocks(self.contacts))
 
     @cached_property
     def with_bodies(self) -> DataFrame:
@@ -139,15 +155,20 @@ def inbound_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inbound_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mailbox: in-scope messages, those naming a load, pairs, unknown pairs."""
     i = _inbound(spark, tables_dir)
-    per_message = RP.with_load_ids(i.in_scope).groupBy("mailbox").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(F.size("load_ids") > 0).alias("n_with_loads"),
+    scoped = M.scoped_unread_rows(
+        i.messages.select("message_id", "mailbox", "folder_path", "unread"), i.folder_rules, FR.INBOUND
+    )
+    per_message = scoped.select("message_id", "mailbox").distinct().groupBy("mailbox").agg(
+        F.count(F.lit(1)).alias("n_messages")
     )
     per_pair = i.flagged_pairs.groupBy("mailbox").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.count_if(~F.col("known")).alias("n_unknown")
+        F.count_distinct("message_id").alias("n_with_loads"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(~F.col("known")).alias("n_unknown"),
     )
     return per_message.join(per_pair, "mailbox", "left").select(
-        "mailbox", "n_messages", "n_with_loads",
+        "mailbox", "n_messages",
+        F.coalesce(F.col("n_with_loads"), F.lit(0)).alias("n_with_loads"),
         F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"),
         F.coalesce(F.col("n_unknown"), F.lit(0)).alias("n_unknown"),
     )

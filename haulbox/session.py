@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join partition counts as skewed from 64 MB (and 5 times the median),
+    # so a load number named in a large share of mail is split early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.session.timeZone": "UTC",
     # Partition folder names (mailboxes, report ids) are read back as text.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",

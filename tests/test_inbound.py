@@ -145,3 +145,19 @@ def test_replies_do_not_depend_on_the_split(spark, data_root, tmp_path):
     combined = sorted(set(map(repr, parts[0].collect())) | set(map(repr, parts[1].collect())))
     whole = sorted(map(repr, inbound.Inbound(messages, rules, words).replies.collect()))
     assert combined == whole
+
+
+def test_salted_join_equals_plain_join(spark):
+    """Every key salted (threshold 0) or none: the same rows as a plain left join."""
+    from haulbox.functions.joins import salted_left_join
+
+    big = spark.createDataFrame(
+        [(i, f"k{i % 3}" if i % 7 else None) for i in range(300)] + [(1000 + i, "hot") for i in range(500)],
+        "id long, key string",
+    )
+    small = spark.createDataFrame([("k0", "a"), ("k1", "b"), ("hot", "h"), ("unused", "u")], "key string, v string")
+    plain = sorted(map(tuple, big.join(small, "key", "left").select("id", "key", "v").collect()))
+    for threshold in (0, 100, 10_000):
+        salted = salted_left_join(big, small, "key", "id", hot_key_rows=threshold, buckets=7)
+        assert sorted(map(tuple, salted.select("id", "key", "v").collect())) == plain
+        assert salted.count() == big.count()
