@@ -48,9 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     replaced by a fresh temporary one.  On a cluster it must be set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="haulbox-ckpt-")
         sc.setCheckpointDir(folder)
