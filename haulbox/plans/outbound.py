@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbox.functions.text import strip_ws
 from haulbox.operators import directories as D
 from haulbox.operators import reports as R
 from haulbox.operators import signatures as S
@@ -300,6 +301,27 @@ def draft_load_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outbound(spark, tables_dir).draft_groups.select(*R.GROUP_KEYS, "load_ids", "n_rows")
 
 
+def draft_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address of each draft's To and CC cells, split on ';' and stripped.
+
+    A directory cell may hold several addresses; this lists them one per row
+    (``position`` is the 0-based place in the cell) so that they can be
+    checked.  Entries that are empty after stripping are left out.
+    """
+    drafts = _outbound(spark, tables_dir).drafts.select(*R.GROUP_KEYS, "to_list", "cc_list")
+
+    def split(field: str, column: str) -> DataFrame:
+        return drafts.select(
+            *R.GROUP_KEYS,
+            F.lit(field).alias("field"),
+            F.posexplode(F.split(F.col(column), ";")).alias("position", "raw"),
+        ).select(*R.GROUP_KEYS, "field", F.col("position").cast("int").alias("position"),
+                 strip_ws(F.col("raw")).alias("address"))
+
+    both = split("to", "to_list").unionByName(split("cc", "cc_list"))
+    return both.where(F.col("address") != "")
+
+
 def unrequested_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of used sheets that no status request lists, with the reason.
 

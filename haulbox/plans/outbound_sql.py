@@ -254,3 +254,18 @@ SELECT * FROM (
   LEFT JOIN templates t ON t.template_key = r.template_key
 ) WHERE reason IS NOT NULL
 """
+
+DRAFT_RECIPIENTS_SQL = with_ctes(*_DRAFTS) + f"""
+, cells AS (
+  SELECT report_id, section_idx, carrier_name, 'to' AS field, string_split(to_list, ';') AS parts FROM rendered
+  UNION ALL
+  SELECT report_id, section_idx, carrier_name, 'cc' AS field, string_split(cc_list, ';') AS parts FROM rendered
+),
+cell_entries AS (
+  SELECT report_id, section_idx, carrier_name, field,
+         CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS position, unnest(parts) AS raw
+  FROM cells
+)
+SELECT report_id, section_idx, carrier_name, field, position, {strip_sql('raw')} AS address
+FROM cell_entries WHERE {strip_sql('raw')} <> ''
+"""
