@@ -216,3 +216,10 @@ def test_command_line_runs_a_job(spark, generated, tmp_path):
     paths = main(["mark-read", "--tables", generated, "--out", str(tmp_path / "mark"), "--date", "2026-09-20",
                   "--hour", "6"])
     assert spark.read.parquet(paths["marked_counts"]).count() > 0
+
+
+def test_table_formats_are_checked(spark, generated):
+    with pytest.raises(ValueError):
+        read_table(spark, generated, "messages", fmt="csv")      # array columns have no CSV form
+    with pytest.raises(ValueError):
+        read_table(spark, generated, "report_rows", fmt="xml")
