@@ -29,7 +29,8 @@ def message_load_pairs(in_scope: DataFrame) -> DataFrame:
 def flag_known(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``known``: whether the load system has a page for the load."""
     k = known.select("load_id", F.lit(True).alias("_known"))
-    return pairs.join(k, "load_id", "left").withColumn("known", F.col("_known").isNotNull()).drop("_known")
+    joined = salted_left_join(pairs, k, "load_id", "message_id")
+    return joined.withColumn("known", F.col("_known").isNotNull()).drop("_known")
 
 
 def load_contact_join(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
