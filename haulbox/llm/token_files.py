@@ -29,10 +29,13 @@ ROW_INDEX_STRIDE = 1_000
 
 # Encoded words kept by a worker process; about 100 MB at most.
 CACHED_WORDS = 400_000
-# Python splits at these control characters, the tokenizer doesn't.
-_OTHER_SPACE = re.compile("[\x1c-\x1f]")
-# Letters whose lower case depends on their place, or is more than one character.
-_OTHER_CASE = re.compile("[\u0130\u03a3]")
+# Python splits at the first of these characters and the tokenizer doesn't; the
+# letters have a lower case that depends on their place or is more than one character.
+_UNUSUAL = re.compile("[\x1c-\x1f\u0130\u03a3]")
+# Signs that form a piece of their own after a letter or digit.
+_SIGNS = ".,!?;:#$%&*()"
+# Letters in lower case that Unicode normalization leaves alone: such a word is one piece.
+_PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 _workers: dict[str, Callable[[str], bytes]] = {}
 
 
@@ -44,38 +47,44 @@ def word_encoder(tokenizer_file: str, cached_words: int = CACHED_WORDS) -> Calla
     encoded once and then looked up.
     """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
     model = tokenizer.model
+    # Words of late, and those of before: what is still in use moves on when the first are too many.
     known: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}i", *ids)
 
     def encoded(word: str) -> bytes:
-        core = word.rstrip(".,")
-        if core.isascii() and core.isalpha():
-            ids = known.get(core) if core != word else None
-            if ids is None:
-                ids = packed([t.id for t in model.tokenize(core.lower())])
-            if core != word:
-                ids += packed(tokenizer.encode(word[len(core) :], add_special_tokens=False).ids)
-            return ids
+        core = word.rstrip(_SIGNS)
+        if core != word and core[-1:].isalnum():
+            return ids_of(core) + ids_of(word[len(core) :])
+        if _PLAIN.fullmatch(word):
+            if not word.isascii():
+                [(word, _)] = to_bytes.pre_tokenize_str(word)
+            return packed([t.id for t in model.tokenize(word)])
         return packed(tokenizer.encode(word, add_special_tokens=False).ids)
 
+    def ids_of(word: str) -> bytes:
+        ids = known.get(word)
+        if ids is None:
+            ids = known[word] = older.get(word) or encoded(word)
+        return ids
+
     def encode(text: str) -> bytes:
-        if _OTHER_SPACE.search(text):
+        nonlocal known, older
+        if _UNUSUAL.search(text):
             return packed(tokenizer.encode(text, add_special_tokens=False).ids)
-        words = (text if _OTHER_CASE.search(text) else text.lower()).split()
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > cached_words:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = encoded(word)
-            return b"".join(map(known.__getitem__, words))
+        words = text.lower().split()
+        if len(known) > cached_words // 2:
+            known, older = {}, known
+        for word in set(words).difference(known):
+            ids_of(word)
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 
