@@ -9,7 +9,7 @@ documents, and of which at least half the tokens are fixed, is dropped from
 all of them.
 
 Tokens with a digit are variable from the start.  Blank lines stay.  A null or
-empty text stays as it is.  Repeated rows of a document count once.
+empty text stays as it is.  A document that is listed twice counts twice.
 """
 
 from __future__ import annotations
@@ -35,19 +35,17 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, leading_tokens: i
     ``line_key`` is the hash of the line, see ``line_key``.
     """
     checkpoint_root(docs.sparkSession)
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(r"\S"))
-    lines = lines.select("doc_id", line_key(F.col("line")).alias("line_key"), _tokens(F.col("line")).alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens))
-    lines = lines.select("doc_id", "line_key", leaf.alias("leaf"), "tokens")
-
+    leaf = lambda tokens: F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens))
+    lines = docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(r"\S"))
+    lines = lines.select("line", leaf(_tokens(F.col("line"))).alias("leaf"))
+    crowded = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("leaf").checkpoint()
     # From here on a line counts once, however many documents hold it.
-    crowded = lines.select("leaf", "doc_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
     distinct = (
-        lines.join(crowded.select("leaf"), "leaf", "left_semi")
-        .groupBy("leaf", "line_key", "doc_id")
-        .agg(F.first("tokens").alias("tokens"))
-        .groupBy("leaf", "line_key")
-        .agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("n"))
+        lines.join(crowded, "leaf", "left_semi")
+        .groupBy("line")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(line_key(F.col("line")).alias("line_key"), "n", _tokens(F.col("line")).alias("tokens"))
+        .withColumn("leaf", leaf(F.col("tokens")))
         .checkpoint()
     )
     placed = distinct.select("leaf", "line_key", "n", F.posexplode("tokens").alias("place", "token"))
