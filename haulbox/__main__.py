@@ -59,13 +59,12 @@ def main(argv: list[str] | None = None) -> dict:
     elif args.job == "upkeep":
         paths = upkeep.run_mailbox_upkeep(spark, args.tables, args.out, args.date, args.hour)
     else:
-        from haulbox.operators import panels as P
         from haulbox.sources.tables import read_table
         from haulbox.streaming.replies import start_reply_stream
 
-        contacts = P.contacts_by_role(read_table(spark, args.tables, "panel_words"))
+        panel_words = read_table(spark, args.tables, "panel_words")
         query = start_reply_stream(
-            spark, args.source, read_table(spark, args.tables, "folder_rules"), contacts,
+            spark, args.source, read_table(spark, args.tables, "folder_rules"), panel_words,
             args.outbox, args.checkpoint,
         )
         query.awaitTermination()

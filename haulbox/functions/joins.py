@@ -1,76 +1,34 @@
-"""Join helper that keeps an explicit broadcast behind a size check."""
+"""Join helper that splits hot keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only up to this many rows.  Larger sides are left to the
-# planner, which shuffles both sides on the join key and lets adaptive
-# execution split skewed partitions.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A key is hot when it has more than one in this many of all rows.  At most so
+# many keys can be hot, whatever the size of the data.
+HOT_SHARE = 1_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Use it on materialized
-    data (a checkpoint or a stored table), where counting does not run the
-    producing plan again.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# A key with more rows than this on the large side of a salted join is spread
-# over SALT_BUCKETS tasks.  At most MAX_HOT_KEYS keys (the hottest) are
-# salted, which bounds the broadcast list; all other keys join unsalted, so
-# every key is joined exactly either way.
-HOT_KEY_ROWS = 50_000
-SALT_BUCKETS = 32
-MAX_HOT_KEYS = 10_000
-
-
-def salted_left_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    spread_by: str,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    buckets: int = SALT_BUCKETS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
+def salted_left_join(big: DataFrame, small: DataFrame, key: str, spread_by: str, hot_share: int = HOT_SHARE) -> DataFrame:
     """Left join ``big`` to ``small`` on ``key``, splitting hot keys over several tasks.
 
-    Rows of ``big`` are counted per key first (a map-side combined count).
-    Keys above ``hot_key_rows`` get a salt from ``spread_by`` on the ``big``
-    side, and their ``small`` rows are repeated once per salt value.  Other
-    keys join as usual.  ``small`` must hold at most a few rows per key.
+    Rows of ``big`` are counted per key first (a map-side combined count).  A
+    hot key gets as many salts as its rows hold shares of ``1 / hot_share`` of
+    all rows, so no salt has more than one share.  Its ``small`` rows are
+    repeated once per salt.  Other keys join as usual.  ``small`` must hold at
+    most a few rows per key.
     """
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    shares = F.col("_rows") * hot_share / big.agg(F.count(F.lit(1))).scalar()
     hot = F.broadcast(
-        counts.where(F.col("_rows") > int(hot_key_rows))
-        .orderBy(F.col("_rows").desc())
-        .limit(int(max_hot_keys))
-        .select(key, F.lit(True).alias("_hot"))
+        counts.withColumn("_salts", F.ceil(shares).cast("int")).where(F.col("_salts") > 1).select(key, "_salts")
     )
+    salts = F.coalesce("_salts", F.lit(1))
     salted_big = (
-        big.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(int(buckets)))).otherwise(F.lit(0)),
-        )
-        .drop("_hot")
+        big.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int")).drop("_salts")
     )
     salted_small = (
-        small.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(int(buckets) - 1)).cast("array<bigint>"))
-                .otherwise(F.array(F.lit(0).cast("bigint")))
-            ),
-        )
-        .drop("_hot")
+        small.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     )
     return salted_big.join(salted_small, [key, "_salt"], "left").drop("_salt")

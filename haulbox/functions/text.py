@@ -76,10 +76,15 @@ def html_escape(col: Column) -> Column:
     return F.replace(out, F.lit(">"), F.lit("&gt;"))
 
 
+def wall_clock(col: Column, length: int = 19) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``, cut to ``length``; never moved to the session's zone."""
+    return F.substring(col.cast("string"), 1, length)
+
+
 def cell_text(col: Column, data_type: str) -> Column:
     """A report cell as display text: timestamps to the second, NULL as ''."""
     if data_type.startswith("timestamp"):
-        text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        text = wall_clock(col)
     else:
         text = col.cast("string")
     return F.coalesce(text, F.lit(""))

@@ -57,12 +57,12 @@ def contact_block(load_id, shipper_emails, shipper_phones, consignee_emails, con
     lists = [shipper_emails, shipper_phones, consignee_emails, consignee_phones]
     has_details = sum((F.size(x) for x in lists[1:]), F.size(lists[0])) > 0
     details = F.concat(
-        F.lit("<pre>\nNumber: "), load_id,
-        F.lit("\n\n    Shipper details:\n        emails: "), list_literal(shipper_emails),
-        F.lit("\n        phones: "), list_literal(shipper_phones),
-        F.lit("\n\n    Consignee details:\n        emails: "), list_literal(consignee_emails),
-        F.lit("\n        phones: "), list_literal(consignee_phones),
-        F.lit("\n</pre>\n"),
+        F.lit("<pre>Number: "), load_id,
+        F.lit("\nPickup (shipper)\n- emails: "), list_literal(shipper_emails),
+        F.lit("\n- phones: "), list_literal(shipper_phones),
+        F.lit("\nDelivery (consignee)\n- emails: "), list_literal(consignee_emails),
+        F.lit("\n- phones: "), list_literal(consignee_phones),
+        F.lit("</pre>"),
     )
     return F.when(has_details, details).otherwise(no_details_block(load_id))
 
@@ -140,4 +140,5 @@ def reply_all(messages_with_bodies: DataFrame) -> DataFrame:
         F.concat(F.col("reply_body"), F.coalesce(F.col("html_body"), F.lit(""))).alias("html_body"),
         "n_loads",
         "n_unknown",
+        "received_at",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbox.functions.text import cell_text, html_escape
+from haulbox.functions.text import cell_text, html_escape, wall_clock
 
 HOT_LOADS = "hot_loads"
 OVERNIGHT_UPDATE = "overnight_update"
@@ -27,8 +27,8 @@ GROUP_KEYS = ["report_id", "section_idx", "carrier_name"]
 SLICE_ROWS = 4096
 
 TABLE_STYLE = (
-    "<style>table, th, td {border: 1px solid black; border-collapse: collapse; "
-    "padding: 5px;}</style>"
+    "<style>.loads {border-spacing: 0; font-size: 90%} .loads th {background: #e8eef4; text-align: left} "
+    ".loads th, .loads td {border-bottom: 1px solid #b8c4d0; padding: 3px 9px}</style>"
 )
 
 
@@ -172,7 +172,7 @@ def html_table(table_rows) -> "F.Column":
     """A style block and one table: header row, then the rendered body rows."""
     head = "".join(f"<th>{c}</th>" for c in TABLE_COLUMNS)
     return F.concat(
-        F.lit(f'{TABLE_STYLE}<table border="1" class="dataframe"><thead><tr>{head}</tr></thead><tbody>'),
+        F.lit(f'{TABLE_STYLE}<table class="loads"><thead><tr>{head}</tr></thead><tbody>'),
         table_rows,
         F.lit("</tbody></table>"),
     )
@@ -180,4 +180,4 @@ def html_table(table_rows) -> "F.Column":
 
 def deferred_send_time(run_at, hours: int = 3):
     """Run time plus the delivery delay, to the minute (seconds dropped)."""
-    return F.date_format(run_at + F.expr(f"INTERVAL {int(hours)} HOURS"), "yyyy-MM-dd HH:mm")
+    return wall_clock(run_at + F.expr(f"INTERVAL {int(hours)} HOURS"), len("yyyy-MM-dd HH:mm"))

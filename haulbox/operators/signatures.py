@@ -41,7 +41,7 @@ def signature_join(sending_mailboxes: DataFrame, signature_files: DataFrame) ->
         .agg(F.min("file_path").alias("image_path"))
     )
     with_image = sigs.join(images, ["mailbox", "signature_name"], "left")
-    return sending_mailboxes.join(F.broadcast(with_image), "mailbox", "left").select(
+    return sending_mailboxes.join(with_image, "mailbox", "left").select(
         "mailbox", "signature_file", "signature_html", "image_path"
     )
 

@@ -36,18 +36,11 @@ class Inbound:
         self,
         messages: DataFrame,
         folder_rules: DataFrame,
-        panel_words: DataFrame | None = None,
-        contacts: DataFrame | None = None,
+        panel_words: DataFrame,
     ):
-        """``contacts`` may be given precomputed (one row per known load, as
-        built by :func:`haulbox.operators.panels.contacts_by_role`); otherwise
-        it is derived from ``panel_words``."""
-        if panel_words is None and contacts is None:
-            raise ValueError("give panel_words or precomputed contacts")
         self.messages = messages
         self.folder_rules = folder_rules
         self.panel_words = panel_words
-        self._contacts = contacts
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Inbound":
@@ -77,17 +70,18 @@ class Inbound:
         checkpoint_root(self.messages.sparkSession)
         return RP.message_load_pairs(rows).distinct().checkpoint(eager=True)
 
+    @cached_property
+    def named_pages(self) -> DataFrame:
+        """Words of the load pages that the messages name; no other page is read further."""
+        return self.panel_words.join(self.pairs.select("load_id").distinct(), "load_id", "left_semi")
+
     @cached_property
     def contacts(self) -> DataFrame:
-        if self._contacts is not None:
-            return self._contacts
-        return P.contacts_by_role(self.panel_words)
+        return P.contacts_by_role(self.named_pages)
 
     @cached_property
     def known(self) -> DataFrame:
-        if self.panel_words is not None:
-            return P.known_loads(self.panel_words)
-        return self.contacts.select("load_id")
+        return P.known_loads(self.named_pages)
 
     @cached_property
     def flagged_pairs(self) -> DataFrame:
@@ -149,7 +143,7 @@ def reply_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inbound_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All reply drafts of the inbound job."""
-    return _inbound(spark, tables_dir).replies
+    return _inbound(spark, tables_dir).replies.drop("received_at")
 
 
 def inbound_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +177,8 @@ def unmatched_load_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mark_processed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New snapshot in which every message that got a reply draft is read."""
     i = _inbound(spark, tables_dir)
-    return mark_drafted_read(i.messages, i.replies.select("message_id")).select("message_id", "unread")
+    # Every in-scope message gets a draft, so no draft needs to be built for this.
+    return mark_drafted_read(i.messages, i.in_scope.select("message_id")).select("message_id", "unread")
 
 
 def mark_drafted_read(messages: DataFrame, drafted_ids: DataFrame) -> DataFrame:

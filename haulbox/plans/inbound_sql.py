@@ -61,11 +61,11 @@ blocks AS (
   SELECT *,
          len(shipper_emails) + len(shipper_phones) + len(consignee_emails) + len(consignee_phones) > 0 AS has_details,
          CASE WHEN len(shipper_emails) + len(shipper_phones) + len(consignee_emails) + len(consignee_phones) > 0
-              THEN '<pre>' || chr(10) || 'Number: ' || load_id || chr(10) || chr(10)
-                   || '    Shipper details:' || chr(10) || '        emails: ' || {list_literal_sql('shipper_emails')}
-                   || chr(10) || '        phones: ' || {list_literal_sql('shipper_phones')} || chr(10) || chr(10)
-                   || '    Consignee details:' || chr(10) || '        emails: ' || {list_literal_sql('consignee_emails')}
-                   || chr(10) || '        phones: ' || {list_literal_sql('consignee_phones')} || chr(10) || '</pre>' || chr(10)
+              THEN '<pre>Number: ' || load_id || chr(10)
+                   || 'Pickup (shipper)' || chr(10) || '- emails: ' || {list_literal_sql('shipper_emails')}
+                   || chr(10) || '- phones: ' || {list_literal_sql('shipper_phones')} || chr(10)
+                   || 'Delivery (consignee)' || chr(10) || '- emails: ' || {list_literal_sql('consignee_emails')}
+                   || chr(10) || '- phones: ' || {list_literal_sql('consignee_phones')} || '</pre>'
               ELSE '<pre> ' || load_id || ': no details found <br></pre>' END AS block
   FROM pair_contacts
 ),

@@ -5,8 +5,8 @@ rows without hints, so the planner broadcasts them while their measured size
 is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
 again with run-time sizes) and shuffles both sides beyond it.  Rows without a
 usable contact are dropped before the main wide step, the two-level
-carrier-group rollup.  Templates and signatures, fixed-size configuration,
-are broadcast onto the rolled-up groups.  Draft numbers come from the group
+carrier-group rollup.  Templates, fixed-size configuration, are broadcast
+onto the rolled-up groups; signatures are joined as their size allows.  Draft numbers come from the group
 keys alone (a window per report over keys only), so a report's rendered
 drafts never pass through one task.
 """
@@ -83,9 +83,13 @@ class Outbound:
 
     @cached_property
     def draft_seq(self) -> DataFrame:
-        """Draft order per report: last section first, then carrier name."""
+        """Draft order per report: last section first, then carrier name.
+
+        Only groups whose template exists become drafts and are numbered.
+        """
         order = Window.partitionBy("report_id").orderBy(F.col("section_idx").desc(), F.col("carrier_name").asc())
-        return self.groups_with_contact.select(*R.GROUP_KEYS, F.row_number().over(order).cast("int").alias("seq"))
+        drafted = self.groups_with_contact.join(self.templates.select("template_key"), "template_key", "left_semi")
+        return drafted.select(*R.GROUP_KEYS, F.row_number().over(order).cast("int").alias("seq"))
 
     @cached_property
     def templates(self) -> DataFrame:
@@ -103,8 +107,8 @@ class Outbound:
     @cached_property
     def rendered(self) -> DataFrame:
         """Draft groups with template, subject, body and send time."""
-        sig = F.broadcast(
-            self.signatures.select("mailbox", F.col("html").alias("signature_html"), "attachment_path", "attachment_cid")
+        sig = self.signatures.select(
+            "mailbox", F.col("html").alias("signature_html"), "attachment_path", "attachment_cid"
         )
         g = self.draft_groups.join(self.templates, "template_key").join(sig, "mailbox", "left")
         table = R.html_table(F.col("table_rows"))
@@ -308,18 +312,17 @@ def draft_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     (``position`` is the 0-based place in the cell) so that they can be
     checked.  Entries that are empty after stripping are left out.
     """
-    drafts = _outbound(spark, tables_dir).drafts.select(*R.GROUP_KEYS, "to_list", "cc_list")
-
-    def split(field: str, column: str) -> DataFrame:
-        return drafts.select(
-            *R.GROUP_KEYS,
-            F.lit(field).alias("field"),
-            F.posexplode(F.split(F.col(column), ";")).alias("position", "raw"),
-        ).select(*R.GROUP_KEYS, "field", F.col("position").cast("int").alias("position"),
-                 strip_ws(F.col("raw")).alias("address"))
-
-    both = split("to", "to_list").unionByName(split("cc", "cc_list"))
-    return both.where(F.col("address") != "")
+    cells = F.array(
+        F.struct(F.lit("to").alias("field"), F.col("to_list").alias("cell")),
+        F.struct(F.lit("cc").alias("field"), F.col("cc_list").alias("cell")),
+    )
+    return (
+        _outbound(spark, tables_dir)
+        .rendered.select(*R.GROUP_KEYS, F.inline(cells))
+        .select(*R.GROUP_KEYS, "field", F.posexplode(F.split("cell", ";")).alias("position", "raw"))
+        .select(*R.GROUP_KEYS, "field", "position", strip_ws(F.col("raw")).alias("address"))
+        .where(F.col("address") != "")
+    )
 
 
 def unrequested_loads(spark: SparkSession, tables_dir: str) -> DataFrame:

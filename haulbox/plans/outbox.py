@@ -13,7 +13,7 @@ def store_drafts(spark: SparkSession, tables_dir: str, outbox_path: str) -> None
     """Run the outbound and inbound jobs over one export folder and append their drafts."""
     requests = OB.request_drafts(outbound.carrier_drafts_with_attachments(spark, tables_dir))
     OB.append_drafts(spark, requests, outbox_path, OB.REQUEST)
-    replies = OB.reply_drafts(inbound.inbound_replies(spark, tables_dir))
+    replies = OB.reply_drafts(inbound.Inbound.from_tables(spark, tables_dir).replies)
     OB.append_drafts(spark, replies, outbox_path, OB.REPLY)
 
 

@@ -108,7 +108,7 @@ class Tables:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per ``message_id``; repeated export rows are identical copies.
 
-    The deduplication is a hash aggregate with a map-side partial step, so a
+    The deduplication is a sort aggregate with a map-side partial step, so a
     message exported many times collapses before the shuffle.
     """
     return messages.dropDuplicates(["message_id"])

@@ -26,6 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulbox.functions.text import wall_clock
 from haulbox.session import checkpoint_root
 
 # The parsing helpers below run in Python workers.  Shipping them by value
@@ -106,15 +107,19 @@ def _workbook_rows(path: str, content: bytes) -> Iterator[tuple]:
                         elem.clear()
         for sheet_idx, (name, part) in enumerate(sheets):
             with z.open(part) as f:
-                row_num = 0
-                for _, elem in ET.iterparse(f):
+                # References are optional: a row or cell without one follows the last.
+                row_num, col_idx = 0, -1
+                for event, elem in ET.iterparse(f, events=("start", "end")):
                     if elem.tag == f"{_MAIN}row":
-                        elem.clear()
+                        if event == "start":
+                            row_num, col_idx = int(elem.get("r", row_num + 1)), -1
+                        else:
+                            elem.clear()
                         continue
-                    if elem.tag != f"{_MAIN}c":
+                    if event == "start" or elem.tag != f"{_MAIN}c":
                         continue
-                    ref = elem.get("r", "")
-                    row_num = int(re.sub(r"^[A-Za-z]+", "", ref)) if ref else row_num
+                    ref = elem.get("r")
+                    col_idx = _column_index(ref) if ref else col_idx + 1
                     kind = elem.get("t", "n")
                     if kind == "inlineStr":
                         is_elem = elem.find(f"{_MAIN}is")
@@ -122,7 +127,7 @@ def _workbook_rows(path: str, content: bytes) -> Iterator[tuple]:
                     else:
                         v = elem.find(f"{_MAIN}v")
                         value = None if v is None or v.text is None else _unescape(v.text)
-                    yield (path, CELL, sheet_idx, name, row_num, _column_index(ref), kind, value, None)
+                    yield (path, CELL, sheet_idx, name, row_num, col_idx, kind, value, None)
     except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError) as err:
         yield (path, ERROR, None, None, None, None, None, None, f"{type(err).__name__}: {err}")
 
@@ -212,7 +217,7 @@ def serial_date_text(text: F.Column) -> F.Column:
     serial = text.try_cast("double")
     seconds = F.round(serial * F.lit(86400)).cast("bigint")
     stamp = F.timestamp_add("SECOND", seconds, F.lit(_SERIAL_EPOCH).cast("timestamp_ntz"))
-    return F.when(serial.isNotNull(), F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")).otherwise(text)
+    return F.when(serial.isNotNull(), wall_clock(stamp)).otherwise(text)
 
 
 def read_workbooks(

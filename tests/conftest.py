@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
 from haulbox.session import build_session
-from haulbox.sources.tables import SCHEMAS, table_path
 
 
 @pytest.fixture(scope="session")
@@ -27,18 +25,3 @@ def spark() -> SparkSession:
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1 (and odd), from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def write_tables(spark: SparkSession, folder, **tables) -> str:
-    """Write small tables as Parquet with their declared schemas; missing tables are empty.
-
-    Each keyword is a table name and a list of tuples in schema order.
-    """
-    folder = str(folder)
-    for name, schema in SCHEMAS.items():
-        rows = tables.get(name, [])
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
-    return folder
-
-
-TS = dt.datetime

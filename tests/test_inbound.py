@@ -6,7 +6,7 @@ import pytest
 
 from haulbox.plans import inbound
 
-from conftest import TS, write_tables
+from written_tables import TS, write_tables
 
 # All rows below are made up for the test; addresses use reserved example domains.
 BOX = "dispatch@example.com"
@@ -91,7 +91,7 @@ def test_reply_body_lists_blocks_in_load_order(spark, folder):
     assert second.lstrip("\n").startswith("<pre> 77777: no details found <br>")
     assert bodies[2].reply_body == "" and bodies[2].n_loads == 0
     # 55555 is known, but its page only has words in the carrier third: short block.
-    assert bodies[3].reply_body.startswith("<pre>\nNumber: 0012345")
+    assert bodies[3].reply_body.startswith("<pre>Number: 0012345")
     assert "<pre> 55555: no details found <br></pre>" in bodies[3].reply_body
 
 
@@ -148,7 +148,7 @@ def test_replies_do_not_depend_on_the_split(spark, data_root, tmp_path):
 
 
 def test_salted_join_equals_plain_join(spark):
-    """Every key salted (threshold 0) or none: the same rows as a plain left join."""
+    """No key salted (share 1), some or all: the same rows as a plain left join."""
     from haulbox.functions.joins import salted_left_join
 
     big = spark.createDataFrame(
@@ -157,7 +157,7 @@ def test_salted_join_equals_plain_join(spark):
     )
     small = spark.createDataFrame([("k0", "a"), ("k1", "b"), ("hot", "h"), ("unused", "u")], "key string, v string")
     plain = sorted(map(tuple, big.join(small, "key", "left").select("id", "key", "v").collect()))
-    for threshold in (0, 100, 10_000):
-        salted = salted_left_join(big, small, "key", "id", hot_key_rows=threshold, buckets=7)
+    for share in (1, 3, 10_000):
+        salted = salted_left_join(big, small, "key", "id", hot_share=share)
         assert sorted(map(tuple, salted.select("id", "key", "v").collect())) == plain
         assert salted.count() == big.count()

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulbox.plans import outbound
 
-from conftest import TS, write_tables
+from written_tables import TS, write_tables
 
 # All rows below are made up for the test; addresses use reserved example domains.
 RUN = TS(2026, 12, 31, 22, 30, 45)
@@ -192,3 +193,36 @@ def test_every_used_row_is_requested_or_explained(spark, folder):
     assert missing == {3: "no_contact", 4: "no_carrier", 5: "no_contact", 12: "no_contact"}
     used_rows = [r for r in ROWS if r[1] < 4]
     assert sum(d.n_rows for d in drafts) + len(missing) == len(used_rows)
+
+
+def test_times_are_wall_clock_in_any_session_zone(spark):
+    """02:30 on the day that clocks go forward in New York stays 02:30."""
+    from haulbox.functions.text import cell_text
+    from haulbox.operators.reports import deferred_send_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = F.lit("2026-03-07 23:30:15").cast("timestamp_ntz")
+        row = spark.range(1).select(
+            deferred_send_time(at).alias("send"), cell_text(at + F.expr("INTERVAL 3 HOURS"), "timestamp_ntz").alias("cell")
+        ).first()
+        assert tuple(row) == ("2026-03-08 02:30", "2026-03-08 02:30:15")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_drafts_are_numbered_without_gaps_when_a_template_is_missing(spark, tmp_path):
+    folder = write_tables(
+        spark, tmp_path / "tables", report_sheets=_sheets(), report_rows=ROWS, carrier_contacts=CARRIERS,
+        dest_groups=DESTS, templates=[t for t in TEMPLATES if t[0] != "hot_loads"], signature_files=SIGNATURES,
+    )
+    drafts = outbound.carrier_drafts(spark, folder).collect()
+    assert {(r.report_id, r.section_idx, r.carrier_name, r.seq) for r in drafts} == {(1, 0, "Acme", 1), (2, 0, "Gamma", 1)}
+
+
+def test_recipients_scan_the_report_rows_once(spark, folder):
+    addresses = outbound.draft_recipients(spark, folder)
+    plan = addresses._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "dest_name" in line and "load_id" in line for line in plan.splitlines()) == 1
+    assert {r.field for r in addresses.collect()} <= {"to", "cc"}

@@ -7,7 +7,7 @@ import random
 
 from haulbox.plans import upkeep
 
-from conftest import write_tables
+from written_tables import write_tables
 
 NAMES = ["Inbox", "A", "B", "a", "A/B", "Old", " ", "*"]
 

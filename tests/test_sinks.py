@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import os
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from haulbox.operators import panels as P
 from haulbox.plans import inbound, outbound, outbox
 from haulbox.sinks import outbox as OB
 from haulbox.sinks.snapshots import read_snapshot
@@ -69,12 +69,12 @@ def test_reply_stream_answers_each_message_once(spark, generated, tmp_path):
     staging = str(tmp_path / "staging")
     parts.write.partitionBy("_p").parquet(staging)
     rules = read_table(spark, generated, "folder_rules")
-    contacts = P.contacts_by_role(read_table(spark, generated, "panel_words"))
+    panel_words = read_table(spark, generated, "panel_words")
     source, box, ckpt = (str(tmp_path / n) for n in ("source", "outbox", "checkpoint"))
     for k in range(3):
         spark.read.parquet(f"{staging}/_p={k}").write.parquet(f"{source}/export_{k}")
-        start_reply_stream(spark, f"{source}/*", rules, contacts, box, ckpt, max_files_per_trigger=1).awaitTermination()
-    draft_batch(spark, spark.read.parquet(f"{source}/export_1"), rules, contacts, box)
+        start_reply_stream(spark, f"{source}/*", rules, panel_words, box, ckpt, max_files_per_trigger=1).awaitTermination()
+    draft_batch(spark, spark.read.parquet(f"{source}/export_1"), rules, panel_words, box)
     replies = spark.read.parquet(box).where(F.col("kind") == "reply")
     per_message = replies.groupBy("in_reply_to").count()
     assert per_message.where(F.col("count") != 1).count() == 0
@@ -223,3 +223,32 @@ def test_table_formats_are_checked(spark, generated):
         read_table(spark, generated, "messages", fmt="csv")      # array columns have no CSV form
     with pytest.raises(ValueError):
         read_table(spark, generated, "report_rows", fmt="xml")
+
+
+def test_cells_without_references_follow_each_other():
+    """References of rows and cells are optional in a workbook; this one, made up for the test, has few."""
+    from haulbox.sources import workbooks as W
+
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="A" r:id="x"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="x" Target="s.xml"/></Relationships>',
+        "xl/s.xml": f'<worksheet {main}><sheetData><row><c><v>1</v></c><c><v>2</v></c></row>'
+        '<row><c><v>3</v></c><c r="D2"><v>4</v></c><c><v>5</v></c></row><row r="7"><c><v>6</v></c></row></sheetData></worksheet>',
+    }
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    cells = {row[7]: (row[4], row[5]) for row in W._workbook_rows("a.xlsx", packed.getvalue())}
+    assert cells == {"1": (1, 0), "2": (1, 1), "3": (2, 0), "4": (2, 3), "5": (2, 4), "6": (7, 0)}
+
+
+def test_marking_processed_mail_read_starts_no_job_when_built(spark, generated):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build-only", "building a plan")
+    inbound.mark_processed_read(spark, generated)
+    assert list(tracker.getJobIdsForGroup("build-only")) == []
+    spark.sparkContext.setJobGroup("other", "")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulbox.plans import upkeep
 
-from conftest import TS, write_tables
+from written_tables import TS, write_tables
 
 # All rows below are made up for the test; addresses use reserved example domains.
 BOX = "desk@example.com"
