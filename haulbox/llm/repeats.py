@@ -113,12 +113,17 @@ def _compare(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
                 part = pa.concat_batches([held, part])
             after, before = _hashes(part["after"], min_words), _hashes(part["before"], min_words)
             place = part["place"].to_numpy().astype(np.int64)
+            # All matches of an entry hold its first word, so their union is one passage.
+            first, last = place.copy(), place - 1
             for apart in range(1, min(NEIGHBOURS, len(part) - 1) + 1):
                 near = np.flatnonzero((after[apart:, :SEQUENCE_WORDS] == after[:-apart, :SEQUENCE_WORDS]).all(axis=1))
                 right, left = _common(after[near + apart], after[near]), _common(before[near + apart], before[near])
                 hit = np.flatnonzero(right + left >= min_words)
                 for side in (near[hit], near[hit] + apart):
-                    yield rows(part.take(pa.array(side)), place[side] - left[hit], place[side] + right[hit] - 1, edge=False)
+                    first[side] = np.minimum(first[side], place[side] - left[hit])
+                    last[side] = np.maximum(last[side], place[side] + right[hit] - 1)
+            found = np.flatnonzero(last >= place)
+            yield rows(part.take(pa.array(found)), first[found], last[found], edge=False)
             held = part.slice(max(0, len(part) - NEIGHBOURS))
     if held is not None:
         for entries in [*outermost, held]:
@@ -137,10 +142,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     order = ["after", "before", "doc_id", "place"]
     compare = lambda batches: _compare(batches, min_words)
     entries = suffix_entries(docs, min_words)
-    found = entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint()
+    found = entries.repartitionByRange("after", "doc_id", "place").sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint()
     # Neighbours on either side of a border between partitions: a few entries from each partition.
     borders = found.where("after IS NOT NULL").select("doc_id", "place", "after", "before")
-    across = borders.coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
+    across = borders.repartition(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
     spans = found.unionAll(across).where("first_word IS NOT NULL").select("doc_id", "first_word", "last_word").distinct()
     # A document's spans are at most as many as its words.
     joined = F.aggregate(
