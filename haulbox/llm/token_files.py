@@ -27,8 +27,8 @@ FILE_SCHEMA = "doc_id bigint, shard_start bigint, n_tokens int, ids array<int>"
 BLOOM_FALSE_POSITIVES = 0.01
 ROW_INDEX_STRIDE = 1_000
 
-# Encoded words kept by a worker process; about 100 MB at most.
-CACHED_WORDS = 400_000
+# Encoded words kept by a worker process; about 150 MB at most.
+CACHED_WORDS = 1_000_000
 # Python splits at the first of these characters and the tokenizer doesn't; the
 # letters have a lower case that depends on their place or is more than one character.
 _UNUSUAL = re.compile("[\x1c-\x1f\u0130\u03a3]")
