@@ -12,6 +12,10 @@
    original, to which all others are linked.
 4. Candidates are confirmed on their whole sets, and linked documents are
    joined to components.
+5. Two members of a crowded bucket that were never compared may still be alike,
+   if no centre is like both.  Where such a bucket holds several components,
+   its documents are searched again with longer bands.  These keep only close
+   texts together, so their buckets are small and centres meet all members.
 
 A null text, or one without words, has an empty set and is linked with
 nothing; a text with fewer words than a shingle has one shingle.  Repeated ids
@@ -34,13 +38,19 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 80
 BINS_LOG2 = 7
 BAND_ROWS = 5
+# The longer bands of the second search, each a choice of bins.
+FINE_BANDS = 300
+FINE_BAND_ROWS = 15
+CENTRES = 4
 
 _bins = 1 << BINS_LOG2
 _random = np.random.default_rng(41)
 # For each bin, the order in which it asks the others when it is empty.
 _DONORS = np.argsort(_random.random((_bins, _bins)), axis=1)
-_BANDS = _bins // BAND_ROWS
-_ROW_FACTORS = _random.integers(1, 2**63, (_BANDS, BAND_ROWS), dtype=U64) * U64(2) + U64(1)
+_ROW_FACTORS = _random.integers(1, 2**63, FINE_BAND_ROWS, dtype=U64) * U64(2) + U64(1)
+# The bins of each band.
+_COARSE = np.arange(_bins // BAND_ROWS * BAND_ROWS).reshape(-1, BAND_ROWS)
+_FINE = np.argsort(_random.random((FINE_BANDS, _bins)), axis=1)[:, :FINE_BAND_ROWS]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -56,20 +66,21 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _band_keys(shingles: np.ndarray) -> np.ndarray:
-    rows = signature(shingles)[: _BANDS * BAND_ROWS].reshape(_BANDS, BAND_ROWS)
-    return mixed((mixed(rows) * _ROW_FACTORS).sum(axis=1, dtype=U64))
+def _band_keys(shingles: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    rows = mixed(signature(shingles))[bands]
+    return mixed((rows * _ROW_FACTORS[: bands.shape[1]]).sum(axis=1, dtype=U64))
 
 
-def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the keys of its bands."""
+def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fine: bool = False) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the keys of its bands, long ones if ``fine``."""
+    band_bins = _FINE if fine else _COARSE
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch["text"]):
                 found, bounds = grams(hash_words(data, offsets), shingle_words)
                 sets = [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                keys = [_band_keys(s) if len(s) else s for s in sets]
+                keys = [_band_keys(s, band_bins) if len(s) else s for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 yield pa.record_batch(
                     {
@@ -84,16 +95,20 @@ def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` to compare: members of a bucket with the bucket's centres.
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """``bucket``, ``doc_id`` and ``n``, the size of the bucket, for buckets with several members.
 
-    ``sketches`` has ``doc_id`` and ``bands``.  Only buckets with several members go on.
+    ``sketches`` has ``doc_id`` and ``bands``.
     """
     members = sketches.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
         "doc_id", F.xxhash64("band", "key").alias("bucket")
     )
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = members.join(shared, "bucket").checkpoint()
+    return members.join(shared, "bucket").checkpoint()
+
+
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` to compare: the ``members`` of each bucket with its centres."""
     neighbours = members.groupBy("doc_id").agg(F.sum("n").alias("neighbours"))
     ranked = members.join(neighbours, "doc_id").select(
         "bucket",
@@ -115,6 +130,21 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_documents(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """``doc_id`` of the ``members`` of buckets that were too large to compare all pairs and hold several components."""
+    crowded = members.where(F.col("n") > CENTRES + 1).join(joined, "doc_id", "left")
+    crowded = crowded.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    mixed_buckets = crowded.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    return crowded.join(mixed_buckets.where("low < high"), "bucket", "left_semi").select("doc_id").distinct()
+
+
+def between_components(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The ``pairs`` whose documents are not in one component yet."""
+    of = lambda end: joined.select(F.col("doc_id").alias(end), F.col("component_id").alias(f"{end}_component"))
+    apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
+    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
+
+
 def confirm_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, min_similarity: int) -> DataFrame:
     """The ``pairs`` whose sets share at least ``min_similarity`` percent of their union."""
 
@@ -189,8 +219,14 @@ def near_duplicate_groups(
     full = sketches.where("n_shingles > 0")
     sets = full.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first")).checkpoint()
     firsts = full.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    pairs = candidate_links(firsts.select("doc_id", "bands")).checkpoint()
+    members = bucket_members(firsts.select("doc_id", "bands"))
+    pairs = candidate_links(members).checkpoint()
     joined = components(confirm_links(docs, pairs, shingle_words, min_similarity))
+    unsettled = docs.join(unsettled_documents(members, joined), "doc_id", "left_semi")
+    fine = sketch_documents(unsettled, shingle_words, fine=True).dropDuplicates(["doc_id"])
+    more = between_components(candidate_links(bucket_members(fine)), joined).checkpoint()
+    more = confirm_links(docs, more, shingle_words, min_similarity)
+    joined = components(joined.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).unionAll(more))
     sets = sets.join(joined.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_key", "n_shingles", F.coalesce("component_id", "first").alias("component_id")
     )

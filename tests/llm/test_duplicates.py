@@ -127,3 +127,22 @@ def test_recurring_lines_are_dropped(spark):
     templates = {r["template"] for r in recurring_lines(docs).collect()}
     assert templates == {"Page <*> of the daily report by <*>", "All rights reserved."}
     assert drop_recurring_lines(docs.where("false")).count() == 0
+
+
+def test_links_between_outer_members_of_a_crowded_bucket_are_found(spark):
+    """Many edits of one text, made up for the test: most are too far from each other and from any centre."""
+    rng = random.Random(5)
+    base = [f"word{i}" for i in range(400)]
+
+    def edited(words, n):
+        words = list(words)
+        for i in rng.sample(range(len(words)), n):
+            words[i] = f"other{rng.randrange(10**6)}"
+        return words
+
+    outer = [edited(base, 20) for _ in range(150)]
+    texts = [" ".join(words) for pair in ((w, edited(w, 6)) for w in outer) for words in pair]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 3, 85).collect()}
+    assert all(groups[i] == groups[i + 1] for i in range(0, len(texts), 2))
+    assert len(set(groups.values())) > 100
