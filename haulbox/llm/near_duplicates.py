@@ -222,10 +222,10 @@ def near_duplicate_groups(
     members = bucket_members(firsts.select("doc_id", "bands"))
     pairs = candidate_links(members).checkpoint()
     joined = components(confirm_links(docs, pairs, shingle_words, min_similarity))
-    unsettled = docs.join(unsettled_documents(members, joined), "doc_id", "left_semi")
+    unsettled = docs.join(unsettled_documents(members, joined), "doc_id", "left_semi").checkpoint()
     fine = sketch_documents(unsettled, shingle_words, fine=True).dropDuplicates(["doc_id"])
     more = between_components(candidate_links(bucket_members(fine)), joined).checkpoint()
-    more = confirm_links(docs, more, shingle_words, min_similarity)
+    more = confirm_links(unsettled, more, shingle_words, min_similarity)
     joined = components(joined.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).unionAll(more))
     sets = sets.join(joined.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_key", "n_shingles", F.coalesce("component_id", "first").alias("component_id")
