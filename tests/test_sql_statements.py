@@ -10,13 +10,15 @@ import os
 
 import pytest
 
-from haulbox.plans import inbound, inbound_sql, outbound, outbound_sql, upkeep, upkeep_sql
+from haulbox.plans import follow_up, follow_up_sql, inbound, inbound_sql, outbound, outbound_sql, upkeep, upkeep_sql
 
 from compare import diff, duck
 
 PAIRS = [
     (name[: -len("_SQL")].lower(), plan, sql_module)
-    for plan, sql_module in ((outbound, outbound_sql), (upkeep, upkeep_sql), (inbound, inbound_sql))
+    for plan, sql_module in (
+        (outbound, outbound_sql), (upkeep, upkeep_sql), (inbound, inbound_sql), (follow_up, follow_up_sql),
+    )
     for name in vars(sql_module)
     if name.endswith("_SQL")
 ]
