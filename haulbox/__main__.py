@@ -1,6 +1,8 @@
 """Run one job from the command line.
 
     python -m haulbox outbound  --tables DIR --outbox DIR --out DIR
+    python -m haulbox workbooks --tables DIR --outbox DIR --out DIR \\
+        --reports DIR --carriers FILE --destinations FILE --runs FILE
     python -m haulbox inbound   --tables DIR --outbox DIR --out DIR
     python -m haulbox mark-read --tables DIR --out DIR --date 2026-09-15 --hour 6
     python -m haulbox purge     --tables DIR --out DIR
@@ -37,7 +39,7 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="haulbox")
-    parser.add_argument("job", choices=["outbound", "inbound", "mark-read", "purge", "upkeep", "replies"])
+    parser.add_argument("job", choices=["outbound", "workbooks", "inbound", "mark-read", "purge", "upkeep", "replies"])
     parser.add_argument("--tables", required=True, help="folder of the exported tables")
     parser.add_argument("--out", help="fresh folder for snapshots, counts and exceptions")
     parser.add_argument("--outbox", help="outbox table folder")
@@ -45,11 +47,19 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--hour", type=int, default=6, help="cutoff hour, 0 to 23")
     parser.add_argument("--source", help="message exports to stream, a folder or glob")
     parser.add_argument("--checkpoint", help="stream checkpoint folder")
+    parser.add_argument("--reports", help="folder of load-report workbooks")
+    parser.add_argument("--carriers", help="carrier directory workbook")
+    parser.add_argument("--destinations", help="destination directory workbook")
+    parser.add_argument("--runs", help="CSV file of report_id, mailbox and run_at")
     args = parser.parse_args(argv)
 
     spark = _session()
     if args.job == "outbound":
         paths = runs.run_outbound(spark, args.tables, args.outbox, args.out)
+    elif args.job == "workbooks":
+        paths = runs.run_workbook_outbound(
+            spark, args.reports, args.carriers, args.destinations, args.runs, args.tables, args.outbox, args.out
+        )
     elif args.job == "inbound":
         paths = runs.run_inbound(spark, args.tables, args.outbox, args.out)
     elif args.job == "mark-read":

@@ -25,12 +25,20 @@ from haulbox.operators import signatures as S
 from haulbox.session import new_work_dir
 from haulbox.sources.tables import Tables
 
+
+DRAFT_COLUMNS = [
+    *R.GROUP_KEYS, "template_key", "mailbox", "to_list", "cc_list", "subject", "n_rows", "deferred_until", "seq", "html_body",
+]
+
+
 class Outbound:
-    """Plans of the outbound job over one export folder."""
+    """Plans of the outbound job over one export folder, or over ``tables`` given in its place."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, slice_rows: int = R.SLICE_ROWS):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, slice_rows: int = R.SLICE_ROWS, tables: Tables | None = None
+    ):
         self.spark = spark
-        self.t = Tables(spark, tables_dir)
+        self.t = tables or Tables(spark, tables_dir)
         self.slice_rows = slice_rows
 
     @cached_property
@@ -286,10 +294,7 @@ def draft_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carrier_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All status-request drafts of the outbound job."""
-    return _outbound(spark, tables_dir).drafts.select(
-        *R.GROUP_KEYS, "template_key", "mailbox", "to_list", "cc_list", "subject", "n_rows",
-        "deferred_until", "seq", "html_body",
-    )
+    return _outbound(spark, tables_dir).drafts.select(*DRAFT_COLUMNS)
 
 
 def carrier_drafts_with_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from haulbox.operators import folders as FR
 from haulbox.operators import mailbox as M
-from haulbox.operators import reports as R
 from haulbox.plans import inbound, outbound
+from haulbox.plans.workbook_outbound import outbound_from_workbooks
 from haulbox.sinks import outbox as OB
 from haulbox.sinks.snapshots import write_snapshot
 from haulbox.sources.tables import Tables, distinct_messages
@@ -35,19 +35,33 @@ def missing_folder_exceptions(folder_rules: DataFrame, folders: DataFrame, job:
     )
 
 
-def run_outbound(spark: SparkSession, tables_dir: str, outbox_path: str, out_dir: str) -> dict[str, str]:
-    """Append the status requests to the outbox and write the groups that got none."""
+def _write_requests(spark: SparkSession, job: outbound.Outbound, exceptions: DataFrame, outbox_path: str, out_dir: str) -> dict[str, str]:
     paths = _paths(out_dir, "exceptions")
-    o = outbound.Outbound(spark, tables_dir)
-    drafts = o.drafts.select(
-        *R.GROUP_KEYS, "template_key", "mailbox", "to_list", "cc_list", "subject", "n_rows",
-        "deferred_until", "seq", "html_body", "attachment_path", "attachment_cid",
-    )
+    drafts = job.drafts.select(*outbound.DRAFT_COLUMNS, "attachment_path", "attachment_cid")
     OB.append_drafts(spark, OB.request_drafts(drafts), outbox_path, OB.REQUEST)
-    o.exceptions.select(*EXCEPTION_COLUMNS).write.mode("errorifexists").parquet(paths["exceptions"])
+    exceptions.select(*EXCEPTION_COLUMNS).write.mode("errorifexists").parquet(paths["exceptions"])
     return paths
 
 
+def run_outbound(spark: SparkSession, tables_dir: str, outbox_path: str, out_dir: str) -> dict[str, str]:
+    """Append the status requests to the outbox and write the groups that got none."""
+    job = outbound.Outbound(spark, tables_dir)
+    return _write_requests(spark, job, job.exceptions, outbox_path, out_dir)
+
+
+def run_workbook_outbound(
+    spark: SparkSession, reports: str, carriers: str, destinations: str, runs_csv: str, tables_dir: str,
+    outbox_path: str, out_dir: str,
+) -> dict[str, str]:
+    """Like ``run_outbound``, over a folder of report workbooks and two directory workbooks.
+
+    ``runs_csv`` has a header and lists ``report_id``, ``mailbox`` and ``run_at`` of each report.
+    """
+    runs = spark.read.schema("report_id bigint, mailbox string, run_at timestamp_ntz").csv(runs_csv, header=True)
+    job, exceptions = outbound_from_workbooks(spark, reports, carriers, destinations, runs, tables_dir)
+    return _write_requests(spark, job, exceptions, outbox_path, out_dir)
+
+
 def run_inbound(spark: SparkSession, tables_dir: str, outbox_path: str, out_dir: str) -> dict[str, str]:
     """Append the replies to the outbox, then write a snapshot with the answered mail read.
 

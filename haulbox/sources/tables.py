@@ -89,13 +89,17 @@ class Tables:
     """Lazy accessor for the tables of one export folder.
 
     Each table's files are listed once per accessor; later uses of the same
-    table reuse that DataFrame.
+    table reuse that DataFrame.  Tables in ``given`` take the place of files.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, formats: dict[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, formats: dict[str, str] | None = None,
+        given: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.formats = formats or {}
+        self.__dict__.update(given or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

@@ -1,9 +1,9 @@
 """Bulk ingest of load-report workbooks (.xlsx) into report rows.
 
 Workbooks are read as binary files, one file per task.  A small helper
-unzips each file and streams its sheet XML into one row per cell (with the
-shared-string index left unresolved), one row per shared string, and one row
-per unreadable file.  Everything after that is Spark: cells are joined to
+unzips each file and streams its sheet XML into one row per sheet, one row per
+cell (with the shared-string index left unresolved), one row per shared
+string, and one row per unreadable file.  Everything after that is Spark: cells are joined to
 their shared strings, the first row of each sheet names the columns, and the
 cells of a row are gathered into one report row by a conditional aggregation
 keyed by file, sheet and row.
@@ -18,7 +18,9 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
+from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from haulbox.functions.text import wall_clock
 from haulbox.session import checkpoint_root
+from haulbox.sources.tables import SCHEMAS
 
 # The parsing helpers below run in Python workers.  Shipping them by value
 # means the workers need only the standard library and pandas, not this
@@ -36,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Columns of a load-report sheet, by their header names.
 REPORT_COLUMNS = ["load_id", "carrier_name", "dest_name", "status", "pickup_at", "delivery_due", "notes"]
+# Columns without which a sheet cannot be used.
+REQUIRED_COLUMNS = ["carrier_name", "dest_name"]
 
 # Report id taken from the file name: the last run of digits before ".xlsx".
 REPORT_ID_PATTERN = r"(\d+)\.xlsx$"
@@ -43,6 +48,7 @@ REPORT_ID_PATTERN = r"(\d+)\.xlsx$"
 # Day zero of spreadsheet date serial numbers.
 _SERIAL_EPOCH = "1899-12-30 00:00:00"
 
+SHEET = "sheet"
 CELL = "cell"
 STRING = "string"
 ERROR = "error"
@@ -57,6 +63,10 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CHUNK = 50_000
+# What the parser raises for files that are cut off, damaged, encrypted or no workbooks at all.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, ValueError, OSError, RuntimeError,
+)
 
 
 def _unescape(text: str) -> str:
@@ -93,7 +103,7 @@ def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
 
 
 def _workbook_rows(path: str, content: bytes) -> Iterator[tuple]:
-    """Cell, shared-string and error rows of one workbook file."""
+    """Sheet, cell, shared-string and error rows of one workbook file."""
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         sheets = _sheet_parts(z)
@@ -106,6 +116,7 @@ def _workbook_rows(path: str, content: bytes) -> Iterator[tuple]:
                         idx += 1
                         elem.clear()
         for sheet_idx, (name, part) in enumerate(sheets):
+            yield (path, SHEET, sheet_idx, name, None, None, None, None, None)
             with z.open(part) as f:
                 # References are optional: a row or cell without one follows the last.
                 row_num, col_idx = 0, -1
@@ -128,7 +139,7 @@ def _workbook_rows(path: str, content: bytes) -> Iterator[tuple]:
                         v = elem.find(f"{_MAIN}v")
                         value = None if v is None or v.text is None else _unescape(v.text)
                     yield (path, CELL, sheet_idx, name, row_num, col_idx, kind, value, None)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, OSError) as err:
+    except UNREADABLE as err:
         yield (path, ERROR, None, None, None, None, None, None, f"{type(err).__name__}: {err}")
 
 
@@ -163,44 +174,122 @@ def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInPandas(workbook_cells, CELL_SCHEMA).checkpoint(eager=True)
-
+    cells = files.mapInPandas(workbook_cells, CELL_SCHEMA).checkpoint(eager=True)
+    # Scans pass over files of no bytes, so these are found by their names.
+    key = lambda path: F.regexp_replace(path, "^file:/+", "/")
+    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string")
+    empty = listed.join(cells.select(key("path").alias("key")).distinct(), key("path") == F.col("key"), "left_anti")
+    return cells.unionByName(
+        empty.select("path", F.lit(ERROR).alias("part"), F.lit("empty file").alias("error")), allowMissingColumns=True
+    )
 
-def workbook_rows(cells: DataFrame, columns: list[str] = REPORT_COLUMNS,
-                  report_id_pattern: str = REPORT_ID_PATTERN) -> DataFrame:
-    """One row per data row of every sheet: report id, sheet position, row under the header, cells.
 
-    Cell text is kept exactly; empty cells are NULL.  The first row of a sheet
-    is its header and names the columns; header names not in ``columns`` are
-    ignored.
-    """
+def _cell_texts(cells: DataFrame) -> DataFrame:
+    """``path``, ``sheet_idx``, ``row_num``, ``col_idx`` and ``text`` of the cells of readable files."""
+    broken = cells.where(F.col("part") == ERROR).select("path").distinct()
     strings = cells.where(F.col("part") == STRING).select(
         "path", F.col("row_num").alias("_sst"), F.col("value").alias("_text")
     )
-    raw = cells.where(F.col("part") == CELL).withColumn(
+    raw = cells.where(F.col("part") == CELL).join(broken, "path", "left_anti").withColumn(
         "_sst", F.when(F.col("cell_type") == "s", F.col("value").try_cast("bigint"))
     )
-    resolved = raw.join(strings, ["path", "_sst"], "left").select(
+    return raw.join(strings, ["path", "_sst"], "left").select(
         "path", "sheet_idx", "row_num", "col_idx",
         F.when(F.col("cell_type") == "s", F.col("_text"))
         .when(F.col("cell_type") == "b", F.when(F.col("value") == "1", "TRUE").otherwise("FALSE"))
         .otherwise(F.col("value")).alias("text"),
     )
-    header = resolved.where(F.col("row_num") == 1).select(
+
+
+def sheet_rows(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per data row of every sheet: ``path``, ``sheet_idx``, ``row_num`` and the cells of ``columns``.
+
+    Cell text is kept exactly; empty cells are NULL.  The first row of a sheet
+    is its header and names the columns; header names not in ``columns`` are
+    ignored.  A file that breaks off while it is read gives no rows.
+    """
+    texts = _cell_texts(cells)
+    header = texts.where((F.col("row_num") == 1) & F.col("text").isin(columns)).select(
         "path", "sheet_idx", "col_idx", F.col("text").alias("column")
-    ).where(F.col("column").isin(columns))
-    body = resolved.where(F.col("row_num") > 1).join(header, ["path", "sheet_idx", "col_idx"])
+    )
+    body = texts.where(F.col("row_num") > 1).join(header, ["path", "sheet_idx", "col_idx"])
     empty_is_null = lambda c: F.max(F.when(F.col("column") == c, F.nullif(F.col("text"), F.lit(""))))
-    return body.groupBy("path", "sheet_idx", "row_num").agg(
-        *[empty_is_null(c).alias(c) for c in columns]
-    ).select(
-        F.regexp_extract("path", report_id_pattern, 1).cast("bigint").alias("report_id"),
+    return body.groupBy("path", "sheet_idx", "row_num").agg(*[empty_is_null(c).alias(c) for c in columns])
+
+
+def _report_id(pattern: str = REPORT_ID_PATTERN) -> F.Column:
+    return F.regexp_extract("path", pattern, 1).try_cast("bigint").alias("report_id")
+
+
+def workbook_rows(cells: DataFrame, columns: list[str] = REPORT_COLUMNS,
+                  report_id_pattern: str = REPORT_ID_PATTERN) -> DataFrame:
+    """The data rows of every sheet with their report id and their position under the header."""
+    return sheet_rows(cells, columns).select(
+        _report_id(report_id_pattern),
         F.col("sheet_idx").cast("int").alias("sheet_idx"),
         (F.col("row_num") - 1).cast("bigint").alias("row_pos"),
         *columns,
     )
 
 
+def workbook_sheets(cells: DataFrame) -> DataFrame:
+    """``path``, ``report_id``, ``sheet_idx`` and ``sheet_name`` of every sheet of readable files, empty ones too."""
+    broken = cells.where(F.col("part") == ERROR).select("path").distinct()
+    sheets = cells.where(F.col("part") == SHEET).join(broken, "path", "left_anti")
+    return sheets.select("path", _report_id(), "sheet_idx", "sheet_name")
+
+
+def complete_sheets(cells: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """``path`` and ``sheet_idx`` of the sheets whose header has all ``required`` columns."""
+    header = _cell_texts(cells).where((F.col("row_num") == 1) & F.col("text").isin(required))
+    found = header.groupBy("path", "sheet_idx").agg(F.count_distinct("text").alias("found"))
+    return found.where(F.col("found") == len(set(required))).select("path", "sheet_idx")
+
+
+def report_tables(cells: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables ``report_sheets`` and ``report_rows`` of parsed load reports.
+
+    ``runs`` lists the ``report_id``, ``mailbox`` and ``run_at`` of the reports
+    to send.  Rows of a sheet are numbered from 1 in ``row_idx``.  A sheet
+    without a required column counts as a sheet but gives no rows.
+    """
+    sheets = workbook_sheets(cells).withColumn("file_name", F.element_at(F.split("path", "/"), -1))
+    sheets = sheets.join(runs.select("report_id", "mailbox", "run_at"), "report_id")
+    rows = sheet_rows(cells, REPORT_COLUMNS).join(complete_sheets(cells), ["path", "sheet_idx"], "left_semi")
+    rows = rows.withColumns({"report_id": _report_id(), "row_idx": F.col("row_num") - 1})
+    for c in ("pickup_at", "delivery_due"):
+        rows = rows.withColumn(c, serial_date_text(F.col(c)).try_cast("timestamp_ntz"))
+    return sheets.select(*SCHEMAS["report_sheets"].fieldNames()), rows.select(*SCHEMAS["report_rows"].fieldNames())
+
+
+def directory_table(cells: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """A contact directory from the first sheet of its workbook, in file order.
+
+    ``columns`` maps header names to column names.
+    """
+    rows = sheet_rows(cells, list(columns)).where("sheet_idx = 0")
+    return rows.select((F.col("row_num") - 1).alias("row_idx"), *[F.col(f"`{k}`").alias(v) for k, v in columns.items()])
+
+
+def sheet_faults(cells: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """One row per unreadable file and per sheet whose header lacks one of the ``required`` columns.
+
+    ``n_rows_read`` counts the data rows of the file's faultless sheets.
+    """
+    complete = complete_sheets(cells, required)
+    lacking = workbook_sheets(cells).join(complete, ["path", "sheet_idx"], "left_anti").select(
+        "path", "sheet_idx", F.lit("missing_column").alias("reason")
+    )
+    unreadable = cells.where(F.col("part") == ERROR).select(
+        "path", F.lit(None).cast("int").alias("sheet_idx"), F.lit("unreadable_workbook").alias("reason")
+    )
+    read = sheet_rows(cells, REPORT_COLUMNS).join(complete, ["path", "sheet_idx"], "left_semi")
+    read = read.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
+    return lacking.unionByName(unreadable).join(read, "path", "left").select(
+        "path", _report_id(), "sheet_idx", "reason", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows_read")
+    )
+
+
 def workbook_exceptions(cells: DataFrame) -> DataFrame:
     """Files that could not be read, as exception rows."""
     return cells.where(F.col("part") == ERROR).select(

@@ -16,6 +16,8 @@ from haulbox.sources.tables import read_table
 from haulbox.sources.workbooks import read_workbooks, scan_workbooks, workbook_exceptions
 from haulbox.streaming.replies import draft_batch, start_reply_stream
 
+from written_tables import write_workbook
+
 
 @pytest.fixture(scope="module")
 def generated(data_root):
@@ -83,38 +85,11 @@ def test_reply_stream_answers_each_message_once(spark, generated, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-_R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-
-def _tiny_workbook(path, sheets):
-    """Write a minimal .xlsx by hand: inline-string cells, one shared string, sheets in order."""
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_NS}" xmlns:r="{_R}"><sheets>' + "".join(
-            f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, (n, _) in enumerate(sheets)
-        ) + "</sheets></workbook>")
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
-                       f'<Relationship Id="rId{i + 1}" Target="worksheets/s{i + 1}.xml"/>' for i in range(len(sheets))
-                   ) + "</Relationships>")
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_NS}"><si><r><t>Acme</t></r><r><t xml:space="preserve"> Freight </t></r></si></sst>')
-        for i, (_, rows) in enumerate(sheets):
-            cells = []
-            for r, row in enumerate(rows, start=1):
-                cs = "".join(
-                    (f'<c r="{chr(65 + c)}{r}" t="s"><v>0</v></c>' if v == "@shared" else
-                     f'<c r="{chr(65 + c)}{r}" t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>')
-                    for c, v in enumerate(row) if v is not None
-                )
-                cells.append(f'<row r="{r}">{cs}</row>')
-            z.writestr(f"xl/worksheets/s{i + 1}.xml", f'<worksheet xmlns="{_NS}"><sheetData>{"".join(cells)}</sheetData></worksheet>')
-
-
 def test_workbooks_read_back_as_report_rows(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()
     header = ["load_id", "carrier_name", "dest_name", "status", "pickup_at", "delivery_due", "notes"]
-    _tiny_workbook(folder / "report_7.xlsx", [
+    write_workbook(folder / "report_7.xlsx", [
         ("Hot", [header, ["0001", "@shared", None, "a &amp; b", "2026-09-01 08:00:00", None, " x_x000D_y "]]),
         ("Empty", [header]),
         ("PM", [header, ["0002", "Beta", "DC 1", None, None, None, None], ["0003", "Beta", None, None, None, None, None]]),
@@ -242,7 +217,7 @@ def test_cells_without_references_follow_each_other():
     with zipfile.ZipFile(packed, "w") as z:
         for name, text in parts.items():
             z.writestr(name, text)
-    cells = {row[7]: (row[4], row[5]) for row in W._workbook_rows("a.xlsx", packed.getvalue())}
+    cells = {row[7]: (row[4], row[5]) for row in W._workbook_rows("a.xlsx", packed.getvalue()) if row[1] == W.CELL}
     assert cells == {"1": (1, 0), "2": (1, 1), "3": (2, 0), "4": (2, 3), "5": (2, 4), "6": (7, 0)}
 
 
