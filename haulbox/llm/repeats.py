@@ -8,6 +8,11 @@ copies.  The suffixes are range-sorted over the cluster; then the places with
 the longest common beginning are neighbours.  Each suffix is compared with its
 nearest ones to the right and, by the words before it, to the left.
 
+Where more suffixes begin alike than are compared, the best partner may be far
+away.  There, and at the borders between partitions, the runs of ``min_words``
+words around each suffix are counted by their hashes.  A run that is counted
+twice is a repeat, wherever its copies lie, and no pairs are formed.
+
 An entry holds a hash of 16 bits for each word near its place, enough to
 measure matches up to ``min_words`` words to either side; longer matches are
 the union of those of their suffixes.  Words are compared without ASCII case.
@@ -24,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbox.llm.words import grams, hash_words, text_blocks
+from haulbox.llm.words import U64, grams, hash_words, mixed, text_blocks
 from haulbox.session import checkpoint_root
 
 MIN_WORDS = 50
@@ -32,11 +37,17 @@ SEQUENCE_WORDS = 12
 # In a cloud of edited copies the nearest suffix may match less to the left
 # than one a few places on.
 NEIGHBOURS = 8
-ENTRY_SCHEMA = "doc_id bigint, place int, after binary, before binary"
+ENTRY_SCHEMA = "doc_id bigint, place int, first_run int, last_run int, after binary, before binary"
+FOUND_SCHEMA = "doc_id bigint, first_word int, last_word int, run bigint"
+_POWERS = np.cumprod(np.full(1 << 12, 0x9E3779B97F4A7C15, dtype=U64), dtype=U64)
 
 
 def suffix_entries(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The kept suffixes: document, place of the first word, and hashes of the words after and before it."""
+    """The kept suffixes: document, place of the first word, and hashes of the words after and before it.
+
+    Each run of ``min_words`` words belongs to one suffix inside it.  Those of
+    a suffix begin at the places ``first_run`` to ``last_run``.
+    """
     window = min_words - SEQUENCE_WORDS + 1
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,14 +56,19 @@ def suffix_entries(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for row, end, data, offsets in text_blocks(batch["text"], 1 << 19):
                 words = hash_words(data, offsets)
                 found, bounds = grams(words, SEQUENCE_WORDS)
-                keep = []
+                keep, runs = [], []
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     if b - a >= window:
                         windows = np.lib.stride_tricks.sliding_window_view(found[a:b], window)
-                        keep.append(np.unique(windows.argmin(axis=1) + np.arange(len(windows))) + a)
+                        # The smallest moves only forward, so the runs of a suffix are neighbours.
+                        least, first, n = np.unique(
+                            windows.argmin(axis=1) + np.arange(len(windows)), return_index=True, return_counts=True
+                        )
+                        keep.append(least + a)
+                        runs.append(np.stack([first, first + n - 1]))
                 if not keep:
                     continue
-                at = np.concatenate(keep)
+                at, (first_run, last_run) = np.concatenate(keep), np.concatenate(runs, axis=1)
                 text = np.searchsorted(bounds, at, side="right") - 1
                 place = at - bounds[text]
                 word = place + words.bounds[text]
@@ -68,6 +84,8 @@ def suffix_entries(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     {
                         "doc_id": batch["doc_id"].slice(row, end - row).take(pa.array(text)),
                         "place": pa.array(place, pa.int32()),
+                        "first_run": pa.array(first_run, pa.int32()),
+                        "last_run": pa.array(last_run, pa.int32()),
                         "after": binary(after),
                         "before": binary(before),
                     }
@@ -87,48 +105,91 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
 
 
+def _crowded(after: np.ndarray) -> np.ndarray:
+    """Whether more sorted entries begin like this one than are compared with it."""
+    begin = after[:, :SEQUENCE_WORDS]
+    far = NEIGHBOURS + 1
+    steps = np.zeros(len(after) + 1, dtype=np.int64)
+    alike = np.flatnonzero((begin[far:] == begin[:-far]).all(axis=1))
+    np.add.at(steps, alike, 1)
+    np.add.at(steps, alike + far + 1, -1)
+    return np.cumsum(steps)[:-1] > 0
+
+
+def _run_hashes(after: np.ndarray, before: np.ndarray, min_words: int) -> np.ndarray:
+    """For each entry, the hashes of the runs that begin 0, 1, 2 and more words before its place."""
+    reach = min_words - SEQUENCE_WORDS
+    words = mixed(np.concatenate([before[:, :reach][:, ::-1], after], axis=1).astype(U64))
+    out = np.zeros((len(words), reach + 1), dtype=U64)
+    for k in range(min_words):
+        out += words[:, k : k + reach + 1] * _POWERS[k]
+    return mixed(out)[:, ::-1]
+
+
 def _compare(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Repeats found between sorted neighbours; the outermost entries of the partition are passed on."""
+    """Repeats among the sorted entries of a partition, and runs to be counted over all partitions.
 
-    def rows(entries: pa.RecordBatch, first, last, edge: bool) -> pa.RecordBatch:
-        none = pa.nulls(len(entries), pa.binary())
+    A row with a ``run``, its hash, is one to be counted; its place is null if
+    it is known to be a repeat here.
+    """
+    far = NEIGHBOURS + 1
+
+    def rows(doc_id, first, last, run=None, known=None) -> pa.RecordBatch:
         return pa.record_batch(
             {
-                "doc_id": entries["doc_id"],
-                "place": entries["place"],
-                "after": entries["after"] if edge else none,
-                "before": entries["before"] if edge else none,
-                "first_word": pa.array(first, pa.int32()),
-                "last_word": pa.array(last, pa.int32()),
+                "doc_id": pa.array(doc_id, pa.int64(), mask=known),
+                "first_word": pa.array(first, pa.int32(), mask=known),
+                "last_word": pa.array(last, pa.int32(), mask=known),
+                "run": pa.nulls(len(first), pa.int64()) if run is None else pa.array(run.view(np.int64)),
             }
         )
 
-    held, outermost = None, []
+    def judge(part: pa.RecordBatch, begin: int, end: int, outer: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Judge the entries from ``begin`` to ``end`` of ``part``; the others are their neighbours."""
+        after, before = _hashes(part["after"], min_words), _hashes(part["before"], min_words)
+        doc_id = part["doc_id"].to_numpy(zero_copy_only=False)
+        place, first_run, last_run = (part[c].to_numpy().astype(np.int64) for c in ("place", "first_run", "last_run"))
+        # All matches of an entry hold its first word, so their union is one passage.
+        first, last = place.copy(), place - 1
+        for apart in range(1, min(NEIGHBOURS, len(part) - 1) + 1):
+            near = np.flatnonzero((after[apart:, :SEQUENCE_WORDS] == after[:-apart, :SEQUENCE_WORDS]).all(axis=1))
+            right, left = _common(after[near + apart], after[near]), _common(before[near + apart], before[near])
+            hit = np.flatnonzero(right + left >= min_words)
+            for side in (near[hit], near[hit] + apart):
+                first[side] = np.minimum(first[side], place[side] - left[hit])
+                last[side] = np.maximum(last[side], place[side] + right[hit] - 1)
+        chosen = np.flatnonzero((_crowded(after) | outer)[begin:end]) + begin
+        if len(chosen):
+            back = np.arange(min_words - SEQUENCE_WORDS + 1)
+            starts = place[chosen][:, None] - back
+            own = (starts >= first_run[chosen][:, None]) & (starts <= last_run[chosen][:, None])
+            entry, start = np.broadcast_to(chosen[:, None], own.shape)[own], starts[own]
+            hashes = _run_hashes(after[chosen], before[chosen], min_words)[own]
+            run, at, which, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            again = n[which] > 1
+            np.minimum.at(first, entry[again], start[again])
+            np.maximum.at(last, entry[again], start[again] + min_words - 1)
+            entry, start = entry[at], start[at]
+            known = (first[entry] <= start) & (last[entry] >= start + min_words - 1)
+            yield rows(doc_id[entry], start, start + min_words - 1, run, known)
+        found = np.flatnonzero(last[begin:end] >= place[begin:end]) + begin
+        yield rows(doc_id[found], first[found], last[found])
+
+    # ``held`` are the last entries, of which the first ``judged`` are done; ``passed`` came before them.
+    held, judged, passed = None, 0, 0
     for batch in batches:
         for row in range(0, len(batch), 20_000):
             part = batch.slice(row, 20_000)
-            if held is None:
-                outermost.append(part.slice(0, NEIGHBOURS))
-            else:
-                part = pa.concat_batches([held, part])
-            after, before = _hashes(part["after"], min_words), _hashes(part["before"], min_words)
-            place = part["place"].to_numpy().astype(np.int64)
-            # All matches of an entry hold its first word, so their union is one passage.
-            first, last = place.copy(), place - 1
-            for apart in range(1, min(NEIGHBOURS, len(part) - 1) + 1):
-                near = np.flatnonzero((after[apart:, :SEQUENCE_WORDS] == after[:-apart, :SEQUENCE_WORDS]).all(axis=1))
-                right, left = _common(after[near + apart], after[near]), _common(before[near + apart], before[near])
-                hit = np.flatnonzero(right + left >= min_words)
-                for side in (near[hit], near[hit] + apart):
-                    first[side] = np.minimum(first[side], place[side] - left[hit])
-                    last[side] = np.maximum(last[side], place[side] + right[hit] - 1)
-            found = np.flatnonzero(last >= place)
-            yield rows(part.take(pa.array(found)), first[found], last[found], edge=False)
-            held = part.slice(max(0, len(part) - NEIGHBOURS))
+            part = part if held is None else pa.concat_batches([held, part])
+            end = max(judged, len(part) - far)
+            if end > judged:
+                yield from judge(part, judged, end, np.arange(len(part)) + passed < far)
+            drop = max(0, end - far)
+            held, judged, passed = part.slice(drop), end - drop, passed + drop
     if held is not None:
-        for entries in [*outermost, held]:
-            none = pa.nulls(len(entries), pa.int32())
-            yield rows(entries, none, none, edge=True)
+        # What begins like the outermost entries may lie in the next partition.
+        at = np.arange(len(held))
+        yield from judge(held, judged, len(held), (at + passed < far) | (at >= len(held) - far))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -138,15 +199,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``first_word``, ``last_word`` (numbers from 0) and ``n_words``.
     """
     checkpoint_root(docs.sparkSession)
-    schema = f"{ENTRY_SCHEMA}, first_word int, last_word int"
-    order = ["after", "before", "doc_id", "place"]
     compare = lambda batches: _compare(batches, min_words)
-    entries = suffix_entries(docs, min_words)
-    found = entries.repartitionByRange("after", "doc_id", "place").sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint()
-    # Neighbours on either side of a border between partitions: a few entries from each partition.
-    borders = found.where("after IS NOT NULL").select("doc_id", "place", "after", "before")
-    across = borders.repartition(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
-    spans = found.unionAll(across).where("first_word IS NOT NULL").select("doc_id", "first_word", "last_word").distinct()
+    entries = suffix_entries(docs, min_words).repartitionByRange("after", "doc_id", "place")
+    found = entries.sortWithinPartitions("after", "before", "doc_id", "place").mapInArrow(compare, FOUND_SCHEMA).checkpoint()
+    span = F.struct("doc_id", "first_word", "last_word")
+    # A partition counts a run once for each block of entries, so the lists stay short.
+    counted = found.where("run IS NOT NULL").groupBy("run").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list(F.when(F.col("doc_id").isNotNull(), span)).alias("spans")
+    )
+    across = counted.where("n > 1").select(F.inline("spans"))
+    spans = found.where("run IS NULL").select("doc_id", "first_word", "last_word").unionAll(across).distinct()
     # A document's spans are at most as many as its words.
     joined = F.aggregate(
         F.array_sort(F.collect_list(F.struct("first_word", "last_word"))),

@@ -78,6 +78,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeats_that_end_in_a_common_notice_are_found(spark):
+    """Each pair of texts shares the words before a notice that all texts have."""
+    rng = random.Random(9)
+    notice, texts = some_words(rng, 40), []
+    for _ in range(200):
+        lead = some_words(rng, 15)
+        texts += [" ".join(some_words(rng, 20) + lead + notice + some_words(rng, 20)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {(r["doc_id"], r["first_word"], r["last_word"]) for r in repeated_passages(docs).collect()}
+    assert got == {(i, 20, 74) for i in range(400)}
+
+
 def test_alignment_forgives_edits():
     import numpy as np
 
