@@ -90,6 +90,11 @@ def test_repeats_that_end_in_a_common_notice_are_found(spark):
     assert got == {(i, 20, 74) for i in range(400)}
 
 
+def test_a_single_clean_text_has_no_repeats(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    assert repeated_passages(spark.createDataFrame([(1, text)], DOCS)).count() == 0
+
+
 def test_alignment_forgives_edits():
     import numpy as np
 
