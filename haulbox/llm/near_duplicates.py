@@ -14,8 +14,10 @@
    joined to components.
 5. Two members of a crowded bucket that were never compared may still be alike,
    if no centre is like both.  Where such a bucket holds several components,
-   its documents are searched again with longer bands.  These keep only close
-   texts together, so their buckets are small and centres meet all members.
+   all pairs between them are judged by a lower bound on the shingles that only
+   one of the two has: the bins in which one has an odd number and the other an
+   even one.  Pairs that this bound does not rule out are confirmed like the
+   others, so no link inside a bucket is lost.
 
 A null text, or one without words, has an empty set and is linked with
 nothing; a text with fewer words than a shingle has one shingle.  Repeated ids
@@ -38,19 +40,17 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 80
 BINS_LOG2 = 7
 BAND_ROWS = 5
-# The longer bands of the second search, each a choice of bins.
-FINE_BANDS = 300
-FINE_BAND_ROWS = 15
-CENTRES = 4
+PARITY_BINS_LOG2 = 11
+# Crowded buckets are cut into blocks of about so many members, and each task judges two of them.
+BLOCK_MEMBERS = 512
 
 _bins = 1 << BINS_LOG2
 _random = np.random.default_rng(41)
 # For each bin, the order in which it asks the others when it is empty.
 _DONORS = np.argsort(_random.random((_bins, _bins)), axis=1)
-_ROW_FACTORS = _random.integers(1, 2**63, FINE_BAND_ROWS, dtype=U64) * U64(2) + U64(1)
+_ROW_FACTORS = _random.integers(1, 2**63, BAND_ROWS, dtype=U64) * U64(2) + U64(1)
 # The bins of each band.
-_COARSE = np.arange(_bins // BAND_ROWS * BAND_ROWS).reshape(-1, BAND_ROWS)
-_FINE = np.argsort(_random.random((FINE_BANDS, _bins)), axis=1)[:, :FINE_BAND_ROWS]
+_BANDS = np.arange(_bins // BAND_ROWS * BAND_ROWS).reshape(-1, BAND_ROWS)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -66,21 +66,25 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _band_keys(shingles: np.ndarray, bands: np.ndarray) -> np.ndarray:
-    rows = mixed(signature(shingles))[bands]
-    return mixed((rows * _ROW_FACTORS[: bands.shape[1]]).sum(axis=1, dtype=U64))
+def _band_keys(shingles: np.ndarray) -> np.ndarray:
+    return mixed((mixed(signature(shingles))[_BANDS] * _ROW_FACTORS).sum(axis=1, dtype=U64))
 
 
-def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fine: bool = False) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the keys of its bands, long ones if ``fine``."""
-    band_bins = _FINE if fine else _COARSE
+def parities(shingles: np.ndarray) -> bytes:
+    """A bit for each bin, set if an odd number of the distinct ``shingles`` is in it."""
+    bins = (shingles >> U64(64 - PARITY_BINS_LOG2)).astype(np.int64)
+    return np.packbits(np.bincount(bins, minlength=1 << PARITY_BINS_LOG2) & 1).tobytes()
+
+
+def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and the keys of its bands."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_blocks(batch["text"]):
                 found, bounds = grams(hash_words(data, offsets), shingle_words)
                 sets = [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-                keys = [_band_keys(s, band_bins) if len(s) else s for s in sets]
+                keys = [_band_keys(s) if len(s) else s for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
                 yield pa.record_batch(
                     {
@@ -130,19 +134,69 @@ def candidate_links(members: DataFrame) -> DataFrame:
     )
 
 
-def unsettled_documents(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """``doc_id`` of the ``members`` of buckets that were too large to compare all pairs and hold several components."""
-    crowded = members.where(F.col("n") > CENTRES + 1).join(joined, "doc_id", "left")
-    crowded = crowded.select("bucket", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
-    mixed_buckets = crowded.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    return crowded.join(mixed_buckets.where("low < high"), "bucket", "left_semi").select("doc_id").distinct()
+def unsettled_members(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The ``members`` of buckets in which pairs were left out and that hold several components.
+
+    Returns ``bucket``, ``n``, ``doc_id`` and ``component_id``.
+    """
+    # A bucket has two centres at least, so up to three members were all compared.
+    crowded = members.where("n > 3").join(joined, "doc_id", "left")
+    crowded = crowded.select("bucket", "n", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    several = crowded.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    return crowded.join(several.where("low < high"), "bucket", "left_semi")
+
+
+def sketch_parities(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``parities`` of every document."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_blocks(batch["text"]):
+                found, bounds = grams(hash_words(data, offsets), shingle_words)
+                sets = [np.unique(found[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].slice(row, end - row),
+                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                        "parities": pa.array([parities(s) for s in sets], pa.binary()),
+                    }
+                )
+
+    schema = "doc_id bigint, n_shingles bigint, parities binary"
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
+
+
+def possible_links(members: DataFrame, sketches: DataFrame, min_similarity: int) -> DataFrame:
+    """All pairs ``a``, ``b`` of a bucket that are in different components and may be similar enough.
 
+    ``members`` is as from ``unsettled_members``, ``sketches`` as from ``sketch_parities``.
+    """
 
-def between_components(pairs: DataFrame, joined: DataFrame) -> DataFrame:
-    """The ``pairs`` whose documents are not in one component yet."""
-    of = lambda end: joined.select(F.col("doc_id").alias(end), F.col("component_id").alias(f"{end}_component"))
-    apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
-    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
+    def judge(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        doc_id, component, size, block = (
+            group[c].to_numpy() for c in ("doc_id", "component_id", "n_shingles", "block")
+        )
+        bits = np.frombuffer(b"".join(group["parities"].to_pylist()), dtype=U64).reshape(len(group), -1)
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        others = np.flatnonzero(block == high)
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for i in np.flatnonzero(block == low):
+            apart = others[component[others] != component[i]]
+            only_one = np.maximum(np.bitwise_count(bits[apart] ^ bits[i]).sum(axis=1, dtype=np.int64), abs(size[apart] - size[i]))
+            near = apart[only_one * (100 + min_similarity) <= (100 - min_similarity) * (size[apart] + size[i])]
+            found.append(np.stack([np.minimum(doc_id[near], doc_id[i]), np.maximum(doc_id[near], doc_id[i])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    dealt = (
+        members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("bucket", "low", "high", "block", "doc_id", "component_id")
+    )
+    return dealt.join(sketches, "doc_id").groupBy("bucket", "low", "high").applyInArrow(judge, "a bigint, b bigint").distinct()
 
 
 def confirm_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, min_similarity: int) -> DataFrame:
@@ -222,10 +276,10 @@ def near_duplicate_groups(
     members = bucket_members(firsts.select("doc_id", "bands"))
     pairs = candidate_links(members).checkpoint()
     joined = components(confirm_links(docs, pairs, shingle_words, min_similarity))
-    unsettled = docs.join(unsettled_documents(members, joined), "doc_id", "left_semi").checkpoint()
-    fine = sketch_documents(unsettled, shingle_words, fine=True).dropDuplicates(["doc_id"])
-    more = between_components(candidate_links(bucket_members(fine)), joined).checkpoint()
-    more = confirm_links(unsettled, more, shingle_words, min_similarity)
+    unsettled = unsettled_members(members, joined).checkpoint()
+    texts = docs.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    more = possible_links(unsettled, sketch_parities(texts, shingle_words), min_similarity).checkpoint()
+    more = confirm_links(texts, more, shingle_words, min_similarity)
     joined = components(joined.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).unionAll(more))
     sets = sets.join(joined.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_key", "n_shingles", F.coalesce("component_id", "first").alias("component_id")

@@ -163,3 +163,19 @@ def test_links_between_outer_members_of_a_crowded_bucket_are_found(spark):
     groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 3, 85).collect()}
     assert all(groups[i] == groups[i + 1] for i in range(0, len(texts), 2))
     assert len(set(groups.values())) > 100
+
+
+def test_barely_similar_pairs_in_a_large_cloud_are_found(spark):
+    """Thousands of edits of one text, made up for the test: each is just similar enough to one other."""
+    rng = random.Random(3)
+    places, texts = range(1, 900, 3), []
+    for _ in range(1000):
+        edited = rng.sample(places, 28)
+        common = {i: f"x{rng.randrange(10**9)}" for i in edited[:4]}
+        for own in (edited[4:16], edited[16:]):
+            changes = common | {i: f"x{rng.randrange(10**9)}" for i in own}
+            texts.append(" ".join(changes.get(i, f"w{i}") for i in range(900)))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs, 3, 85).collect()}
+    assert [i for i in range(0, len(texts), 2) if groups[i] != groups[i + 1]] == []
+    assert len(set(groups.values())) > 900
