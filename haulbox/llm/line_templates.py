@@ -6,7 +6,8 @@ depth: the number of tokens first, then the leading tokens.  Inside a leaf, a
 token that many documents have at the same place is part of a template, and
 any other is a variable field.  A template that recurs in ``min_docs``
 documents, and of which at least half the tokens are fixed, is dropped from
-all of them.
+all of them.  A document counts once for a template or token, however many of
+its lines share it.
 
 Tokens with a digit are variable from the start.  Blank lines stay.  A null or
 empty text stays as it is.  A document that is listed twice counts twice.
@@ -29,6 +30,21 @@ def _tokens(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, _WITH_DIGIT, VARIABLE), r"\s+", " ")), " ")
 
 
+def _related_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``row``, a number of the document, and ``line_key`` of lines that share their leaf with others of the document."""
+    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
+    held = docs.withColumn("row", F.monotonically_increasing_id()).select("row", F.explode(keys).alias("line_key"))
+    # A document's keys are at most as many as its lines.
+    leaves = held.join(distinct.select("line_key", "leaf"), "line_key").groupBy("row", "leaf").agg(F.collect_list("line_key").alias("keys"))
+    return leaves.where(F.size("keys") > 1).select("row", F.explode("keys").alias("line_key")).checkpoint()
+
+
+def _count_documents(lines: DataFrame, related: DataFrame, by: list[str]) -> DataFrame:
+    """``docs``, the number of documents of each group of ``lines`` (line_key, n and the columns ``by``)."""
+    surplus = related.join(lines, "line_key").groupBy("row", *by).agg((1 - F.count(F.lit(1))).alias("n")).where("n < 0")
+    return lines.select(*by, "n").unionAll(surplus.select(*by, "n")).groupBy(*by).agg(F.sum("n").alias("docs"))
+
+
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, leading_tokens: int = LEADING_TOKENS) -> DataFrame:
     """Lines that follow a recurring template: ``line_key``, ``template`` and ``docs``, its number of documents.
 
@@ -36,6 +52,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, leading_tokens: i
     """
     checkpoint_root(docs.sparkSession)
     leaf = lambda tokens: F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens))
+    # Lines of one document may make a leaf look more crowded than it is; documents are counted below.
     lines = docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(F.col("line").rlike(r"\S"))
     lines = lines.select("line", leaf(_tokens(F.col("line"))).alias("leaf"))
     crowded = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs).select("leaf").checkpoint()
@@ -48,9 +65,9 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, leading_tokens: i
         .withColumn("leaf", leaf(F.col("tokens")))
         .checkpoint()
     )
-    placed = distinct.select("leaf", "line_key", "n", F.posexplode("tokens").alias("place", "token"))
-    fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("n").alias("_n")).where(F.col("_n") >= min_docs)
-    fixed = fixed.where(F.col("token") != VARIABLE).select("leaf", "place", "token")
+    related = _related_lines(docs, distinct)
+    placed = distinct.select("leaf", "line_key", "n", F.posexplode("tokens").alias("place", "token")).where(F.col("token") != VARIABLE)
+    fixed = _count_documents(placed, related, ["leaf", "place", "token"]).where(F.col("docs") >= min_docs).drop("docs")
     # A line has few fixed tokens at most as many as it has tokens, so its template is small.
     known = placed.join(fixed, ["leaf", "place", "token"]).groupBy("leaf", "line_key").agg(
         F.map_from_entries(F.collect_list(F.struct("place", "token"))).alias("fixed")
@@ -65,7 +82,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, leading_tokens: i
         ).alias("template"),
     )
     templates = templates.where(F.col("n_fixed") * 2 >= F.col("size")).checkpoint()
-    often = templates.groupBy("template").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs)
+    often = _count_documents(templates, related, ["template"]).where(F.col("docs") >= min_docs)
     return templates.select("line_key", "template").join(often, "template")
 
 

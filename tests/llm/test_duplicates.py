@@ -146,6 +146,16 @@ def test_recurring_lines_are_dropped(spark):
     assert drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_lines_that_only_one_document_numbers_stay(spark):
+    listed = "\n".join(f"Item {i} costs {i + 9}" for i in range(20))
+    sold = [(i, f"Lot {i} sold for {i + 9}\nLot {i} sold for {i + 99}") for i in range(1, 11)]
+    docs = spark.createDataFrame([(0, listed), *sold], DOCS)
+    got = {r["doc_id"]: r for r in drop_recurring_lines(docs).collect()}
+    assert got[0]["text"] == listed
+    assert all(got[i]["dropped_lines"] == 2 for i, _ in sold)
+    assert {(r["template"], r["docs"]) for r in recurring_lines(docs).collect()} == {("Lot <*> sold for <*>", 10)}
+
+
 def test_links_between_outer_members_of_a_crowded_bucket_are_found(spark):
     """Many edits of one text, made up for the test: most are too far from each other and from any centre."""
     rng = random.Random(5)
