@@ -9,6 +9,11 @@ documents, and of which at least half the tokens are fixed, is dropped from
 all of them.  A document counts once for a template or token, however many of
 its lines share it.
 
+Equal leading tokens are what a leaf is made of, and many sentences begin alike.
+So words may vary only in lines with as many fixed tokens after the leading ones
+as there are leading ones, and with half of the tokens there fixed.  In other
+lines only tokens with a digit may vary.
+
 Tokens with a digit are variable from the start.  Blank lines stay.  A null or
 empty text stays as it is.  A document that is listed twice counts twice.
 """
@@ -77,11 +82,15 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, leading_tokens: i
         "n",
         F.size("tokens").alias("size"),
         F.size("fixed").alias("n_fixed"),
+        F.size(F.filter(F.map_keys("fixed"), lambda place: place >= leading_tokens)).alias("n_later"),
+        F.size(F.filter("tokens", lambda token: token == VARIABLE)).alias("n_marked"),
         F.array_join(
             F.transform("tokens", lambda _, i: F.coalesce(F.try_element_at("fixed", i), F.lit(VARIABLE))), " "
         ).alias("template"),
     )
-    templates = templates.where(F.col("n_fixed") * 2 >= F.col("size")).checkpoint()
+    only_marked_vary = F.col("n_fixed") + F.col("n_marked") == F.col("size")
+    alike_later = (F.col("n_later") >= leading_tokens) & (F.col("n_later") * 2 >= F.col("size") - leading_tokens)
+    templates = templates.where((F.col("n_fixed") * 2 >= F.col("size")) & (only_marked_vary | alike_later)).checkpoint()
     often = _count_documents(templates, related, ["template"]).where(F.col("docs") >= min_docs)
     return templates.select("line_key", "template").join(often, "template")
 

@@ -156,6 +156,13 @@ def test_lines_that_only_one_document_numbers_stay(spark):
     assert {(r["template"], r["docs"]) for r in recurring_lines(docs).collect()} == {("Lot <*> sold for <*>", 10)}
 
 
+def test_short_sentences_with_a_common_opening_stay(spark):
+    ends = "cold night,good idea,long way,fine day,dark room,new car,hard blow,red coat,bad joke,sad song,big lie,thin wall"
+    texts = [f"It was a {end}" for end in ends.split(",")]
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == dict(enumerate(texts))
+
+
 def test_links_between_outer_members_of_a_crowded_bucket_are_found(spark):
     """Many edits of one text, made up for the test: most are too far from each other and from any centre."""
     rng = random.Random(5)
