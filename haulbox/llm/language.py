@@ -9,6 +9,10 @@ language for a sentence does.
 
 A text's label is the language of most of its letters, and its score their
 share.  A null text, and one without any letter, is ``und`` with score 0.
+
+Very long texts are read in pieces that overlap by some words.  A label depends
+on the words nearby only, so the pieces agree where they meet, and neither time
+nor memory depends on the length of a single text.
 """
 
 from __future__ import annotations
@@ -30,6 +34,13 @@ MAX_TRAINING_DOCS = 20_000
 SWITCH_PENALTY = 12.0
 # A language counts as written in a script from this share of its words.
 SCRIPT_SHARE = 0.01
+# Texts are labelled in blocks of so many bytes, and longer ones in pieces of that size.
+BLOCK_BYTES = 1 << 19
+# Bytes, and words, that are read on either side of a piece.
+CONTEXT_BYTES = 2_048
+CONTEXT_WORDS = 100
+# Longer texts are cut into pieces of so many words, which move on together.
+PIECE_WORDS = 1_000
 
 _BUCKETS = 1 << 16
 # First code points of Unicode's ranges for scripts (and of what follows them).
@@ -148,6 +159,24 @@ def word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     return np.where(model.scripts[_script_of(words)], scores, scores - 1_000.0)
 
 
+def best_labels_in_pieces(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
+    """As ``best_labels``, with long texts cut into overlapping pieces."""
+    counts = np.diff(bounds)
+    if counts.max(initial=0) <= PIECE_WORDS:
+        return best_labels(scores, bounds, penalty)
+    pieces = np.maximum(-(-counts // PIECE_WORDS), 1)
+    text = np.repeat(np.arange(len(counts)), pieces)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    first = bounds[text] + nth * PIECE_WORDS
+    after = np.minimum(first + PIECE_WORDS, bounds[text + 1])
+    read_first = np.maximum(first - CONTEXT_WORDS, bounds[text])
+    read_after = np.minimum(after + CONTEXT_WORDS, bounds[text + 1])
+    ends = np.concatenate([[0], np.cumsum(read_after - read_first)])
+    rows = np.arange(ends[-1]) + np.repeat(read_first - ends[:-1], np.diff(ends))
+    own = (rows >= np.repeat(first, np.diff(ends))) & (rows < np.repeat(after, np.diff(ends)))
+    return best_labels(scores[rows], ends, penalty)[own]
+
+
 def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi labels of the words of several texts, all texts moving on together.
 
@@ -185,6 +214,71 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
     return labels
 
 
+class Spans(NamedTuple):
+    """Stretches of words in one language: their text, first and last character, language and letters."""
+
+    text: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    lang: np.ndarray
+    letters: np.ndarray
+
+
+def _spans(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, penalty: float, own: slice | None = None) -> Spans:
+    """The spans of the texts at ``offsets`` in ``data``; with ``own``, of the words that begin in these bytes."""
+    words = hash_words(data, offsets, letters=True)
+    labels = best_labels_in_pieces(word_scores(words, model), words.bounds, penalty)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds))
+    first, last = words.first, words.last
+    if own:
+        inside = (first >= own.start) & (first < own.stop)
+        labels, text, first, last = labels[inside], text[inside], first[inside], last[inside]
+    new = np.ones(len(labels) + 1, dtype=bool)
+    new[1:-1] = (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])
+    at, to = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    letters = np.concatenate([[0], np.cumsum(last - first + 1)])
+    chars = np.cumsum((data & 0xC0) != 0x80) - 1
+    base = np.concatenate([[-1], chars])[offsets[:-1]] + 1
+    if not len(labels):
+        at = to = at[:0]
+    return Spans(
+        text[at], chars[first[at]] - base[text[at]], chars[last[to]] - base[text[at]], labels[at], letters[to + 1] - letters[at]
+    )
+
+
+def _between_words(data: np.ndarray, at: int) -> int:
+    """The next place from ``at`` where a cut parts no word, or else no character."""
+    if at >= len(data):
+        return len(data)
+    near = data[at : at + CONTEXT_BYTES]
+    gaps = np.flatnonzero(near <= 0x20)
+    return at + int(gaps[0] if len(gaps) else np.flatnonzero(np.append(near[:4] & 0xC0, 0) != 0x80)[0])
+
+
+def _long_text_spans(data: np.ndarray, model: LanguageModel, penalty: float) -> Spans:
+    """The spans of one text that is read piece by piece."""
+    parts, begin, chars = [], 0, 0
+    while begin < len(data):
+        end = _between_words(data, begin + BLOCK_BYTES)
+        # A cut inside an endless word makes two words of it, so nothing is read beyond such a cut.
+        low, high = begin, end
+        if begin and data[begin] <= 0x20:
+            low = min(_between_words(data, begin - CONTEXT_BYTES), begin)
+        if end < len(data) and data[end] <= 0x20:
+            high = _between_words(data, end + CONTEXT_BYTES)
+        piece = data[low:high]
+        spans = _spans(piece, np.array([0, len(piece)]), model, penalty, slice(begin - low, end - low))
+        before = chars - int(np.count_nonzero((data[low:begin] & 0xC0) != 0x80))
+        parts.append(spans._replace(first=spans.first + before, last=spans.last + before))
+        chars += int(np.count_nonzero((data[begin:end] & 0xC0) != 0x80))
+        begin = end
+    text, first, last, lang, letters = (np.concatenate(x) for x in zip(*parts))
+    new = np.flatnonzero(np.diff(lang, prepend=-1))
+    if not len(new):
+        return Spans(text, first, last, lang, letters)
+    return Spans(text[new], first[new], last[np.append(new[1:], len(lang)) - 1], lang[new], np.add.reduceat(letters, new))
+
+
 def label_languages(
     docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
@@ -193,45 +287,34 @@ def label_languages(
     Spans give the first and last character of a stretch in one language.
     With an empty model every text is ``und``.
     """
-    names = np.array([*model.langs, UNDETERMINED], dtype=object)
+    names, n_langs = np.array([*model.langs, UNDETERMINED], dtype=object), len(model.langs)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_blocks(batch["text"], 2 << 20):
-                words = hash_words(data, offsets, letters=True)
+            for row, end, data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
                 n = end - row
                 lettered = batch["_lettered"].slice(row, n).to_numpy(zero_copy_only=False)
-                best, share = np.full(n, len(model.langs)), np.zeros(n)
-                spans = {"first": np.zeros(0, int), "last": np.zeros(0, int), "lang": np.zeros(0, int)}
-                span_bounds = np.zeros(n + 1, dtype=np.int32)
-                if len(words.first) and model.langs:
-                    labels = best_labels(word_scores(words, model), words.bounds, penalty)
-                    text = np.repeat(np.arange(n), np.diff(words.bounds))
-                    letters = np.bincount(
-                        text * len(model.langs) + labels, words.last - words.first + 1, n * len(model.langs)
-                    ).reshape(n, -1)
-                    sure = lettered & (letters.sum(axis=1) > 0)
+                if not n_langs:
+                    spans = Spans(*[np.zeros(0, dtype=np.int64)] * 5)
+                elif len(data) > 2 * BLOCK_BYTES:
+                    spans = _long_text_spans(data, model, penalty)
+                else:
+                    spans = _spans(data, offsets, model, penalty)
+                letters = np.bincount(spans.text * n_langs + spans.lang, spans.letters, n * n_langs).reshape(n, -1)
+                sure = lettered & (letters.sum(axis=1) > 0)
+                best, share = np.full(n, n_langs), np.zeros(n)
+                if n_langs:
                     best = np.where(sure, letters.argmax(axis=1), best)
                     share = np.where(sure, letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1), 0.0)
-                    new = np.ones(len(labels) + 1, dtype=bool)
-                    new[1:-1] = (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])
-                    chars = np.cumsum((data & 0xC0) != 0x80) - 1
-                    base = np.concatenate([[-1], chars])[offsets[:-1]] + 1
-                    at, to = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-                    spans = {
-                        "first": chars[words.first[at]] - base[text[at]],
-                        "last": chars[words.last[to]] - base[text[at]],
-                        "lang": labels[at],
-                    }
-                    span_bounds = np.searchsorted(text[at], np.arange(n + 1)).astype(np.int32)
                 struct = pa.StructArray.from_arrays(
                     [
-                        pa.array(spans["first"], pa.int32()),
-                        pa.array(spans["last"], pa.int32()),
-                        pa.array(names[spans["lang"]], pa.string()),
+                        pa.array(spans.first, pa.int32()),
+                        pa.array(spans.last, pa.int32()),
+                        pa.array(names[spans.lang], pa.string()),
                     ],
                     names=["first_char", "last_char", "lang"],
                 )
+                span_bounds = np.searchsorted(spans.text, np.arange(n + 1)).astype(np.int32)
                 yield pa.record_batch(
                     {
                         **{name: batch[name].slice(row, n) for name in keep},

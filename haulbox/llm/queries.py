@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulbox.llm import curriculum, decontamination, language, line_templates, repeats, token_files, toxicity
+from haulbox.llm import curriculum, decontamination, language, line_templates, repeats, secrets, token_files, toxicity
 from haulbox.llm.near_duplicates import near_duplicate_groups
 from haulbox.llm.url_cascade import judge_urls
 from haulbox.session import new_work_dir
@@ -95,3 +95,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that recur from document to document."""
     return line_templates.drop_recurring_lines(_table(spark, tables_dir, "documents"))
+
+
+def secret_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in the documents: how many of each known form, and where all of them are."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    kinds = [form[0] for form in secrets.FORMS]
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )

@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FILE_SCHEMA = "doc_id bigint, shard_start bigint, n_tokens int, ids array<int>"
+FILE_SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens int, ids array<int>"
 BLOOM_FALSE_POSITIVES = 0.01
 ROW_INDEX_STRIDE = 1_000
 
-# Encoded words kept by a worker process; about 150 MB at most.
+# Encoded words kept by a worker process, also between tasks; about 200 MB at most.
 CACHED_WORDS = 1_000_000
 # Python splits at the first of these characters and the tokenizer doesn't; the
 # letters have a lower case that depends on their place or is more than one character.
@@ -36,7 +36,7 @@ _UNUSUAL = re.compile("[\x1c-\x1f\u0130\u03a3]")
 _SIGNS = ".,!?;:#$%&*()"
 # Letters in lower case that Unicode normalization leaves alone: such a word is one piece.
 _PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
-_workers: dict[str, Callable[[str], bytes]] = {}
+_workers: dict[tuple[str, int], Callable[[str], bytes]] = {}
 
 
 def word_encoder(tokenizer_file: str, cached_words: int = CACHED_WORDS) -> Callable[[str], bytes]:
@@ -89,16 +89,22 @@ def word_encoder(tokenizer_file: str, cached_words: int = CACHED_WORDS) -> Calla
     return encode
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text), partition by partition in row order.
 
-    ``shard_start`` counts the ids before the document in its partition.
+    ``shard`` is the number of the partition, and ``shard_start`` counts the ids
+    before the document in it.  Both are stored, so a document's place in the
+    corpus depends neither on the names of files nor on how rows are dealt to them.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _workers:
-            _workers[tokenizer_file] = word_encoder(tokenizer_file)
-        to_ids, end, start = _workers[tokenizer_file], struct.pack("<i", end_id), 0
+        kind = (tokenizer_file, cached_words)
+        if kind not in _workers:
+            _workers.clear()
+            _workers[kind] = word_encoder(*kind)
+        to_ids, end, start = _workers[kind], struct.pack("<i", end_id), 0
         for batch in batches:
             for row in range(0, len(batch), 500):
                 part = batch.slice(row, 500)
@@ -109,6 +115,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
+                        "shard": part["shard"],
                         "shard_start": pa.array(start + ends[:-1]),
                         "n_tokens": pa.array(counts),
                         "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
@@ -116,21 +123,29 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
                 )
                 start += int(ends[-1])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, FILE_SCHEMA)
+    read = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("shard"))
+    return read.mapInArrow(encode, FILE_SCHEMA)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, order: list[Column] | None = None) -> None:
+def write_token_files(
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    order: list[Column] | None = None,
+    cached_words: int = CACHED_WORDS,
+) -> None:
     """Encode ``docs`` and write them as ORC files below the new folder ``path``.
 
-    Files follow each other by name in the order of ``order`` (ascending
-    ``doc_id`` if not given).
+    Documents follow each other in the order of ``order`` (ascending ``doc_id``
+    if not given).  A worker process keeps the ids of ``cached_words`` words.
     """
     order = order or [F.col("doc_id")]
     keys = [f"_order{i}" for i in range(len(order))]
     ranged = docs.select("doc_id", "text", *[c.alias(k) for c, k in zip(order, keys)])
     ranged = ranged.repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
     (
-        encode_documents(ranged, tokenizer_file, end_id)
+        encode_documents(ranged, tokenizer_file, end_id, cached_words)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.bloom.filter.fpp", str(BLOOM_FALSE_POSITIVES))
         .option("orc.row.index.stride", str(ROW_INDEX_STRIDE))
@@ -142,10 +157,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents, with ``start``: the number of ids in all documents before it.
 
-    Only the totals of the files, one short row each, are summed up over the
-    whole corpus and broadcast; a document's place in its file is stored with it.
+    Only the totals of the shards, one short row each, are summed up over the
+    whole corpus and broadcast; a document's place in its shard is stored with it.
     """
-    rows = spark.read.schema(FILE_SCHEMA).orc(path).withColumn("shard", F.col("_metadata.file_name"))
+    rows = spark.read.schema(FILE_SCHEMA).orc(path)
     totals = rows.groupBy("shard").agg(F.max(F.col("shard_start") + F.col("n_tokens")).alias("shard_tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("shard", F.coalesce(F.sum("shard_tokens").over(before), F.lit(0)).alias("shard_base"))

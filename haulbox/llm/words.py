@@ -61,11 +61,11 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=U64)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False) -> Words:
+def hash_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False, fold: bool = True) -> Words:
     """Hash the words of the texts that lie at ``offsets`` in the bytes ``data``.
 
     Words are separated by ASCII white space or, with ``letters``, by anything
-    but letters.  ASCII case is ignored.
+    but letters.  ASCII case is ignored, unless ``fold`` is false.
     """
     n = len(data)
     if not n:
@@ -80,7 +80,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False) ->
     stops = offsets[1:][offsets[1:] > 0] - 1
     ends[stops] = inside[stops]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    sums = np.cumsum(_FOLDED_VALUES[data] * _powers(_STEP, n), dtype=U64)
+    sums = np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * _powers(_STEP, n), dtype=U64)
     before = np.where(first > 0, sums[first - 1], U64(0))
     hashes = mixed((sums[last] - before) * _powers(_STEP_BACK, n)[first])
     return Words(data, hashes, first, last, np.searchsorted(first, offsets))
