@@ -21,16 +21,21 @@ from haulbox.llm.token_files import read_token_files, token_checksums, write_tok
 from haulbox.session import checkpoint_root, new_work_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# A text of which no language has this share is rejected as a jumble.
-MIN_LANGUAGE_SHARE = 0.4
+# A text is rejected as a jumble if its language changes again and again: after
+# fewer characters than this on average, over at least so many stretches.
+JUMBLE_CHARS, JUMBLE_STRETCHES = 40, 4
+# Token ids of so many words stay in a worker, little enough to leave room for the next run's stages.
+CACHED_WORDS = 200_000
 END_OF_DOCUMENT = 2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep texts in a known language, and set ``lang`` to it."""
+    """Keep texts in known languages, also in several, and set ``lang`` to the main one."""
     docs = docs.select(*COLUMNS)
     labelled = label_languages(docs, train_languages(docs), keep=COLUMNS)
-    known = labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE))
+    chars = F.aggregate("spans", F.lit(0), lambda total, span: total + span["last_char"] - span["first_char"] + 1)
+    jumble = (F.size("spans") >= JUMBLE_STRETCHES) & (chars < JUMBLE_CHARS * F.size("spans"))
+    known = labelled.where((F.col("lang_pred") != UNDETERMINED) & ~jumble)
     return known.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
@@ -55,8 +60,10 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Write token files in the order of ``docs`` and describe each document as read back."""
     path = new_work_dir(spark, "token_files")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    write_token_files(docs, path, tokenizer_file, END_OF_DOCUMENT, order)
+    # Numbers in the names of Spark's files give their order; as text they would sort wrongly from part 100,000 on.
+    number = lambda pattern: F.try_to_number(F.regexp_extract("_metadata.file_name", pattern, 1), F.lit("999999999999"))
+    order = [number(r"^part-(\d+)"), number(r"-c(\d+)[.]"), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    write_token_files(docs, path, tokenizer_file, END_OF_DOCUMENT, order, CACHED_WORDS)
     return token_checksums(read_token_files(spark, path))
 
 
