@@ -6,10 +6,15 @@ Smith-Waterman method, which forgives replaced, added and missing words.  The
 score of a match is the alignment's score as a share of the item's length in
 words: 1 for a whole copy, less for edits and for parts.
 
+In long items, the rarest of each few neighbouring sequences is a seed.  Edits
+leave only few sequences of a short item intact, so there all are seeds but
+those that are common in the documents.
+
 The benchmark is the query set: it is taken in blocks of bounded size, each
 sent to all tasks, and documents are read in place and never shuffled.  Words
 are runs of letters in lower case, so capitals, punctuation and marks between
-words hide no copy.  Null and empty texts on either side match nothing; items shorter than a seed are
+words hide no copy.  Han and Kana characters are words of their own, as such
+text has no spaces.  Null and empty texts on either side match nothing; items shorter than a seed are
 one seed as a whole.  Items that are alike are each reported.
 """
 
@@ -22,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulbox.llm.words import grams, hash_words, text_blocks
@@ -30,6 +35,12 @@ from haulbox.llm.words import grams, hash_words, text_blocks
 SEED_WORDS = 3
 # Of each stretch of so many neighbouring sequences in an item, the rarest is a seed.
 SEED_STRETCH = 4
+# In items of up to so many words all sequences are seeds, unless more than this
+# share of the documents' sequences are equal to them (and more than a few).
+SHORT_ITEM_WORDS = 50
+COMMON_SHARE, COMMON_LEAST = 1e-6, 10
+_OTHER_SIGNS = r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]"
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}])"
 MIN_SCORE = 0.5
 ITEMS_PER_BLOCK = 5_000
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, score double, first_word int, last_word int"
@@ -60,33 +71,42 @@ def _items(rows, seed_words: int) -> Items:
     return Items([r["item_id"] for r in rows], own, *(np.concatenate(x)[order] for x in (sequences, item, place)))
 
 
-def _how_common(docs: DataFrame, items: Items, seed_words: int) -> np.ndarray:
-    """For each sequence of ``items``, how often the documents hold it."""
+def _plain(text: Column) -> Column:
+    """Lower case, with spaces for punctuation beyond ASCII and around characters that are written without."""
+    text = F.regexp_replace(F.lower(text), _OTHER_SIGNS, " ")
+    return F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
+
+
+def _how_common(docs: DataFrame, items: Items, seed_words: int) -> tuple[np.ndarray, int]:
+    """For each sequence of ``items``, how often the documents hold it, and the number of all their sequences."""
     known = np.unique(items.sequences)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(known), dtype=np.int64)
+        total = np.zeros(len(known) + 1, dtype=np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"]):
                 found, _ = grams(hash_words(data, offsets, letters=True), seed_words)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                total += np.bincount(at[known[at] == found], minlength=len(known))
+                total += np.bincount(at[known[at] == found], minlength=len(total))
+                total[-1] += len(found)
         used = np.flatnonzero(total)
         yield pa.record_batch({"at": pa.array(used), "n": pa.array(total[used])})
 
     counts = docs.select("text").mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(len(known), dtype=np.int64)
+    total = np.zeros(len(known) + 1, dtype=np.int64)
     total[counts["at"].to_numpy(int)] = counts["n"]
-    return total[np.searchsorted(known, items.sequences)]
+    return total[np.searchsorted(known, items.sequences)], int(total[-1])
 
 
-def _rarest(items: Items, common: np.ndarray, stretch: int) -> np.ndarray:
-    """The rarest sequence of each stretch of each item, so that seeds cover the whole item."""
+def _seeds(items: Items, common: np.ndarray, n_sequences: int, stretch: int) -> np.ndarray:
+    """The rarest sequence of each stretch of each item, and all of short items that are not common."""
     part = items.place // stretch
     order = np.lexsort((items.place, common, part, items.item))
     new = np.ones(len(order), dtype=bool)
     new[1:] = (np.diff(items.item[order]) != 0) | (np.diff(part[order]) != 0)
-    return np.sort(order[new])
+    short = np.array([len(w) <= SHORT_ITEM_WORDS for w in items.words])[items.item]
+    rare = common <= max(COMMON_LEAST, COMMON_SHARE * n_sequences)
+    return np.union1d(order[new], np.flatnonzero(short & rare))
 
 
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
@@ -163,17 +183,17 @@ def benchmark_matches(
     """Passages of ``docs`` (doc_id, text) that match items of ``benchmark`` (item_id, text).
 
     Returns a row for each matching passage: document, item, score, and the
-    places of its first and last word among the document's runs of letters.
+    places of its first and last word among the document's words.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _plain(F.col("text")).alias("text"))
     rows = (
-        benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.lower("text").alias("text"))
+        benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), _plain(F.col("text")).alias("text"))
         .where(F.col("text").rlike(r"\p{L}"))
         .toLocalIterator()
     )
     found = [docs.sparkSession.createDataFrame([], MATCH_SCHEMA)]
     while block := list(islice(rows, items_per_block)):
         items = _items(block, seed_words)
-        seeds = _rarest(items, _how_common(docs, items, seed_words), seed_stretch)
+        seeds = _seeds(items, *_how_common(docs, items, seed_words), seed_stretch)
         found.append(_matches(docs, items, seeds, seed_words, min_score))
     return reduce(DataFrame.unionAll, found[1:] or found)

@@ -122,7 +122,15 @@ def train_toxicity(
     lists = sample["words"].combine_chunks()
     flat = np.asarray(lists.flatten()).view(U64)
     row = np.repeat(np.arange(len(toxic)), np.diff(np.asarray(lists.offsets)))
-    words, col, texts = np.unique(flat, return_inverse=True, return_counts=True)
+    groups = []
+    for group in identity_groups:
+        data = np.frombuffer(" ".join(group).encode(), dtype=np.uint8)
+        groups.append(hash_words(data, np.array([0, len(data)]), letters=True).hashes)
+    # Terms that no labelled text has get a weight too, or a swap with one of them would change the score.
+    words = np.unique(np.concatenate([flat, *groups]))
+    col = np.searchsorted(words, flat)
+    texts = np.bincount(col, minlength=len(words))
+    groups = [np.searchsorted(words, np.unique(group)) for group in groups]
 
     # First the words that matter at all, then their weights.
     common = texts >= MIN_TEXTS
@@ -131,12 +139,8 @@ def train_toxicity(
     rough, _ = _fit(row[keep], place[col[keep]], toxic, int(common.sum()), 0.12 / np.sqrt(max(len(toxic), 900)), 0.0, [], 150)
     telling = np.zeros(len(words), dtype=bool)
     telling[np.flatnonzero(common)[rough != 0]] = True
-    groups = []
-    for group in identity_groups:
-        data = np.frombuffer(" ".join(group).encode(), dtype=np.uint8)
-        hashes = hash_words(data, np.array([0, len(data)]), letters=True).hashes
-        groups.append(np.flatnonzero(np.isin(words, hashes)))
-        telling[groups[-1]] = True
+    for group in groups:
+        telling[group] = True
     place = np.cumsum(telling) - 1
     swaps = [(place[g], swap_penalty * texts[g] / len(toxic)) for g in groups if len(g) > 1]
     keep = telling[col]

@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from haulbox.llm import language
 from haulbox.llm.language import best_labels, label_languages, train_languages
 from haulbox.llm.toxicity import score_toxicity, train_toxicity
+from haulbox.llm.words import hash_words
 
 SYLLABLES = {"en": ["the", "ing", "wh", "and", "ou"], "fr": ["eau", "é", "oi", "les", "que"], "ru": ["ст", "ов", "при", "на"]}
 
@@ -91,6 +93,35 @@ def test_swapped_identity_terms_score_alike(spark):
     assert fair[3] > 0.5 and fair[4] == fair[5] < 0.5
 
 
+def test_a_swap_with_an_unseen_term_scores_alike(spark):
+    docs, labels = toxicity_rows()
+    docs = spark.createDataFrame([(i, t.replace("christian", "stone")) for i, t in docs], "doc_id bigint, text string")
+    model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    texts = [f"The {term} walk by the river" for term in ("muslim", "christian", "jewish")]
+    new = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = [r["score"] for r in score_toxicity(new, model).collect()]
+    assert max(scores) < 0.5 and max(scores) - min(scores) < 0.1
+
+
+def test_labels_of_long_texts_equal_those_of_whole_ones(spark):
+    rng = random.Random(11)
+    train = [(i, words(rng, lang, 60), lang) for i in range(20) for lang in SYLLABLES]
+    model = train_languages(spark.createDataFrame(train, "doc_id bigint, text string, lang string"))
+    parts = [words(rng, rng.choice(list(SYLLABLES)), rng.choice([3, 40, 900, 4_000])) for _ in range(300)]
+    text = ". ".join(parts)
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    assert len(data) > 3 * language.BLOCK_BYTES
+    found = hash_words(data, np.array([0, len(data)]), letters=True)
+    labels = best_labels(language.word_scores(found, model), found.bounds, language.SWITCH_PENALTY)
+    changes = np.flatnonzero(np.diff(labels, prepend=-1))
+    docs = spark.createDataFrame([(1, text), (2, "the" * 1_000_000)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in label_languages(docs, model).collect()}
+    assert [s["lang"] for s in got[1]["spans"]] == [model.langs[k] for k in labels[changes]]
+    starts = np.cumsum((data & 0xC0) != 0x80)[found.first[changes]] - 1
+    assert [s["first_char"] for s in got[1]["spans"]] == starts.tolist()
+    assert got[2]["lang_pred"] == "en" and got[2]["spans"][-1]["last_char"] == 2_999_999
+
+
 def test_no_labels_give_a_neutral_score(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")

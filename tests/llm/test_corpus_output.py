@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from haulbox.llm.curriculum import cycled_weights, in_training_order, mix_documents
 from haulbox.llm.syncmers import anchors, fingerprint, likeness
-from haulbox.llm.token_files import read_token_files, token_checksums, write_token_files
+from haulbox.llm.token_files import FILE_SCHEMA, read_token_files, token_checksums, write_token_files
 from haulbox.llm.url_cascade import build_cascade, is_listed, judge_urls
 
 MIX_DOCS = "doc_id bigint, text string, source string"
@@ -93,6 +93,23 @@ def test_token_files_round_trip(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_starts_do_not_depend_on_files(spark, tmp_path):
+    """Several files for each partition, and shard numbers of different length."""
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', cast(id % 7 as int))").alias("text"))
+    path, renamed = str(tmp_path / "tokens"), str(tmp_path / "renamed")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "10")
+    try:
+        write_token_files(docs.repartition(5), path, tokenizer_file, 2)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    wanted = [(i, sum(j % 7 + 1 for j in range(i))) for i in range(200)]
+    assert sorted((r["doc_id"], r["start"]) for r in read_token_files(spark, path).collect()) == wanted
+    stored = spark.read.schema(FILE_SCHEMA).orc(path)
+    stored.withColumn("shard", F.col("shard") + 99_998).write.orc(renamed)
+    assert sorted((r["doc_id"], r["start"]) for r in read_token_files(spark, renamed).collect()) == wanted
+
+
 def test_fingerprints(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdef", k=5)) for _ in range(900)]

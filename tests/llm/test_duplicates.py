@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+
+import numpy as np
 from collections import Counter
 
 from haulbox.llm.decontamination import align, benchmark_matches
@@ -129,6 +131,38 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert benchmark_matches(docs, benchmark.where("false")).count() == 0
 
 
+def edited_copy(rng: random.Random, words: list[str], share: float) -> list[str]:
+    """The words with some left out, replaced or followed by another."""
+    out = []
+    for word in words:
+        other = f"x{''.join(rng.choices('abcdefgh', k=6))}"
+        out += rng.choice([[], [other], [word, other]]) if rng.random() < share else [word]
+    return out
+
+
+def test_edited_short_items_are_found_as_by_full_alignment(spark):
+    rng = random.Random(21)
+    word = lambda: "".join(rng.choices("abcdefghijkl", k=5))
+    items = [[word() for _ in range(rng.choice([12, 20, 40]))] for _ in range(300)]
+    copies = [edited_copy(rng, item, rng.choice([0.15, 0.2])) for item in items]
+    docs = [(i, " ".join([word() for _ in range(50)] + copy + [word() for _ in range(50)])) for i, copy in enumerate(copies)]
+    number = {w: k for k, w in enumerate({w for x in (*items, *copies) for w in x})}
+    numbers = lambda words: np.array([number[w] for w in words], dtype=np.int64)
+    wanted = {i for i, (item, copy) in enumerate(zip(items, copies)) if align(numbers(copy), numbers(item))[0] >= 0.5 * len(item)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+    found = {r["doc_id"] for r in got if r["doc_id"] == r["item_id"]}
+    assert len(wanted) > 250 and len(wanted & found) >= 0.99 * len(wanted)
+
+
+def test_signs_beyond_ascii_hide_no_copy(spark):
+    items = ["the quick brown fox jumps over the lazy dog again today", "敏捷的棕色狐狸跳过了懒狗，今天又来一次"]
+    docs = ["so “the—quick—brown—fox—jumps…over’the”lazy—dog—again—today”", "他说：「敏捷的棕色狐狸跳过了懒狗。今天又来一次」！", "—…“”"]
+    table = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} bigint, text string")
+    got = benchmark_matches(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["score"]) for r in got) == [(0, 0, 1.0), (1, 1, 1.0)]
+
+
 def test_recurring_lines_are_dropped(spark):
     rng = random.Random(8)
     rows = []
