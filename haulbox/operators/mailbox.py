@@ -52,11 +52,13 @@ def in_scope_unread(messages: DataFrame, folder_rules: DataFrame, job: str) -> D
     return distinct_messages(scoped_unread_rows(messages, folder_rules, job))
 
 
-def mark_read_flags(snapshot: DataFrame, folder_rules: DataFrame, cutoff: F.Column) -> DataFrame:
-    """Add ``changed`` and clear ``unread`` for old unread mail in mark-read folders."""
-    names = F.broadcast(FR.folder_names(folder_rules, FR.MARK_READ).select(F.col("target").alias("_target"), F.lit(True).alias("_named")))
+def mark_folders_read(snapshot: DataFrame, folder_rules: DataFrame, job: str, where: F.Column | None = None) -> DataFrame:
+    """Add ``changed`` and clear ``unread`` for the unread mail in the folders of ``job``, or the part that ``where`` selects."""
+    names = F.broadcast(FR.folder_names(folder_rules, job).select(F.col("target").alias("_target"), F.lit(True).alias("_named")))
     flagged = snapshot.join(names, snapshot["folder_path"] == names["_target"], "left")
-    changed = F.col("unread") & F.col("_named").isNotNull() & (F.col("received_at") < cutoff)
+    changed = F.col("unread") & F.col("_named").isNotNull()
+    if where is not None:
+        changed = changed & where
     return (
         flagged.withColumn("changed", F.coalesce(changed, F.lit(False)))
         .withColumn("unread", F.col("unread") & ~F.col("changed"))
@@ -64,6 +66,11 @@ def mark_read_flags(snapshot: DataFrame, folder_rules: DataFrame, cutoff: F.Colu
     )
 
 
+def mark_read_flags(snapshot: DataFrame, folder_rules: DataFrame, cutoff: F.Column) -> DataFrame:
+    """Add ``changed`` and clear ``unread`` for old unread mail in mark-read folders."""
+    return mark_folders_read(snapshot, folder_rules, FR.MARK_READ, F.col("received_at") < cutoff)
+
+
 def mark_read_before_cutoff(messages: DataFrame, folder_rules: DataFrame, cutoff: F.Column) -> DataFrame:
     """New snapshot with old unread mail in the mark-read folders marked read."""
     snapshot = distinct_messages(messages.select(*SNAPSHOT_COLUMNS, "received_at"))

@@ -118,24 +118,20 @@ def _ordered(parts, field: str):
 def carrier_group_rollup(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Roll the rows of each carrier group up into its counts, lists and table.
 
-    ``rows`` are section rows with a non-NULL carrier name; an optional
-    ``email_group`` column feeds the CC groups, and ``template_key``,
-    ``mailbox``, ``run_at`` and ``to_list``, where present, are carried.  Output, one row per
+    ``rows`` are section rows with a non-NULL carrier name; ``template_key``,
+    ``mailbox`` and ``run_at``, where present, are carried.  Output, one row per
     ``(report_id, section_idx, carrier_name)``: the carried columns, ``n_rows``, ``row_idxs`` and ``cells`` in sheet then row order,
-    ``dest_names``, ``email_groups`` and ``load_ids`` (distinct and sorted), and
+    ``dest_names`` and ``load_ids`` (distinct and sorted), and
     ``table_rows`` (the body rows of the HTML table).  Unused outputs are pruned
     by the optimizer.
     """
-    if "email_group" not in rows.columns:
-        rows = rows.withColumn("email_group", F.lit(None).cast("string"))
-    carry = [c for c in ("template_key", "mailbox", "run_at", "to_list") if c in rows.columns]
+    carry = [c for c in ("template_key", "mailbox", "run_at") if c in rows.columns]
     escaped = _escaped_cells(rows)
     cells = F.array(*escaped)
     tds = [part for c in escaped for part in (F.lit("<td>"), c, F.lit("</td>"))]
     tr = F.concat(F.lit("<tr>"), *tds, F.lit("</tr>"))
     sliced = rows.select(
-        *GROUP_KEYS, *carry, "sheet_idx", "row_idx", "dest_name",
-        "email_group", "load_id",
+        *GROUP_KEYS, *carry, "sheet_idx", "row_idx", "dest_name", "load_id",
         F.expr(f"row_idx div {int(slice_rows)}").alias("slice"),
         cells.alias("cells"),
         tr.alias("tr"),
@@ -148,7 +144,6 @@ def carrier_group_rollup(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
         F.flatten(_ordered(F.collect_list(F.struct("row_idx", "cells")), "cells")).alias("cells"),
         F.array_join(_ordered(F.collect_list(F.struct("row_idx", "tr")), "tr"), "").alias("html"),
         F.collect_set("dest_name").alias("dest_names"),
-        F.collect_set("email_group").alias("email_groups"),
         F.collect_set("load_id").alias("load_ids"),
     )
     # Level 2: join the slices of each group in sheet and row order.
@@ -159,7 +154,6 @@ def carrier_group_rollup(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataF
         F.flatten(_ordered(F.collect_list(F.struct("sheet_idx", "slice", "cells")), "cells")).alias("cells"),
         F.array_join(_ordered(F.collect_list(F.struct("sheet_idx", "slice", "html")), "html"), "").alias("table_rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("dest_names")))).alias("dest_names"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("email_groups")))).alias("email_groups"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("load_ids")))).alias("load_ids"),
     )
 

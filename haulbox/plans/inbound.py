@@ -175,10 +175,14 @@ def unmatched_load_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mark_processed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New snapshot in which every message that got a reply draft is read."""
-    i = _inbound(spark, tables_dir)
-    # Every in-scope message gets a draft, so no draft needs to be built for this.
-    return mark_drafted_read(i.messages, i.in_scope.select("message_id")).select("message_id", "unread")
+    """New snapshot in which every message that got a reply draft is read.
+
+    Every unread message of an inbound folder gets a draft, so the broadcast
+    folder rules tell which ones are read now.
+    """
+    t = Tables(spark, tables_dir)
+    snapshot = distinct_messages(t.messages.select("message_id", "folder_path", "unread"))
+    return M.mark_folders_read(snapshot, t.folder_rules, FR.INBOUND).select("message_id", "unread")
 
 
 def mark_drafted_read(messages: DataFrame, drafted_ids: DataFrame) -> DataFrame:

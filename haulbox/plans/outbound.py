@@ -3,12 +3,12 @@
 Plan shape: the sheet routing and both directories are joined to the report
 rows without hints, so the planner broadcasts them while their measured size
 is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks
-again with run-time sizes) and shuffles both sides beyond it.  Rows without a
-usable contact are dropped before the main wide step, the two-level
-carrier-group rollup.  Templates, fixed-size configuration, are broadcast
-onto the rolled-up groups; signatures are joined as their size allows.  Draft numbers come from the group
-keys alone (a window per report over keys only), so a report's rendered
-drafts never pass through one task.
+again with run-time sizes) and shuffles both sides beyond it.  Whole report
+rows pass only through the two-level carrier-group rollup; contacts, mail
+groups and signatures are looked up for the groups' keys.  Templates, fixed-size
+configuration, are broadcast onto the rolled-up groups.  Draft numbers come from
+the group keys alone (a window per report over keys only), so a report's
+rendered drafts never pass through one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulbox.functions.text import strip_ws
+from haulbox.functions.text import empty_strings, strip_ws
 from haulbox.operators import directories as D
 from haulbox.operators import reports as R
 from haulbox.operators import signatures as S
@@ -78,26 +78,42 @@ class Outbound:
     def rollup(self, rows: DataFrame) -> DataFrame:
         return R.carrier_group_rollup(rows, self.slice_rows)
 
+    @cached_property
+    def group_ccs(self) -> DataFrame:
+        """The distinct, sorted mail groups of each carrier group, from its distinct destinations."""
+        named = self.carrier_rows.where(F.col("dest_name").isNotNull()).select(*R.GROUP_KEYS, "dest_name").distinct()
+        found = named.join(self.destinations, "dest_name")
+        return found.groupBy(*R.GROUP_KEYS).agg(F.array_sort(F.collect_set("email_group")).alias("email_groups"))
+
     @cached_property
     def all_groups(self) -> DataFrame:
         """Rolled-up groups of all carrier rows, with their CC groups."""
-        return self.rollup(D.attach_email_groups(self.carrier_rows, self.destinations))
+        return self.with_ccs(self.rollup(self.carrier_rows))
 
-    @cached_property
-    def draft_groups(self) -> DataFrame:
-        """Rolled-up groups that have a contact; other rows never reach the shuffle."""
-        rows = D.attach_contacts(self.carrier_rows, self.carriers, "inner")
-        return self.rollup(D.attach_email_groups(rows, self.destinations))
+    def with_ccs(self, groups: DataFrame) -> DataFrame:
+        ccs = groups.join(self.group_ccs, R.GROUP_KEYS, "left")
+        return ccs.withColumn("email_groups", F.coalesce("email_groups", empty_strings()))
 
     @cached_property
-    def draft_seq(self) -> DataFrame:
-        """Draft order per report: last section first, then carrier name.
+    def draft_groups(self) -> DataFrame:
+        """Rolled-up groups that have a contact, with their CC groups.
 
-        Only groups whose template exists become drafts and are numbered.
+        Contacts and mail groups are looked up for the keys of the groups
+        alone.  They meet the rendered rows where these lie after the rollup,
+        so whole report rows are never shuffled for a lookup.
         """
+        contacts = self.groups_with_contact.select(*R.GROUP_KEYS, "to_list")
+        return self.with_ccs(self.rollup(self.carrier_rows).join(contacts, R.GROUP_KEYS))
+
+    def numbered(self, groups: DataFrame) -> DataFrame:
+        """``seq`` of each group in its report: last section first, then carrier name."""
         order = Window.partitionBy("report_id").orderBy(F.col("section_idx").desc(), F.col("carrier_name").asc())
-        drafted = self.groups_with_contact.join(self.templates.select("template_key"), "template_key", "left_semi")
-        return drafted.select(*R.GROUP_KEYS, F.row_number().over(order).cast("int").alias("seq"))
+        return groups.select(*R.GROUP_KEYS, F.row_number().over(order).cast("int").alias("seq"))
+
+    @cached_property
+    def draft_seq(self) -> DataFrame:
+        """Numbers of the drafts; groups whose template is missing become none and are not numbered."""
+        return self.numbered(self.groups_with_contact.join(self.templates.select("template_key"), "template_key", "left_semi"))
 
     @cached_property
     def templates(self) -> DataFrame:
@@ -113,12 +129,18 @@ class Outbound:
         return S.signature_inline_image(S.signature_join(senders, self.t.signature_files))
 
     @cached_property
-    def rendered(self) -> DataFrame:
-        """Draft groups with template, subject, body and send time."""
+    def group_signatures(self) -> DataFrame:
+        """The signature of each draft group's desk, by the group's keys."""
         sig = self.signatures.select(
             "mailbox", F.col("html").alias("signature_html"), "attachment_path", "attachment_cid"
         )
-        g = self.draft_groups.join(self.templates, "template_key").join(sig, "mailbox", "left")
+        desks = self.t.report_sheets.select("report_id", "mailbox").distinct().join(sig, "mailbox")
+        return self.groups_with_contact.select(*R.GROUP_KEYS).join(desks.drop("mailbox"), "report_id")
+
+    @cached_property
+    def rendered(self) -> DataFrame:
+        """Draft groups with template, subject, body and send time."""
+        g = self.draft_groups.join(self.templates, "template_key").join(self.group_signatures, R.GROUP_KEYS, "left")
         table = R.html_table(F.col("table_rows"))
         return g.select(
             *R.GROUP_KEYS,
@@ -288,8 +310,9 @@ def signature_inline_image(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def draft_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The position of each draft in its report."""
-    return _outbound(spark, tables_dir).draft_seq
+    """The position in its report of each carrier group with a contact."""
+    o = _outbound(spark, tables_dir)
+    return o.numbered(o.groups_with_contact)
 
 
 def carrier_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:

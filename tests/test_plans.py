@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -51,3 +52,16 @@ def test_purge_reads_only_the_columns_it_needs(spark, generated):
     plan = _plan(upkeep.purge_folders(spark, generated))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "messages" in line]
     assert scan and all("body" not in line and "html_body" not in line for line in scan)
+
+
+def test_whole_report_rows_are_shuffled_twice_at_most(spark, generated):
+    """Without broadcasts, cells pass through the join with the sheets and the rollup only."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        execution = outbound.carrier_drafts(spark, generated)._jdf.queryExecution()
+        text = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [node.splitlines()[1] for node in text.split("\n\n") if re.match(r"\(\d+\) Exchange", node.strip())]
+    heavy = [line for line in shuffled if re.search(r"\b(notes|html|html_body|table_rows)#|collect_list", line)]
+    assert len(shuffled) > 5 and len(heavy) <= 2, heavy
