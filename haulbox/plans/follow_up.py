@@ -19,7 +19,7 @@ from haulbox.plans.outbound import Outbound
 from haulbox.sources.tables import Tables
 
 
-def _address(col: Column) -> Column:
+def address(col: Column) -> Column:
     """An address for comparison: stripped, in ASCII lower case; blank is NULL."""
     return TX.ascii_lower(TX.strip_to_null(col))
 
@@ -30,7 +30,7 @@ def load_mail(messages: DataFrame, loads: DataFrame) -> DataFrame:
     Every folder counts, read or unread; repeated messages count once.
     """
     named = RP.with_load_ids(messages.select("message_id", "received_at", "sender", "subject", "body"))
-    mail = named.select("message_id", "received_at", _address(F.col("sender")).alias("address"), F.explode("load_ids").alias("load_id"))
+    mail = named.select("message_id", "received_at", address(F.col("sender")).alias("address"), F.explode("load_ids").alias("load_id"))
     return mail.join(loads.select("load_id").distinct(), "load_id", "left_semi").distinct()
 
 
@@ -67,23 +67,28 @@ def later_mail(asked: DataFrame, mail: DataFrame) -> DataFrame:
     )
 
 
-def request_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per status request and load: how much later mail names the load, and whether the carrier answered."""
-    o = Outbound(spark, tables_dir)
+def requested_loads(o: Outbound) -> DataFrame:
+    """Each distinct load that a status request asks about, with the request's key, ``to_list`` and ``sent_at``."""
     sent_at = F.concat(R.deferred_send_time(F.col("run_at")), F.lit(":00")).cast("timestamp_ntz")
-    asked = (
+    return (
         D.attach_contacts(o.carrier_rows, o.carriers)
         .join(o.templates, "template_key", "left_semi")
         .select(*R.GROUP_KEYS, "load_id", "to_list", sent_at.alias("sent_at"))
         .distinct()
     )
+
+
+def request_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status request and load: how much later mail names the load, and whether the carrier answered."""
+    o = Outbound(spark, tables_dir)
+    asked = requested_loads(o)
     mail = load_mail(o.t.messages, asked)
     last_from = mail.groupBy("load_id", "address").agg(F.max("received_at").alias("last_at"))
     answered = (
         asked.select("load_id", "to_list", "sent_at")
         .distinct()
         .withColumn("address", F.explode(F.split("to_list", ";")))
-        .withColumn("address", _address(F.col("address")))
+        .withColumn("address", address(F.col("address")))
         .join(last_from, ["load_id", "address"])
         .where("last_at > sent_at")
         .select("load_id", "to_list", "sent_at", F.lit(True).alias("answered"))

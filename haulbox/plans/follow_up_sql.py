@@ -14,19 +14,16 @@ mail AS (
 )
 """
 
-REQUEST_FOLLOW_UP_SQL = with_ctes(
-    ROUTING_CTE,
-    DIRECTORY_CTE,
-    LOAD_MAIL_CTE,
-    f"""
+ASKED_CTE = f"""
 asked AS (
   SELECT DISTINCT report_id, section_idx, carrier_name, load_id,
          date_trunc('minute', run_at + INTERVAL 3 HOUR)::TIMESTAMP AS sent_at,
          list_transform(string_split(to_list, ';'), lambda a: {ascii_lower_sql(strip_sql('a'))}) AS addresses
   FROM crows JOIN carriers USING (carrier_name) WHERE template_key IN (SELECT template_key FROM templates)
 )
-""",
-) + """
+"""
+
+REQUEST_FOLLOW_UP_SQL = with_ctes(ROUTING_CTE, DIRECTORY_CTE, LOAD_MAIL_CTE, ASKED_CTE) + """
 SELECT report_id, section_idx, carrier_name, a.load_id, sent_at, count(message_id) AS n_later,
        min(received_at) AS first_later_at, coalesce(bool_or(list_contains(addresses, address)), false) AS answered
 FROM asked a LEFT JOIN mail m ON m.load_id = a.load_id AND received_at > sent_at

@@ -10,7 +10,8 @@ import os
 
 import pytest
 
-from haulbox.plans import follow_up, follow_up_sql, inbound, inbound_sql, outbound, outbound_sql, upkeep, upkeep_sql
+from haulbox.plans import follow_up, follow_up_sql, inbound, inbound_sql, load_tracking, load_tracking_sql
+from haulbox.plans import near_names, near_names_sql, outbound, outbound_sql, upkeep, upkeep_sql
 
 from compare import diff, duck
 
@@ -18,6 +19,7 @@ PAIRS = [
     (name[: -len("_SQL")].lower(), plan, sql_module)
     for plan, sql_module in (
         (outbound, outbound_sql), (upkeep, upkeep_sql), (inbound, inbound_sql), (follow_up, follow_up_sql),
+        (load_tracking, load_tracking_sql), (near_names, near_names_sql),
     )
     for name in vars(sql_module)
     if name.endswith("_SQL")
