@@ -27,10 +27,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbox.llm.words import grams, hash_words, text_blocks
+from haulbox.llm.words import Words, grams, hash_words, returning_memory, text_blocks, without_signs
 
 SEED_WORDS = 3
 # Of each stretch of so many neighbouring sequences in an item, the rarest is a seed.
@@ -39,8 +39,6 @@ SEED_STRETCH = 4
 # share of the documents' sequences are equal to them (and more than a few).
 SHORT_ITEM_WORDS = 50
 COMMON_SHARE, COMMON_LEAST = 1e-6, 10
-_OTHER_SIGNS = r"[\p{P}\p{S}\p{Z}&&[^\x00-\x7F]]"
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}])"
 MIN_SCORE = 0.5
 ITEMS_PER_BLOCK = 5_000
 MATCH_SCHEMA = "doc_id bigint, item_id bigint, score double, first_word int, last_word int"
@@ -56,11 +54,17 @@ class Items(NamedTuple):
     place: np.ndarray
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Runs of letters, and Han and Kana characters by themselves."""
+    data, cuts = without_signs(data)
+    return hash_words(data, offsets, letters=True, cuts=cuts)
+
+
 def _items(rows, seed_words: int) -> Items:
     texts = pa.array([r["text"] or "" for r in rows], pa.string())
     own, sequences, item, place = [], [], [], []
     for row, _, data, offsets in text_blocks(texts):
-        words = hash_words(data, offsets, letters=True)
+        words = _words(data, offsets)
         own += [words.hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
         found, bounds = grams(words, seed_words)
         counts = np.diff(bounds)
@@ -71,12 +75,6 @@ def _items(rows, seed_words: int) -> Items:
     return Items([r["item_id"] for r in rows], own, *(np.concatenate(x)[order] for x in (sequences, item, place)))
 
 
-def _plain(text: Column) -> Column:
-    """Lower case, with spaces for punctuation beyond ASCII and around characters that are written without."""
-    text = F.regexp_replace(F.lower(text), _OTHER_SIGNS, " ")
-    return F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $1 ")).otherwise(text)
-
-
 def _how_common(docs: DataFrame, items: Items, seed_words: int) -> tuple[np.ndarray, int]:
     """For each sequence of ``items``, how often the documents hold it, and the number of all their sequences."""
     known = np.unique(items.sequences)
@@ -85,14 +83,14 @@ def _how_common(docs: DataFrame, items: Items, seed_words: int) -> tuple[np.ndar
         total = np.zeros(len(known) + 1, dtype=np.int64)
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch["text"]):
-                found, _ = grams(hash_words(data, offsets, letters=True), seed_words)
+                found, _ = grams(_words(data, offsets), seed_words)
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
                 total += np.bincount(at[known[at] == found], minlength=len(total))
                 total[-1] += len(found)
         used = np.flatnonzero(total)
         yield pa.record_batch({"at": pa.array(used), "n": pa.array(total[used])})
 
-    counts = docs.select("text").mapInArrow(count, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select("text").mapInArrow(returning_memory(count), "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(len(known) + 1, dtype=np.int64)
     total[counts["at"].to_numpy(int)] = counts["n"]
     return total[np.searchsorted(known, items.sequences)], int(total[-1])
@@ -135,7 +133,7 @@ def _matches(docs: DataFrame, items: Items, seeds: np.ndarray, seed_words: int,
             doc_ids = batch["doc_id"]
             out = []
             for row, _, data, offsets in text_blocks(batch["text"]):
-                words = hash_words(data, offsets, letters=True)
+                words = _words(data, offsets)
                 found, bounds = grams(words, seed_words)
                 lo, hi = np.searchsorted(sequences, found), np.searchsorted(sequences, found, side="right")
                 hit = np.flatnonzero(hi > lo)
@@ -169,7 +167,7 @@ def _matches(docs: DataFrame, items: Items, seeds: np.ndarray, seed_words: int,
                 }
             )
 
-    return docs.mapInArrow(search, MATCH_SCHEMA)
+    return docs.mapInArrow(returning_memory(search), MATCH_SCHEMA)
 
 
 def benchmark_matches(
@@ -185,9 +183,9 @@ def benchmark_matches(
     Returns a row for each matching passage: document, item, score, and the
     places of its first and last word among the document's words.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _plain(F.col("text")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     rows = (
-        benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), _plain(F.col("text")).alias("text"))
+        benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.lower("text").alias("text"))
         .where(F.col("text").rlike(r"\p{L}"))
         .toLocalIterator()
     )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from haulbox.llm.samples import bounded_sample
-from haulbox.llm.words import U64, Words, hash_words, text_blocks
+from haulbox.llm.words import U64, Words, hash_words, returning_memory, text_blocks
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 20_000
@@ -134,7 +134,7 @@ def train_languages(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> L
     counts = (
         bounded_sample(rows, "doc_id", max_docs)
         .select("text", "lang")
-        .mapInArrow(count, "lang string, bucket bigint, n bigint")
+        .mapInArrow(returning_memory(count), "lang string, bucket bigint, n bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
         .toPandas()
@@ -327,4 +327,4 @@ def label_languages(
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     read = docs.select(*keep, *{"text"}.difference(keep), lettered.alias("_lettered"))
     schema = StructType([*docs.select(*keep).schema.fields, *_LABELS.fields])
-    return read.mapInArrow(label, schema)
+    return read.mapInArrow(returning_memory(label), schema)

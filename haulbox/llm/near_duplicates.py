@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbox.llm.words import U64, grams, hash_words, mixed, text_blocks
+from haulbox.llm.words import U64, grams, hash_words, mixed, returning_memory, text_blocks
 from haulbox.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -96,7 +96,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
                 )
 
     schema = "doc_id bigint, n_shingles bigint, set_key bigint, bands array<bigint>"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(returning_memory(sketch), schema)
 
 
 def bucket_members(sketches: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def sketch_parities(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
                 )
 
     schema = "doc_id bigint, n_shingles bigint, parities binary"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(returning_memory(sketch), schema)
 
 
 def possible_links(members: DataFrame, sketches: DataFrame, min_similarity: int) -> DataFrame:
@@ -223,7 +223,7 @@ def confirm_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, min_sim
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(confirm, "a bigint, b bigint")
+        .mapInArrow(returning_memory(confirm), "a bigint, b bigint")
     )
 
 

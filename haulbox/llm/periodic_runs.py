@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbox.llm.words import U64, hash_words, mixed, text_blocks
+from haulbox.llm.words import U64, hash_words, mixed, returning_memory, text_blocks
 
 MIN_LENGTH = 12
 RUNS_SCHEMA = "doc_id bigint, n_words int, runs array<struct<start:int,length:int,period:int>>, text string"
@@ -245,4 +245,4 @@ def periodic_runs(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
                     }
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(judge, RUNS_SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(returning_memory(judge), RUNS_SCHEMA)

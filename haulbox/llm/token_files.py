@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulbox.llm.words import returning_memory
+
 FILE_SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens int, ids array<int>"
 BLOOM_FALSE_POSITIVES = 0.01
 ROW_INDEX_STRIDE = 1_000
@@ -124,7 +126,7 @@ def encode_documents(
                 start += int(ends[-1])
 
     read = docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("shard"))
-    return read.mapInArrow(encode, FILE_SCHEMA)
+    return read.mapInArrow(returning_memory(encode), FILE_SCHEMA)
 
 
 def write_token_files(
@@ -186,4 +188,4 @@ def token_checksums(stored: DataFrame) -> DataFrame:
                 }
             )
 
-    return stored.mapInArrow(checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return stored.mapInArrow(returning_memory(checksums), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -8,7 +8,9 @@ visits single words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import unicodedata
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,11 +63,59 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=U64)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False, fold: bool = True) -> Words:
+def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work``, the function of an Arrow task, giving memory back after each batch.
+
+    Workers live on between tasks, and what they keep for later adds up on an executor.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def taken() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch
+                del batch
+                pa.default_memory_pool().release_unused()
+
+        yield from work(taken())
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
+@functools.cache
+def _signs() -> np.ndarray:
+    """Whether each character of Unicode's first plane beyond ASCII is punctuation, a symbol or a space."""
+    return np.array([c > 0x7F and unicodedata.category(chr(c))[0] in "PSZ" for c in range(1 << 16)])
+
+
+# Characters that are written without spaces between words: kana and Han.
+_UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF))
+
+
+def without_signs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``data`` with spaces for signs beyond ASCII, and the places around characters that are words of their own."""
+    lead = np.flatnonzero((data >= 0xC2) & (data < 0xF0))
+    if not len(lead):
+        return data, lead
+    a, b, c = (np.take(data, lead + k, mode="clip").astype(np.int64) for k in range(3))
+    wide = a >= 0xE0
+    point = np.where(wide, ((a & 0x0F) << 12) | ((b & 0x3F) << 6) | (c & 0x3F), ((a & 0x1F) << 6) | (b & 0x3F))
+    sign = _signs()[point]
+    data = data.copy()
+    for k in range(3):
+        data[lead[sign & (wide | (k < 2))] + k] = 0x20
+    alone = lead[np.logical_or.reduce([(point >= first) & (point <= last) for first, last in _UNSPACED]) & ~sign]
+    return data, np.unique(np.concatenate([alone, alone + 3]))
+
+
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, letters: bool = False, fold: bool = True, cuts: np.ndarray | None = None
+) -> Words:
     """Hash the words of the texts that lie at ``offsets`` in the bytes ``data``.
 
     Words are separated by ASCII white space or, with ``letters``, by anything
-    but letters.  ASCII case is ignored, unless ``fold`` is false.
+    but letters.  ASCII case is ignored, unless ``fold`` is false.  A word also
+    ends before each of the places ``cuts``.
     """
     n = len(data)
     if not n:
@@ -79,6 +129,9 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, letters: bool = False, fol
     begins[starts] = inside[starts]
     stops = offsets[1:][offsets[1:] > 0] - 1
     ends[stops] = inside[stops]
+    if cuts is not None and len(cuts):
+        begins[cuts[cuts < n]] = inside[cuts[cuts < n]]
+        ends[cuts[cuts > 0] - 1] = inside[cuts[cuts > 0] - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.cumsum((_FOLDED_VALUES if fold else _BYTE_VALUES)[data] * _powers(_STEP, n), dtype=U64)
     before = np.where(first > 0, sums[first - 1], U64(0))
