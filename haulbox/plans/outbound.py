@@ -340,13 +340,18 @@ def draft_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     (``position`` is the 0-based place in the cell) so that they can be
     checked.  Entries that are empty after stripping are left out.
     """
+    o = _outbound(spark, tables_dir)
     cells = F.array(
         F.struct(F.lit("to").alias("field"), F.col("to_list").alias("cell")),
-        F.struct(F.lit("cc").alias("field"), F.col("cc_list").alias("cell")),
+        F.struct(F.lit("cc").alias("field"), F.array_join("email_groups", ";").alias("cell")),
     )
+    # Only the distinct destinations of each group are needed, not its table.
+    named = D.attach_contacts(o.carrier_rows, o.carriers).join(o.templates, "template_key", "left_semi")
+    groups = D.attach_email_groups(named.select(*R.GROUP_KEYS, "to_list", "dest_name").distinct(), o.destinations)
     return (
-        _outbound(spark, tables_dir)
-        .rendered.select(*R.GROUP_KEYS, F.inline(cells))
+        groups.groupBy(*R.GROUP_KEYS, "to_list")
+        .agg(F.array_sort(F.collect_set("email_group")).alias("email_groups"))
+        .select(*R.GROUP_KEYS, F.inline(cells))
         .select(*R.GROUP_KEYS, "field", F.posexplode(F.split("cell", ";")).alias("position", "raw"))
         .select(*R.GROUP_KEYS, "field", "position", strip_ws(F.col("raw")).alias("address"))
         .where(F.col("address") != "")
