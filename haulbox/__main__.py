@@ -4,6 +4,7 @@
     python -m haulbox workbooks --tables DIR --outbox DIR --out DIR \\
         --reports DIR --carriers FILE --destinations FILE --runs FILE
     python -m haulbox inbound   --tables DIR --outbox DIR --out DIR
+    python -m haulbox mail      --tables DIR --outbox DIR --out DIR --mail DIR
     python -m haulbox mark-read --tables DIR --out DIR --date 2026-09-15 --hour 6
     python -m haulbox purge     --tables DIR --out DIR
     python -m haulbox upkeep    --tables DIR --out DIR --date 2026-09-15 --hour 6
@@ -39,7 +40,8 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="haulbox")
-    parser.add_argument("job", choices=["outbound", "workbooks", "inbound", "mark-read", "purge", "upkeep", "replies"])
+    jobs = ["outbound", "workbooks", "inbound", "mail", "mark-read", "purge", "upkeep", "replies"]
+    parser.add_argument("job", choices=jobs)
     parser.add_argument("--tables", required=True, help="folder of the exported tables")
     parser.add_argument("--out", help="fresh folder for snapshots, counts and exceptions")
     parser.add_argument("--outbox", help="outbox table folder")
@@ -51,6 +53,7 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--carriers", help="carrier directory workbook")
     parser.add_argument("--destinations", help="destination directory workbook")
     parser.add_argument("--runs", help="CSV file of report_id, mailbox and run_at")
+    parser.add_argument("--mail", help="folder of exported mail files (mbox)")
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -62,6 +65,8 @@ def main(argv: list[str] | None = None) -> dict:
         )
     elif args.job == "inbound":
         paths = runs.run_inbound(spark, args.tables, args.outbox, args.out)
+    elif args.job == "mail":
+        paths = runs.run_mail_inbound(spark, args.mail, args.tables, args.outbox, args.out)
     elif args.job == "mark-read":
         paths = runs.run_mark_read(spark, args.tables, args.out, args.date, args.hour)
     elif args.job == "purge":

@@ -21,6 +21,7 @@ from haulbox.operators import mailbox as M
 from haulbox.operators import panels as P
 from haulbox.operators import replies as RP
 from haulbox.session import checkpoint_root
+from haulbox.sources.mail_files import mail_faults, mail_messages, scan_mail_files
 from haulbox.sources.tables import Tables, distinct_messages
 
 MESSAGE_COLUMNS = [
@@ -104,6 +105,17 @@ class Inbound:
         return RP.reply_all(self.with_bodies)
 
 
+def inbound_from_mail_files(spark: SparkSession, mail_dir: str, tables_dir: str) -> tuple[Inbound, DataFrame]:
+    """The inbound job over exported mail files, and its exceptions (``job``, ``item_key``, ``reason``).
+
+    All mail comes from the files below ``mail_dir``, which are only read;
+    folder rules and load pages come from ``tables_dir``.
+    """
+    scanned = scan_mail_files(spark, mail_dir)
+    t = Tables(spark, tables_dir)
+    return Inbound(mail_messages(scanned), t.folder_rules, t.panel_words), mail_faults(scanned)
+
+
 def _inbound(spark: SparkSession, tables_dir: str) -> Inbound:
     return Inbound.from_tables(spark, tables_dir)
 

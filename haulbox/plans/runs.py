@@ -85,6 +85,15 @@ def run_inbound(spark: SparkSession, tables_dir: str, outbox_path: str, out_dir:
     return paths
 
 
+def run_mail_inbound(spark: SparkSession, mail_dir: str, tables_dir: str, outbox_path: str, out_dir: str) -> dict[str, str]:
+    """Append replies to the mail of exported mail files to the outbox; write the files that hold unreadable mail."""
+    paths = _paths(out_dir, "exceptions")
+    job, exceptions = inbound.inbound_from_mail_files(spark, mail_dir, tables_dir)
+    OB.append_drafts(spark, OB.reply_drafts(job.replies), outbox_path, OB.REPLY)
+    exceptions.write.mode("errorifexists").parquet(paths["exceptions"])
+    return paths
+
+
 def run_mark_read(
     spark: SparkSession, tables_dir: str, out_dir: str, run_date: dt.date | None = None, hour: int = 6
 ) -> dict[str, str]:
