@@ -16,8 +16,12 @@ twice is a repeat, wherever its copies lie, and no pairs are formed.
 An entry holds a hash of 16 bits for each word near its place, enough to
 measure matches up to ``min_words`` words to either side; longer matches are
 the union of those of their suffixes.  Words are compared without ASCII case.
-Null texts, and texts with fewer than ``min_words`` words, have no repeats.  A
+Null texts, texts with fewer than ``min_words`` words, and rows without id have no repeats.  A
 passage that repeats inside one document counts as well.
+
+To remove repeats, each run of ``min_words`` words stays where it occurs first,
+by document and place, and its other copies go.  Every word removed so still
+stands in an earlier copy.
 """
 
 from __future__ import annotations
@@ -26,10 +30,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbox.llm.words import U64, grams, hash_words, mixed, text_blocks
+from haulbox.functions.joins import salted_left_join
+from haulbox.llm.words import U64, grams, hash_words, mixed, returning_memory, text_blocks
 from haulbox.session import checkpoint_root
 
 MIN_WORDS = 50
@@ -91,6 +97,7 @@ def suffix_entries(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     }
                 )
 
+    docs = docs.where("doc_id IS NOT NULL")
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(select, ENTRY_SCHEMA)
 
 
@@ -232,3 +239,111 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("doc_id", F.inline("spans"))
         .withColumn("n_words", F.col("last_word") - F.col("first_word") + 1)
     )
+
+
+def _listed_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and last word of each span of a column of lists."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    spans = column.flatten()
+    first, last = (spans.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(2))
+    return np.repeat(np.arange(len(counts)), counts), first, last
+
+
+def _spans_of_documents(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("spans"))
+
+
+def _runs_inside(docs: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """Hash and place of every run of ``min_words`` words that lies in one of the ``passages``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, offsets in text_blocks(batch["text"], 1 << 19):
+                hashes, bounds = grams(hash_words(data, offsets), min_words)
+                text, first, last = _listed_spans(batch["spans"].slice(row, end - row))
+                n = last - first - min_words + 2
+                text, place = np.repeat(text, n), np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].slice(row, end - row).take(pa.array(text)),
+                        "place": pa.array(place, pa.int32()),
+                        "run": pa.array(hashes[bounds[text] + place].view(np.int64)),
+                    }
+                )
+
+    marked = docs.select(F.col("doc_id").cast("bigint"), "text").join(_spans_of_documents(passages), "doc_id")
+    return marked.mapInArrow(returning_memory(find), "doc_id bigint, place int, run bigint")
+
+
+def passage_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Repeated passages of ``docs`` (doc_id, text), each linked to the copy that stays.
+
+    Returns ``doc_id``, ``first_word``, ``last_word``, ``original_doc_id``,
+    ``original_word`` (where the first copy begins) and ``kept``, true for the
+    first copy itself.  A passage whose parts occur first in different places
+    has a row for each part, and these may overlap.  Documents without id are
+    left out; rows that repeat an id count as one document and must be equal.
+
+    Work and shuffles grow with the number of words in repeated passages.
+    """
+    passages = repeated_passages(docs, min_words).checkpoint()
+    runs = _runs_inside(docs.dropDuplicates(["doc_id"]), passages, min_words).checkpoint()
+    # Partial minima keep a run with very many copies from meeting in one task.
+    in_document = runs.groupBy("run", "doc_id").agg(F.min("place").alias("place"))
+    firsts = in_document.groupBy("run").agg(
+        F.min("doc_id").alias("original_doc_id"), F.min_by("place", "doc_id").alias("original_place")
+    )
+    linked = salted_left_join(runs, firsts, "run", "doc_id").withColumn("shift", F.col("place") - F.col("original_place"))
+    # Places that follow each other, and whose originals do too, belong to one passage.
+    same = ["doc_id", "original_doc_id", "shift"]
+    stretch = F.col("place") - F.row_number().over(Window.partitionBy(*same).orderBy("place"))
+    return (
+        linked.withColumn("stretch", stretch)
+        .groupBy(*same, "stretch")
+        .agg(F.min("place").alias("first_word"), (F.max("place") + min_words - 1).alias("last_word"))
+        .select(
+            "doc_id",
+            "first_word",
+            "last_word",
+            "original_doc_id",
+            (F.col("first_word") - F.col("shift")).alias("original_word"),
+            ((F.col("doc_id") == F.col("original_doc_id")) & (F.col("shift") == 0)).alias("kept"),
+        )
+    )
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the words of their spans and the white space after these."""
+    for batch in batches:
+        for row, end, data, offsets in text_blocks(batch["text"], 1 << 19):
+            words = hash_words(data, offsets)
+            text, first, last = _listed_spans(batch["spans"].slice(row, end - row))
+            after = words.bounds[text] + last + 1
+            stops = offsets[text + 1]
+            inside = after < words.bounds[text + 1]
+            stops[inside] = words.first[after[inside]]
+            steps = np.zeros(len(data) + 1, dtype=np.int64)
+            np.add.at(steps, words.first[words.bounds[text] + first], 1)
+            np.add.at(steps, stops, -1)
+            keep = np.cumsum(steps)[:-1] == 0
+            left = np.concatenate([[0], np.cumsum(keep)])[offsets].astype(np.int64)
+            texts = pa.Array.from_buffers(
+                pa.large_string(), end - row, [None, pa.py_buffer(left.tobytes()), pa.py_buffer(data[keep].tobytes())]
+            ).cast(pa.string())
+            missing = batch["text"].slice(row, end - row).is_null()
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"].slice(row, end - row), "text": pc.if_else(missing, pa.scalar(None, pa.string()), texts)}
+            )
+
+
+def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` (doc_id, text) with repeated passages only where they occur first.
+
+    Returns ``doc_id`` and ``text`` of every row.  Texts without repeats, null
+    texts and rows without id stay as they are.
+    """
+    copies = _spans_of_documents(passage_copies(docs, min_words).where("NOT kept"))
+    marked = docs.select(F.col("doc_id").cast("bigint"), "text").join(copies, "doc_id", "left")
+    return marked.mapInArrow(returning_memory(_cut), "doc_id bigint, text string")

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from haulbox.session import checkpoint_root
 
-BITS_PER_KEY = 10
-HASHES = 5
+BITS_PER_HASH = 2
+LEAST_HASHES = 5
+# With two bits for each hash of a key, so many of all bits are set at most.
+BITS_SET = 1 - math.exp(-1 / BITS_PER_HASH)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,50 +63,49 @@ def url_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
 class Bloom:
     """A Bloom filter made and asked with DataFrame functions; its bits lie in 64-bit words."""
 
-    def __init__(self, keys: DataFrame, level: int, size: int):
-        self.level = level
-        self.bits = 64 * math.ceil(max(size, 1) * BITS_PER_KEY / 64)
-        bit = F.explode(F.array(*self._places(F.col("key")))).alias("bit")
-        words = (
+    def __init__(self, keys: DataFrame, level: int, size: int, hashes: int = LEAST_HASHES):
+        self.level, self.hashes = level, hashes
+        self.bits = 64 * math.ceil(max(size, 1) * hashes * BITS_PER_HASH / 64)
+        bit = F.explode(F.transform(self._numbers(), lambda i: self._place(i, F.col("key")))).alias("bit")
+        found = (
             keys.select(bit)
             .groupBy(F.shiftright("bit", 6).alias("word"))
             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int"))).alias("bits"))
         )
-        self.words = [0] * (self.bits // 64)
-        for row in words.toLocalIterator():
-            self.words[row["word"]] = row["bits"]
+        words = [0] * (self.bits // 64)
+        for row in found.toLocalIterator():
+            words[row["word"]] = row["bits"]
+        # One value in the plan, however many keys there are; a list would become an expression for each word.
+        self.words = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
 
-    def _places(self, key: Column) -> list[Column]:
-        return [F.pmod(F.xxhash64(F.lit(self.level * HASHES + i), key), F.lit(self.bits)) for i in range(HASHES)]
-
-    def accepts(self, key: Column) -> Column:
-        words = F.lit(self.words)
-        tests = [
-            F.call_function("getbit", F.get(words, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1
-            for place in self._places(key)
-        ]
-        return _all(tests)
+    def _numbers(self) -> Column:
+        return F.sequence(F.lit(0), F.lit(self.hashes - 1))
 
+    def _place(self, number: Column, key: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.level), number, key), F.lit(self.bits))
 
-def _all(tests: list[Column]) -> Column:
-    out = tests[0]
-    for test in tests[1:]:
-        out = out & test
-    return out
+    def accepts(self, key: Column) -> Column:
+        bit = lambda place: F.call_function(
+            "getbit", F.get(self.words, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")
+        )
+        return F.forall(self._numbers(), lambda i: bit(self._place(i, key)) == 1)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Bloom]:
     """Filters that tell the keys of ``listed`` from all others in ``universe``.
 
-    Both have the column ``key``; repeated keys and nulls do no harm.  Each level holds
-    far fewer keys than the one before the last, so a few levels are enough.
+    Both have the column ``key``; repeated keys and nulls do no harm.  The first filter
+    has enough hashes to accept no more other keys than there are listed ones, so the
+    cascade's size follows the list, and only the logarithm of the universe.  Each level
+    holds far fewer keys than the one before the last, so a few levels are enough.
     """
     checkpoint_root(listed.sparkSession)
     inside = listed.select("key").where("key IS NOT NULL").distinct().checkpoint()
     outside, cascade = universe.select("key").where("key IS NOT NULL").join(inside, "key", "left_anti").distinct(), []
     size = inside.count()
+    hashes = math.ceil(math.log(max(universe.count(), 1) / max(size, 1)) / -math.log(BITS_SET))
     while size:
-        bloom = Bloom(inside, len(cascade), size)
+        bloom = Bloom(inside, len(cascade), size, LEAST_HASHES if cascade else max(LEAST_HASHES, hashes))
         cascade.append(bloom)
         inside, outside = outside.where(bloom.accepts(F.col("key"))).checkpoint(), inside
         size = inside.count()

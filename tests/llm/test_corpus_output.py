@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from haulbox.llm.curriculum import cycled_weights, in_training_order, mix_documents
 from haulbox.llm.syncmers import anchors, fingerprint, likeness
 from haulbox.llm.token_files import FILE_SCHEMA, read_token_files, token_checksums, write_token_files
-from haulbox.llm.url_cascade import build_cascade, is_listed, judge_urls
+from haulbox.llm.url_cascade import Bloom, build_cascade, is_listed, judge_urls
 
 MIX_DOCS = "doc_id bigint, text string, source string"
 
@@ -145,6 +146,15 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert wrong.count() == 0
 
 
+def test_filters_are_single_values_of_the_plan(spark):
+    """Ten times the keys give no more expressions, and other keys of the universe no more levels or large filters."""
+    keys = spark.range(20_000).selectExpr("concat('k', id) AS key")
+    forms = [re.sub(r"-?[0-9]+,?", "", str(Bloom(keys.limit(n), 0, n).accepts(F.col("key")))) for n in (100, 1_000)]
+    assert forms[0] == forms[1]
+    few = keys.limit(20)
+    assert sum(bloom.bits for bloom in build_cascade(few, keys)) < 2_000
+
+
 def test_longest_rule_wins(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
     urls = {

@@ -10,7 +10,7 @@ import numpy as np
 from haulbox.llm.decontamination import align, benchmark_matches
 from haulbox.llm.line_templates import drop_recurring_lines, recurring_lines
 from haulbox.llm.near_duplicates import components, near_duplicate_groups
-from haulbox.llm.repeats import repeated_passages
+from haulbox.llm.repeats import drop_repeated_passages, passage_copies, repeated_passages
 
 DOCS = "doc_id bigint, text string"
 
@@ -92,6 +92,44 @@ def test_repeats_that_end_in_a_common_notice_are_found(spark):
     assert got == {(i, 20, 74) for i in range(400)}
 
 
+def test_only_first_copies_of_passages_stay(spark):
+    """Against plain Python, with overlapping passages, repeats inside a text, ids that are null and repeated rows."""
+    rng = random.Random(11)
+    base = some_words(rng, 300)
+    texts = {0: None, 1: "", 2: " ".join(some_words(rng, 30)), 3: "again and " * 60}
+    for _ in range(40):
+        words = some_words(rng, rng.randint(0, 30))
+        for _ in range(rng.randint(0, 3)):
+            a = rng.randrange(250)
+            words += base[a : a + rng.randint(30, 120)] + some_words(rng, rng.randint(0, 9))
+        texts[len(texts)] = "  ".join(words) + "\n"
+    seen, wanted, links = {}, {}, set()
+    for i, text in texts.items():
+        words, gone = (text or "").split(), set()
+        for k in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[k : k + 50]), (i, k))
+            if first != (i, k):
+                gone |= set(range(k, k + 50))
+                links.add((i, k, *first))
+        wanted[i] = [w for k, w in enumerate(words) if k not in gone]
+    rows = [*texts.items(), (5, texts[5]), (None, texts[6])]
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    got = [r for r in drop_repeated_passages(docs).collect()]
+    assert len(got) == len(rows)
+    assert [r["text"] for r in got if r["doc_id"] is None] == [texts[6]]
+    for r in got:
+        if r["doc_id"] is not None:
+            assert (r["text"] or "").split() == wanted[r["doc_id"]]
+            assert (r["text"] is None) == (texts[r["doc_id"]] is None)
+    copies = passage_copies(docs).collect()
+    found = {
+        (r["doc_id"], k, r["original_doc_id"], r["original_word"] + k - r["first_word"])
+        for r in copies if not r["kept"] for k in range(r["first_word"], r["last_word"] - 48)
+    }
+    assert found == links
+    assert drop_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_a_single_clean_text_has_no_repeats(spark):
     text = " ".join(f"word{i}" for i in range(100))
     assert repeated_passages(spark.createDataFrame([(1, text)], DOCS)).count() == 0
