@@ -39,12 +39,16 @@ def near_pairs(left: DataFrame, right: DataFrame, errors: int) -> DataFrame:
     Both have a column of distinct strings, with different names; the caller
     judges the pairs.  Errors are characters left out, added or replaced, and
     neighbours that changed places count as one error here.
+
+    A string has hundreds of shortened forms, so a short list becomes a long
+    one.  Planned by the size of the list it would be broadcast; the hint
+    has both sides shuffled.
     """
     def forms(strings: DataFrame) -> DataFrame:
         [name] = strings.columns
         return strings.select(name, F.explode(shortened(F.col(name), errors)).alias("form")).select(name, F.xxhash64("form").alias("form"))
 
-    return forms(left).join(forms(right), "form").drop("form").distinct()
+    return forms(left).join(forms(right).hint("merge"), "form").drop("form").distinct()
 
 
 @functools.cache

@@ -42,3 +42,9 @@ def test_errors_are_named(spark):
 def test_digits_of_all_scripts_are_read(spark):
     [row] = spark.createDataFrame([("０９7٣𝟘x",)], "t string").select(ascii_digits(F.col("t")).alias("t")).collect()
     assert row.t == "09730x"
+
+
+def test_shortened_forms_are_not_broadcast(spark):
+    numbers = lambda name: spark.range(20).select(F.col("id").cast("string").alias(name))
+    plan = near_pairs(numbers("a"), numbers("b"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
