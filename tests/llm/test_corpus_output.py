@@ -64,8 +64,16 @@ def test_rising_weight_moves_a_source_back(spark):
     docs = spark.createDataFrame([(i, "a b c", "xy"[i % 2]) for i in range(4_000)], MIX_DOCS)
     mix = mix_documents(docs, cycled_weights(docs, (1,), (1, 3)))
     means = {r["source"]: r["m"] for r in mix.select("source", F.explode("positions").alias("p")).groupBy("source").agg(F.avg("p").alias("m")).collect()}
-    # A weight that rises from 1 to 3 has its centre at 7/12.
-    assert means["x"] == pytest.approx(0.5, abs=0.01) and means["y"] == pytest.approx(7 / 12, abs=0.01)
+    # A weight that rises from 1 to 3 has its centre after that of a constant one, and both fill the run evenly.
+    assert means["x"] == pytest.approx(11 / 24, abs=0.01) and means["y"] == pytest.approx(13 / 24, abs=0.01)
+
+
+def test_places_are_shares_of_the_run(spark):
+    docs = spark.createDataFrame([(i, "a b c", "xyz"[i % 3]) for i in range(3_000)], MIX_DOCS)
+    for drifts in ((3,), (1, 4, 0.5)):
+        mix = mix_documents(docs, cycled_weights(docs, (1, 2, 3), drifts))
+        places = sorted(p for r in mix.collect() for p in r["positions"])
+        assert max(abs(p - i / len(places)) for i, p in enumerate(places)) < 0.01
 
 
 def test_token_files_round_trip(spark, tmp_path):
