@@ -227,3 +227,17 @@ def test_marking_processed_mail_read_starts_no_job_when_built(spark, generated):
     inbound.mark_processed_read(spark, generated)
     assert list(tracker.getJobIdsForGroup("build-only")) == []
     spark.sparkContext.setJobGroup("other", "")
+
+
+def test_small_reports_are_single_files(spark, tmp_path):
+    report = F.when(F.col("id") < 100, 1).otherwise(2 + F.col("id") % 5).cast("bigint").alias("report_id")
+    others = [F.lit(None).cast("string").alias(c) for c in (*outbound.COMBINED_COLUMNS, "pickup_at", "delivery_due", "notes")[1:] if c != "row_idx"]
+    rows = spark.range(200).select(report, F.col("id").alias("row_idx"), *others)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        outbound.write_combined_report(rows, str(tmp_path / "table"), rows_per_file=30)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "table").glob("report_id=*")}
+    assert files.pop("report_id=1") > 1 and files == {f"report_id={i}": 1 for i in range(2, 7)}
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 200
