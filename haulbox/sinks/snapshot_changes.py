@@ -24,22 +24,31 @@ from haulbox.sources.tables import SCHEMAS
 NEW, CHANGED, DELETED = "new", "changed", "deleted"
 COLUMNS = SCHEMAS["messages"].fieldNames()
 BUCKETS = 16
+# What tells messages apart; the first two follow from the message.
+MESSAGE_KEY = ["day", "bucket", "message_id"]
 
 
 def _day() -> Column:
     return wall_clock(F.col("received_at"), 10)
 
 
-def _write_version(messages: DataFrame, days: DataFrame, path: str, version: int) -> None:
-    rows = messages.select(*COLUMNS, _day().alias("day"), F.lit(version).alias("version"))
+def _by_day(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out as they are stored, with their ``day`` and ``bucket``; all rows of a message lie together."""
     bucket = F.pmod(F.xxhash64("message_id"), F.lit(BUCKETS))
-    rows.repartition(F.col("day"), bucket).write.mode("append").partitionBy("day", "version").parquet(f"{path}/messages")
+    return rows.withColumns({"day": _day(), "bucket": bucket}).repartition("day", "bucket")
+
+
+def _write_version(messages: DataFrame, days: DataFrame, path: str, version: int) -> None:
+    """Store ``messages`` that lie as ``_by_day`` leaves them."""
+    rows = messages.select(*COLUMNS, "day", F.lit(version).alias("version"))
+    rows.write.mode("append").partitionBy("day", "version").parquet(f"{path}/messages")
     days.select("day", F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
 
 
 def create_snapshot(messages: DataFrame, path: str) -> None:
-    """Store distinct ``messages`` as the first version of a new snapshot."""
-    _write_version(messages, messages.select(_day().alias("day")).distinct(), path, 0)
+    """Store ``messages``, repeated ones once, as the first version of a new snapshot."""
+    distinct = _by_day(messages).dropDuplicates(MESSAGE_KEY)
+    _write_version(distinct, messages.select(_day().alias("day")).distinct(), path, 0)
 
 
 def read_current(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
@@ -57,18 +66,20 @@ def read_current(spark: SparkSession, path: str, days: list[str] | None = None)
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` messages as the ``changes`` leave them."""
-    latest = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col("change_no"))).alias(f"_{c}")
-    presence = F.col("action").isin(NEW, DELETED)
-    net = changes.groupBy("message_id").agg(
-        F.max_by("action", F.when(presence, F.col("change_no"))).alias("_presence"),
-        *[latest(c) for c in COLUMNS if c != "message_id"],
-    )
-    merged = stored.withColumn("_stored", F.lit(True)).join(net, "message_id", "full_outer")
-    there = F.coalesce(F.when(F.col("_presence").isNotNull(), F.col("_presence") == NEW), F.col("_stored"), F.lit(False))
-    return merged.where(there).select(
-        *[F.col(c) if c == "message_id" else F.coalesce(f"_{c}", c).alias(c) for c in COLUMNS]
+    """``stored`` messages as the ``changes`` leave them, with their ``day``.
+
+    A stored message counts as the first change to itself, so each message is
+    made from its rows in one place.
+    """
+    as_change = stored.select(F.lit(None).cast("bigint").alias("change_no"), F.lit(NEW).alias("action"), *COLUMNS)
+    rows = _by_day(as_change.unionByName(changes.select("change_no", "action", *COLUMNS)))
+    order = F.struct(F.col("change_no").isNotNull(), "change_no")
+    latest = lambda c, counts: F.max_by(c, F.when(counts, order))
+    merged = rows.groupBy(*MESSAGE_KEY).agg(
+        latest("action", F.col("action").isin(NEW, DELETED)).alias("_presence"),
+        *[latest(c, F.col(c).isNotNull()).alias(c) for c in COLUMNS if c != "message_id"],
     )
+    return merged.where(F.col("_presence") == NEW).select(*COLUMNS, "day")
 
 
 def apply_changes(spark: SparkSession, changes: DataFrame, path: str) -> None:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from haulbox.sinks.snapshot_changes import apply_changes, create_snapshot, read_current
+from haulbox.sinks.snapshot_changes import apply_changes, create_snapshot, merge_changes, read_current
 from haulbox.sources.tables import SCHEMAS
 
 from written_tables import TS
@@ -49,3 +50,10 @@ def test_changes_leave_other_days_alone(spark, tmp_path, backwards):
     assert not any("day=2026-09-02" in f or "day=2026-09-03" in f for f in files(path) - before)
     assert read_current(spark, path, ["2026-09-05"]).count() == 1
     apply_changes(spark, changes.where("false"), path)
+
+
+def test_changes_meet_stored_messages_in_one_shuffle(spark):
+    stored = spark.createDataFrame([], SCHEMAS["messages"])
+    changes = stored.select(F.lit(1).alias("change_no"), F.lit("changed").alias("action"), "*")
+    plan = merge_changes(stored, changes)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
