@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulbox.functions.joins import salted_left_join
+from haulbox.functions.joins import one_per_key, salted_left_join
 from haulbox.functions.text import empty_strings
 from haulbox.operators import reports as R
 from haulbox.operators import replies as RP
@@ -32,7 +32,7 @@ def named_loads(messages: DataFrame, *columns: str) -> DataFrame:
     """``message_id``, ``received_at``, ``columns`` and each ``load_id`` that the message names; repeated messages count once."""
     rows = RP.with_load_ids(messages.select("message_id", "received_at", *columns, "subject", "body"))
     pairs = rows.select("message_id", "received_at", *columns, F.explode("load_ids").alias("load_id"))
-    return pairs.dropDuplicates(["message_id", "load_id"])
+    return one_per_key(pairs, "message_id", "load_id")
 
 
 def reported_statuses(t: Tables) -> DataFrame:
@@ -177,7 +177,7 @@ def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         return [F.col("load_id"), F.col(at).alias("happened_at"), F.lit(kind).alias("kind"), ref.cast("string").alias("ref"), F.col(party).alias("party")]
 
     rows = o.section_rows.select("load_id", "report_id", "run_at", "mailbox")
-    reported = rows.dropDuplicates(["load_id", "report_id"]).select(*event("reported", "run_at", F.col("report_id"), "mailbox"))
+    reported = one_per_key(rows, "load_id", "report_id").select(*event("reported", "run_at", F.col("report_id"), "mailbox"))
     draft = F.concat_ws("/", *R.GROUP_KEYS)
     requested = requested_loads(o).select(*event("requested", "sent_at", draft, "carrier_name"))
     loads = o.t.panel_words.select("load_id").unionAll(rows.select("load_id")).distinct()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from haulbox.functions.joins import one_per_key
 from haulbox.plans import load_tracking
 
 from written_tables import TS, write_tables
@@ -73,3 +75,11 @@ def test_history_is_numbered_without_gaps(spark, folder):
     assert [r.seq for r in rows] == list(range(1, len(rows) + 1)) and len(rows) == 2 + 8
     assert [(r.happened_at, r.kind, r.ref) for r in rows] == sorted((r.happened_at, r.kind, r.ref) for r in rows)
     assert rows[0].happened_at + dt.timedelta(minutes=1) == rows[1].happened_at
+
+
+def test_repeated_keys_are_looked_for_after_the_shuffle(spark):
+    rows = spark.range(9).select((F.col("id") % 2).alias("key"), F.col("id").cast("string").alias("text"))
+    found = one_per_key(rows, "key")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+    assert sorted(r["key"] for r in found.collect()) == [0, 1]
