@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from haulbox.__main__ import main
-from haulbox.sources.workbooks import REPORT_COLUMNS, scan_workbooks, sheet_faults
+from haulbox.sources.workbooks import REPORT_COLUMNS, ROW_SCHEMA, scan_workbooks, sheet_faults, sheet_rows
 
 from written_tables import write_tables, write_workbook
 
@@ -59,3 +59,13 @@ def test_workbooks_lead_to_drafts_and_exceptions(spark, tmp_path):
     assert sorted(map(tuple, faults), key=lambda r: r[0]) == [
         (7, 3, "missing_column", 3), (8, None, "unreadable_workbook", 0), (9, None, "unreadable_workbook", 0),
     ]
+
+
+def test_sheet_rows_need_no_aggregation(spark):
+    parsed = spark.createDataFrame(
+        [("a", "row", 0, "s", 1, {0: "x", 2: "y"}, None), ("a", "row", 0, "s", 2, {0: "", 1: "no", 2: "v"}, None), ("a", "row", 0, "s", 3, {1: "no"}, None)],
+        ROW_SCHEMA,
+    )
+    rows = sheet_rows(parsed, ["x", "y", "z"])
+    assert [tuple(r) for r in rows.collect()] == [("a", 0, 2, None, "v", None)]
+    assert "Aggregate" not in rows.drop("path")._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
