@@ -5,15 +5,15 @@
    each bin is the signature (one-permutation hashing).  An empty bin borrows
    from a filled one that a fixed random order picks, which keeps the chance
    of agreement equal to the sets' similarity (optimal densification).
-3. Bands of bins are buckets.  Inside a bucket all members are compared with a
-   few centres only, so candidates grow with the members and not with their
-   square.  The first centre is the member with most neighbours over all its
-   buckets: in a cloud of edited copies that is the text closest to the
-   original, to which all others are linked.
+3. Bands of bins are buckets.  In a crowded bucket all members are compared with
+   its centre only, so candidates grow with the members and not with their
+   square.  The centre is the member with most neighbours over all its buckets:
+   in a cloud of edited copies that is the text closest to the original, to
+   which most others are linked, and many of its buckets have the same centre.
 4. Candidates are confirmed on their whole sets, and linked documents are
    joined to components.
 5. Two members of a crowded bucket that were never compared may still be alike,
-   if no centre is like both.  Where such a bucket holds several components,
+   if the centre is not like both.  Where such a bucket holds several components,
    all pairs between them are judged by a lower bound on the shingles that only
    one of the two has: the bins in which one has an odd number and the other an
    even one.  Pairs that this bound does not rule out are confirmed like the
@@ -41,6 +41,8 @@ MIN_SIMILARITY = 80
 BINS_LOG2 = 7
 BAND_ROWS = 5
 PARITY_BINS_LOG2 = 11
+# In buckets of up to so many members all pairs are compared at once; larger ones are crowded.
+SMALL_BUCKET = 3
 # Crowded buckets are cut into blocks of about so many members, and each task judges two of them.
 BLOCK_MEMBERS = 512
 
@@ -112,17 +114,15 @@ def bucket_members(sketches: DataFrame) -> DataFrame:
 
 
 def candidate_links(members: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` to compare: the ``members`` of each bucket with its centres."""
+    """Pairs ``a``, ``b`` to compare: all of a small bucket, and the ``members`` of a crowded one with its centre."""
     neighbours = members.groupBy("doc_id").agg(F.sum("n").alias("neighbours"))
     ranked = members.join(neighbours, "doc_id").select(
-        "bucket",
-        F.struct("neighbours", (-F.col("doc_id")).alias("id")).alias("central"),
-        F.struct(F.xxhash64("doc_id", "bucket").alias("draw"), (-F.col("doc_id")).alias("id")).alias("drawn"),
+        "bucket", "n", F.struct("neighbours", (-F.col("doc_id")).alias("id")).alias("central")
     )
+    first, last = -F.max("central")["id"], -F.min("central")["id"]
     centres = ranked.groupBy("bucket").agg(
-        F.array_distinct(
-            F.array(-F.max("central")["id"], -F.min("central")["id"], -F.max("drawn")["id"], -F.min("drawn")["id"])
-        ).alias("centres")
+        # Two centres meet all pairs of up to three members.
+        F.when(F.max("n") > SMALL_BUCKET, F.array(first)).otherwise(F.array(first, last)).alias("centres")
     )
     # Both sides are stored, so a crowded bucket can be split among tasks.
     return (
@@ -139,8 +139,7 @@ def unsettled_members(members: DataFrame, joined: DataFrame) -> DataFrame:
 
     Returns ``bucket``, ``n``, ``doc_id`` and ``component_id``.
     """
-    # A bucket has two centres at least, so up to three members were all compared.
-    crowded = members.where("n > 3").join(joined, "doc_id", "left")
+    crowded = members.where(F.col("n") > SMALL_BUCKET).join(joined, "doc_id", "left")
     crowded = crowded.select("bucket", "n", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
     several = crowded.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     return crowded.join(several.where("low < high"), "bucket", "left_semi")

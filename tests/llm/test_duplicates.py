@@ -9,7 +9,7 @@ import numpy as np
 
 from haulbox.llm.decontamination import align, benchmark_matches
 from haulbox.llm.line_templates import drop_recurring_lines, recurring_lines
-from haulbox.llm.near_duplicates import components, near_duplicate_groups
+from haulbox.llm.near_duplicates import candidate_links, components, near_duplicate_groups
 from haulbox.llm.repeats import drop_repeated_passages, passage_copies, repeated_passages
 
 DOCS = "doc_id bigint, text string"
@@ -55,6 +55,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_crowded_buckets_give_one_pair_for_each_member(spark):
+    rows = [(bucket, doc_id, 200) for bucket in (1, 2, 3) for doc_id in range(200)]
+    rows += [(4, doc_id, 3) for doc_id in (1000, 1001, 1002)]
+    pairs = [tuple(r) for r in candidate_links(spark.createDataFrame(rows, "bucket long, doc_id long, n long")).collect()]
+    small = [(1000, 1001), (1000, 1002), (1001, 1002)]
+    assert sorted(pairs) == [(0, doc_id) for doc_id in range(1, 200)] + small
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, 101)]
     got = {r["doc_id"]: r["component_id"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
