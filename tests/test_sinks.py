@@ -9,6 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from haulbox.operators.panels import contacts_by_role
 from haulbox.plans import inbound, outbound, outbox
 from haulbox.sinks import outbox as OB
 from haulbox.sinks.snapshots import read_snapshot
@@ -85,6 +86,13 @@ def test_reply_stream_answers_each_message_once(spark, generated, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_batches_take_the_contacts_put_together_before(spark, generated):
+    job = inbound.Inbound.from_tables(spark, generated)
+    contacts = contacts_by_role(job.panel_words).checkpoint()
+    again = inbound.Inbound(job.messages, job.folder_rules, None, contacts)
+    assert sorted(map(tuple, again.replies.collect())) == sorted(map(tuple, job.replies.collect()))
+
+
 def test_workbooks_read_back_as_report_rows(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()
