@@ -93,6 +93,20 @@ def test_batches_take_the_contacts_put_together_before(spark, generated):
     assert sorted(map(tuple, again.replies.collect())) == sorted(map(tuple, job.replies.collect()))
 
 
+def test_drafts_are_told_apart_by_id_alone(spark, tmp_path):
+    path = str(tmp_path / "outbox")
+    draft = spark.range(3).selectExpr(
+        "id AS message_id", "TIMESTAMP_NTZ '2026-09-01 10:00:00' AS received_at", "'desk@example.com' AS mailbox",
+        "array('ann@example.org') AS to_addrs", "array('') AS cc_addrs", "'RE: load' AS subject", "'text' AS html_body",
+    )
+    drafts = OB.reply_drafts(draft)
+    plan = OB.new_drafts(spark, drafts, path, OB.REPLY)._jdf.queryExecution().toString()
+    assert "Exchange" not in plan
+    OB.append_drafts(spark, drafts.where("in_reply_to < 2").unionByName(drafts.where("in_reply_to = 1")), path, OB.REPLY)
+    OB.append_drafts(spark, drafts, path, OB.REPLY)
+    assert sorted(r.in_reply_to for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+
+
 def test_workbooks_read_back_as_report_rows(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()
