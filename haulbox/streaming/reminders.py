@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from haulbox.functions.joins import few_keys
 from haulbox.operators import replies as RP
 from haulbox.operators import reports as R
 from haulbox.plans.follow_up import address
@@ -36,11 +37,16 @@ def open_requests(asked: DataFrame, wait_hours: int = WAIT_HOURS) -> DataFrame:
 def answered_loads(requests: DataFrame, mail: DataFrame) -> DataFrame:
     """The key and ``load_id`` of the ``requests`` that ``mail`` answers in time.
 
-    Mail is reduced to one row per load, sender and time before it meets the requests.
+    Load numbers are looked for only in mail from addresses that were asked,
+    unless these are very many.  Mail is reduced to one row per load, sender
+    and time before it meets the requests.
     """
-    named = RP.with_load_ids(mail.select("received_at", "exported_at", "sender", "subject", "body"))
-    named = named.select("received_at", "exported_at", address(F.col("sender")).alias("address"), F.explode("load_ids").alias("load_id"))
     asked = requests.withColumn("address", F.explode(F.transform(F.split("to_list", ";"), address)))
+    mail = mail.select("received_at", "exported_at", address(F.col("sender")).alias("address"), "subject", "body")
+    addresses = few_keys(asked.select("address"))
+    if addresses is not None:
+        mail = mail.join(addresses, "address", "left_semi")
+    named = RP.with_load_ids(mail).select("received_at", "exported_at", "address", F.explode("load_ids").alias("load_id"))
     in_time = (F.col("received_at") > F.col("sent_at")) & (F.col("exported_at") <= F.col("remind_at"))
     return asked.join(named.distinct(), ["load_id", "address"]).where(in_time).select(*R.GROUP_KEYS, "load_id").distinct()
 
