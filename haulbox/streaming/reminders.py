@@ -41,9 +41,10 @@ def answered_loads(requests: DataFrame, mail: DataFrame) -> DataFrame:
     unless these are very many.  Mail is reduced to one row per load, sender
     and time before it meets the requests.
     """
-    asked = requests.withColumn("address", F.explode(F.transform(F.split("to_list", ";"), address)))
+    each_address = F.explode(F.transform(F.split("to_list", ";"), address)).alias("address")
+    asked = requests.select("*", each_address)
     mail = mail.select("received_at", "exported_at", address(F.col("sender")).alias("address"), "subject", "body")
-    addresses = few_keys(asked.select("address"))
+    addresses = few_keys(requests.select("to_list").distinct().select(each_address))
     if addresses is not None:
         mail = mail.join(addresses, "address", "left_semi")
     named = RP.with_load_ids(mail).select("received_at", "exported_at", "address", F.explode("load_ids").alias("load_id"))
