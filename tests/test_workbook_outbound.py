@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from haulbox.__main__ import main
 from haulbox.sources.workbooks import REPORT_COLUMNS, ROW_SCHEMA, scan_workbooks, sheet_faults, sheet_rows
 
@@ -69,3 +71,20 @@ def test_sheet_rows_need_no_aggregation(spark):
     rows = sheet_rows(parsed, ["x", "y", "z"])
     assert [tuple(r) for r in rows.collect()] == [("a", 0, 2, None, "v", None)]
     assert "Aggregate" not in rows.drop("path")._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+
+
+def test_sheet_rows_find_their_header_without_being_sorted(spark):
+    parsed = spark.createDataFrame(
+        [
+            ("a", "row", 0, "s", 1, {0: "x"}, None), ("a", "row", 0, "s", 2, {0: "v"}, None),
+            ("a", "row", 1, "t", 1, {1: "x"}, None), ("a", "row", 1, "t", 2, {0: "no", 1: "w"}, None),
+            # Made up for the test: a file that breaks off after its second row.
+            ("b", "row", 0, "s", 1, {0: "x"}, None), ("b", "row", 0, "s", 2, {0: "lost"}, None),
+            ("b", "error", None, None, None, None, "cut off"),
+        ],
+        ROW_SCHEMA,
+    )
+    rows = sheet_rows(parsed, ["x"])
+    assert sorted(map(tuple, rows.collect())) == [("a", 0, 2, "v"), ("a", 1, 2, "w")]
+    plan = sheet_rows(parsed, ["x"])._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortMergeJoin \[path#\d+, sheet_idx#\d+\]", plan)
